@@ -228,3 +228,47 @@ def clean_all_sources(spark: SparkSession, tables_dir: str, out_dir: str | None
     clean.clean_questions(raw).write.mode("overwrite").partitionBy("origin").parquet(path)
     out = spark.read.parquet(path)
     return out.select("origin", "origin_id", *QUESTION_FIELDS)
+
+
+# --- topic messages and index export ----------------------------------------------------------
+
+
+def encode_question_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each index record encoded as a keyless topic message (UTF-8 JSON value)."""
+    from qalake.sources.topic import encode_messages
+
+    return encode_messages(hits(spark, tables_dir), keep=("index_name", "hit_id"))
+
+
+EXPORT_SCHEMA = (
+    "_index string, _id string, _source struct<views: string, num_answer: string, votes: string, "
+    "solved: boolean, title: string, content: string, time: string, category: array<string>>"
+)
+
+
+def export_hits(hits_df: DataFrame, path: str) -> None:
+    """Write hits as JSON lines {_index, _id, _source}, nulls written out, replacing `path`.
+
+    The hits DataFrame is read in parallel slices by its source (one task per
+    split of the stored index, or per shard with a search-index connector).
+    """
+    from qalake.sources.topic import typed_record
+
+    records = hit_records(hits_df)
+    out = records.select(
+        F.col("index_name").alias("_index"), F.col("hit_id").alias("_id"), typed_record(records).alias("_source")
+    )
+    out.write.mode("overwrite").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)
+
+
+def export_search_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dump every index hit as one JSON line with its envelope; returns the lines read back."""
+    path = out_dir or new_run_dir(spark, "index_export")
+    export_hits(index_hits(spark, tables_dir), path)
+    back = spark.read.schema(EXPORT_SCHEMA).json(path)
+    src = F.col("_source")
+    return back.select(
+        F.col("_index").alias("index_name"),
+        F.col("_id").alias("hit_id"),
+        *[(src[f].cast("string") if f == "solved" else src[f]).alias(f) for f in QUESTION_FIELDS],
+    )
