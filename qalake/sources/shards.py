@@ -51,11 +51,18 @@ def parse_record(text: Column) -> Column:
 def parse_record_lines(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
     """Non-blank stored lines → `keep` columns followed by the eight raw fields."""
     text = record_text(line_col)
-    return (
-        lines.where(~is_blank(text))
-        .select(*keep, parse_record(text).alias("_r"))
-        .select(*keep, *[F.col("_r")[f].alias(f) for f in QUESTION_FIELDS])
-    )
+    return lines.where(~is_blank(text)).select(*keep, parsed_fields(text))
+
+
+def parsed_fields(text: Column) -> Column:
+    """The eight raw fields of a JSON line as columns, parsed once per line.
+
+    The parse sits inside a generator (`inline` of a one-element array), which
+    filters on the parsed fields cannot be pushed below; otherwise the
+    optimizer would copy the parse into each predicate and parse a line once
+    per field tested.
+    """
+    return F.inline(F.array(parse_record(text)))
 
 
 def json_shards_only(lines: DataFrame, shard_col: str = "shard") -> DataFrame:

@@ -23,9 +23,7 @@ def decode_value(value: Column) -> Column:
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """partition, offset and the eight raw fields of each message; key and timestamps dropped."""
-    return messages.select(*keep, decode_value(F.col("value")).alias("_r")).select(
-        *keep, *[F.col("_r")[f].alias(f) for f in QUESTION_FIELDS]
-    )
+    return messages.select(*keep, F.inline(F.array(decode_value(F.col("value")))))
 
 
 def typed_record(df: DataFrame) -> Column:
