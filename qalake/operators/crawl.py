@@ -18,7 +18,7 @@ def clean_manifest(raw: DataFrame) -> DataFrame:
     pages = F.trim(F.col("num_page"))
     return raw.select(
         "link",
-        F.when(pages.rlike("^[0-9]+$"), pages.try_cast("int")).alias("num_page"),
+        F.when(pages.rlike("^[+-]?[0-9]+$"), pages.try_cast("int")).alias("num_page"),
         F.when(F.col("status") != "", F.col("status")).alias("status"),
         F.when(F.col("name") != "", F.col("name")).alias("name"),
     )

@@ -83,7 +83,7 @@ WHERE {_COMPLETE} AND len(source.category) > 0
 
 SITE_MANIFEST_SQL = """
 SELECT link,
-  CASE WHEN regexp_full_match(trim(num_page, ' '), '[0-9]+') THEN TRY_CAST(trim(num_page, ' ') AS INTEGER) END
+  CASE WHEN regexp_full_match(trim(num_page, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(num_page, ' ') AS INTEGER) END
     AS num_page,
   NULLIF(status, '') AS status,
   NULLIF(name, '') AS name

@@ -15,6 +15,7 @@ https://c.example.com/questions?tab=newest,2,
 https://d.example.com/questions?tab=newest,0,done,owner3
 https://e.example.com/questions?tab=newest,x1,done,owner3
 https://f.example.com/questions?tab=newest
+https://g.example.com/questions?tab=newest,-2,done,owner4
 """
 
 
@@ -27,6 +28,7 @@ def test_manifest_csv_and_expansion(spark, scratch):
     assert rows == {
         "a": (3, "done", "owner1"), "b": (4, None, "owner2"), "c": (2, None, None),
         "d": (0, "done", "owner3"), "e": (None, "done", "owner3"), "f": (None, None, None),
+        "g": (-2, "done", "owner4"),
     }
     urls = sorted(r["url"] for r in crawl.expand_manifest(manifest).collect())
     assert len(urls) == 9 and urls[0] == "https://a.example.com/questions?tab=newest&page=1"
