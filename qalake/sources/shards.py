@@ -131,23 +131,37 @@ def _merge_kinds(kinds: set[str]) -> T.DataType:
     return T.StringType()
 
 
-def infer_record_schema(texts: DataFrame, text_col: str = "text") -> T.StructType:
-    """Infer a schema over JSON object lines, as a distributed aggregation.
-
-    Each top-level key votes with the kinds of its non-null values; one kind
-    gives that type, mixed kinds give string.  Only the (key, kind) pairs reach
-    the driver, so the cost on the driver is bounded by the number of keys.
+def infer_record_schema(texts: DataFrame, text_col: str = "text") -> tuple[T.StructType, bool]:
+    """Infer a schema over JSON lines as one distributed aggregation.
+
+    Each top-level key of each object votes with the kinds of its non-null
+    values; one kind gives that type, mixed kinds give string.  Lines that are
+    not objects vote for a corrupt-record column.  Only the distinct (key,
+    kind) pairs reach the driver, so its share is bounded by the number of keys.
+    Returns the schema and whether a corrupt-record column is needed.
     """
+    text = F.col(text_col)
+    entries = F.map_entries(F.from_json(text, "map<string,variant>", JSON_OPTIONS))
+    votes = F.transform(entries, lambda e: F.struct(e["key"].alias("k"), F.schema_of_variant(e["value"]).alias("t")))
+    corrupt = F.array(F.struct(F.lit(None).cast("string").alias("k"), F.lit(CORRUPT_KIND).alias("t")))
     pairs = (
-        texts.select(F.explode(F.from_json(F.col(text_col), "map<string,variant>", JSON_OPTIONS)).alias("k", "v"))
-        .select("k", F.schema_of_variant("v").alias("t"))
+        texts.select(F.explode(F.when(is_json_object(text), votes).otherwise(corrupt)).alias("p"))
+        .select("p.k", "p.t")
         .distinct()
         .collect()
     )
     kinds: dict[str, set[str]] = {}
+    has_corrupt = False
     for row in pairs:
-        kinds.setdefault(row["k"], set()).add(_kind(row["t"]))
-    return T.StructType([T.StructField(k, _merge_kinds(kinds[k])) for k in sorted(kinds)])
+        if row["t"] == CORRUPT_KIND:
+            has_corrupt = True
+        else:
+            kinds.setdefault(row["k"], set()).add(_kind(row["t"]))
+    schema = T.StructType([T.StructField(k, _merge_kinds(kinds[k])) for k in sorted(kinds)])
+    return schema, has_corrupt
+
+
+CORRUPT_KIND = "CORRUPT"
 
 
 def is_json_object(text: Column) -> Column:
@@ -166,9 +180,7 @@ def scan_shards_inferred(lines: DataFrame) -> DataFrame:
     texts = lines.where(~is_blank(record_text("line"))).select(
         "line_id", "line", record_text("line").alias("text")
     )
-    objects = texts.select("text", is_json_object(F.col("text")).alias("ok"))
-    schema = infer_record_schema(objects.where("ok"), "text")
-    has_corrupt = objects.where(~F.col("ok")).limit(1).count() > 0
+    schema, has_corrupt = infer_record_schema(texts, "text")
     parsed = texts.select(
         "line_id",
         "line",

@@ -102,3 +102,33 @@ def test_typed_scan_row_count_equals_non_blank_lines(spark, data_root, folder):
     lines = pq.read_table(os.path.join(tables, "shard_lines.parquet"), columns=["line"]).column("line").to_pylist()
     non_blank = sum(parse_line(line) != "blank" for line in lines)
     assert batch.scan_shards_typed(spark, tables).count() == non_blank
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_inferred_scan_equals_brute_force(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    table = pq.read_table(os.path.join(tables, "shard_lines.parquet"), columns=["line_id", "line"]).to_pylist()
+    objects, corrupt = {}, {}
+    for row in table:
+        text = row["line"][:-1] if row["line"].endswith(",") else row["line"]
+        if re.fullmatch("[\t-\r ]*", text):
+            continue
+        try:
+            obj = json.loads(text, parse_constant=reject_constant)
+        except ValueError:
+            obj = None
+        if isinstance(obj, dict):
+            objects[row["line_id"]] = obj
+        else:
+            corrupt[row["line_id"]] = row["line"]
+    keys = sorted({k for obj in objects.values() for k in obj})
+    df = batch.scan_shards_inferred(spark, tables)
+    assert df.columns == ["line_id", *keys] + (["_corrupt_record"] if corrupt else [])
+    got = {r["line_id"]: r for r in df.collect()}
+    assert set(got) == set(objects) | set(corrupt)
+    for line_id, line in corrupt.items():
+        assert got[line_id]["_corrupt_record"] == line
+    for line_id, obj in objects.items():
+        assert got[line_id]["solved"] == obj.get("solved")
+        assert got[line_id]["category"] == obj.get("category")
+        assert got[line_id]["title"] == obj.get("title")
