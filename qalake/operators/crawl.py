@@ -37,6 +37,19 @@ def expand_manifest(manifest: DataFrame) -> DataFrame:
     )
 
 
+def page_urls(sites: DataFrame, start: int, end: int, link_col: str = "link") -> DataFrame:
+    """Listing urls `{link}&page={p}` for every site and every p from start to end, both included.
+
+    An empty range (end < start) gives nothing instead of counting down.
+    """
+    if end < start:
+        return sites.sparkSession.createDataFrame([], "link string, page int, url string")
+    pages = F.explode(F.sequence(F.lit(start), F.lit(end))).alias("page")
+    return sites.select(F.col(link_col).alias("link"), pages).select(
+        "link", "page", F.concat("link", F.lit("&page="), F.col("page").cast("string")).alias("url")
+    )
+
+
 def pending_listing_urls(expanded: DataFrame, listing_pages: DataFrame) -> DataFrame:
     """Manifest urls with no successful (status 200) fetch yet."""
     done = listing_pages.where(F.col("status") == 200).select("url")

@@ -9,6 +9,7 @@ from qalake.functions.render import render_cell
 from qalake.functions.tags import first_tag
 from qalake.functions.text import parse_count, strip_html_batch, strip_html_stream
 from qalake.operators import clean, tags, validate
+from qalake.operators.rows import limit_rows, preview_rows
 from qalake.schemas import CLEAN, QUESTION_FIELDS, RAW
 from qalake.session import new_run_dir
 from qalake.sources import shards
@@ -120,13 +121,13 @@ def approx_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cap_training_rows(spark: SparkSession, tables_dir: str, n: int = 20000) -> DataFrame:
     """The classifier's capped input: the n clean questions with the smallest line_id."""
     rows = clean_shards(spark, tables_dir).select("line_id", "content", first_tag("category").alias("label_tag"))
-    return rows.orderBy("line_id").limit(n)
+    return limit_rows(rows, n, ["line_id"])
 
 
 def preview_questions(spark: SparkSession, tables_dir: str, n: int = 20, truncate: int = 20) -> DataFrame:
     """The first n clean questions by line_id, every value rendered as short text."""
-    rows = clean_shards(spark, tables_dir).orderBy("line_id").limit(n)
-    return rows.select("line_id", *[render_cell(F.col(f), truncate).alias(f) for f in QUESTION_FIELDS])
+    rows = clean_shards(spark, tables_dir).select("line_id", *QUESTION_FIELDS)
+    return preview_rows(rows, n, truncate, ["line_id"], keep=["line_id"])
 
 
 # --- validation ------------------------------------------------------------------------------

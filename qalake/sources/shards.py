@@ -191,3 +191,11 @@ def scan_shards_inferred(lines: DataFrame) -> DataFrame:
     if has_corrupt:
         cols.append(F.when(~F.col("_ok"), F.col("line")).alias("_corrupt_record"))
     return parsed.select(*cols)
+
+
+def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON-lines files (trailing commas allowed) with a schema inferred from the data."""
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
+    )
+    return scan_shards_inferred(lines).drop("line_id")

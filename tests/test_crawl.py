@@ -58,3 +58,10 @@ def test_merge_latest_is_order_independent_and_idempotent(spark):
     assert {r["url"]: r["title"] for r in forward.collect()} == {
         "https://q.example/questions/1": "new", "https://q.example/questions/2": "only"
     }
+
+
+def test_page_urls_range(spark):
+    sites = spark.createDataFrame([("https://a.example.com/questions?tab=newest",)], "link string")
+    urls = [r["url"] for r in crawl.page_urls(sites, 5501, 5503).orderBy("page").collect()]
+    assert urls == [f"https://a.example.com/questions?tab=newest&page={p}" for p in (5501, 5502, 5503)]
+    assert crawl.page_urls(sites, 2, 1).count() == 0

@@ -108,3 +108,12 @@ def test_shard_report_matches_brute_force(spark):
                     extra += 1
         expected[shard] = (len(mine), sum(r["line_id"] in bad_ids for r in mine), repeated, complete, extra)
     assert got == expected
+
+
+def test_read_json_inferred_from_file(spark, scratch):
+    path = os.path.join(scratch, "one.json")
+    with open(path, "w") as fh:
+        fh.write("\n".join([GOOD, NO_VIEWS, "not json"]) + "\n")
+    df = shards.read_json_inferred(spark, path)
+    assert df.columns == ["category", "content", "num_answer", "solved", "time", "title", "views", "votes", "_corrupt_record"]
+    assert df.count() == 3
