@@ -10,7 +10,7 @@ its source offsets, so an element's outer HTML is the exact page text.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 # Elements that never have content or an end tag.
 VOID_TAGS = frozenset(
@@ -18,30 +18,66 @@ VOID_TAGS = frozenset(
 )
 # Elements that an opening tag of the same name closes implicitly.
 SELF_NESTING_CLOSES = frozenset("p li option dt dd tr td th".split())
+# Elements whose content is raw text up to their end tag.
+RAW_TEXT_TAGS = frozenset(["script", "style"])
+
+# One token: comment, declaration, processing instruction, end tag or start tag.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)"
+    r"|<![^>]*>"
+    r"|<\?[^>]*>"
+    r"|</([a-zA-Z][^\s/>]*)[^>]*>"
+    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent", "start", "end", "index", "classes")
+    __slots__ = ("tag", "raw_attrs", "_attrs", "_classes", "children", "elems", "parent", "start", "end", "index")
 
-    def __init__(self, tag, attrs, parent, start, index):
+    def __init__(self, tag, raw_attrs, parent, start, index):
         self.tag = tag
-        self.attrs = attrs
+        self.raw_attrs = raw_attrs
+        self._attrs = None
+        self._classes = None
         self.children = []
+        self.elems = []
         self.parent = parent
         self.start = start
         self.end = None
         self.index = index
-        self.classes = frozenset((attrs.get("class") or "").split())
+
+    @property
+    def attrs(self) -> dict:
+        """Attributes with lower-cased names and entity-decoded values (first one wins)."""
+        if self._attrs is None:
+            found = {}
+            if self.raw_attrs:
+                for name, dq, sq, bare in _ATTR.findall(self.raw_attrs):
+                    name = name.lower()
+                    if name not in found:
+                        value = dq or sq or bare
+                        found[name] = unescape(value) if "&" in value else value
+            self._attrs = found
+        return self._attrs
+
+    @property
+    def classes(self) -> frozenset:
+        if self._classes is None:
+            self._classes = frozenset((self.attrs.get("class") or "").split()) if "class" in self.raw_attrs.lower() else frozenset()
+        return self._classes
 
     def elements(self):
-        return [c for c in self.children if isinstance(c, Element)]
+        return self.elems
 
     def descendants(self):
-        stack = list(reversed(self.elements()))
+        stack = self.elems[::-1]
         while stack:
             el = stack.pop()
             yield el
-            stack.extend(reversed(el.elements()))
+            if el.elems:
+                stack.extend(el.elems[::-1])
 
     def texts(self):
         """Every text node under the element, in document order."""
@@ -56,67 +92,66 @@ class Element:
         return out
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
-        self.html = html
-        self.line_starts = [0] + [m.end() for m in re.finditer("\n", html)]
-        self.root = Element("#root", {}, None, 0, 0)
-        self.stack = [self.root]
-
-    def _offset(self) -> int:
-        line, col = self.getpos()
-        return self.line_starts[line - 1] + col
-
-    def _close_top(self, end: int):
-        el = self.stack.pop()
-        el.end = end
-
-    def handle_starttag(self, tag, attrs):
-        start = self._offset()
-        top = self.stack[-1]
-        if tag in SELF_NESTING_CLOSES and top.tag == tag:
-            self._close_top(start)
-            top = self.stack[-1]
-        el = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, top, start, len(top.elements()) + 1)
-        top.children.append(el)
-        if tag in VOID_TAGS:
-            el.end = self.html.find(">", start) + 1 or len(self.html)
-        else:
-            self.stack.append(el)
-
-    def handle_startendtag(self, tag, attrs):
-        start = self._offset()
-        top = self.stack[-1]
-        el = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, top, start, len(top.elements()) + 1)
-        el.end = self.html.find(">", start) + 1 or len(self.html)
-        top.children.append(el)
-
-    def handle_endtag(self, tag):
-        start = self._offset()
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self.stack[depth].tag == tag:
-                while len(self.stack) > depth + 1:
-                    self._close_top(start)
-                self._close_top(self.html.find(">", start) + 1 or len(self.html))
-                return
-
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
-
-    def finish(self) -> Element:
-        self.close()
-        while len(self.stack) > 1:
-            self._close_top(len(self.html))
-        self.root.end = len(self.html)
-        return self.root
+def _text(parent: Element, raw: str, decode: bool = True) -> None:
+    if raw:
+        parent.children.append(unescape(raw) if decode and "&" in raw else raw)
 
 
 def parse_html(html: str) -> Element:
-    """Parse a whole page into a tree; never raises on malformed markup."""
-    builder = _TreeBuilder(html)
-    builder.feed(html)
-    return builder.finish()
+    """Parse a whole page into a tree; never raises on malformed markup.
+
+    Stray end tags are ignored, an end tag closes the elements left open
+    inside it, unclosed elements end where their parent does, and a '<' that
+    does not start a tag stays text.
+    """
+    root = Element("#root", "", None, 0, 0)
+    root._attrs = {}
+    stack = [root]
+    pos, n = 0, len(html)
+    search = _TOKEN.search
+    while pos < n:
+        m = search(html, pos)
+        if m is None:
+            _text(stack[-1], html[pos:])
+            break
+        start = m.start()
+        _text(stack[-1], html[pos:start])
+        pos = m.end()
+        end_name, start_name = m.group(1), m.group(2)
+        if start_name is not None:
+            tag = start_name.lower()
+            raw = m.group(3) or ""
+            top = stack[-1]
+            if tag in SELF_NESTING_CLOSES and top.tag == tag:
+                top.end = start
+                stack.pop()
+                top = stack[-1]
+            el = Element(tag, raw, top, start, len(top.elems) + 1)
+            top.children.append(el)
+            top.elems.append(el)
+            if tag in VOID_TAGS or raw.rstrip().endswith("/"):
+                el.end = pos
+            elif tag in RAW_TEXT_TAGS:
+                close = re.compile(f"</{tag}[\\s/>]", re.I).search(html, pos)
+                stop = close.start() if close else n
+                _text(el, html[pos:stop], decode=False)
+                gt = html.find(">", stop) if close else -1
+                el.end = gt + 1 if gt >= 0 else n
+                pos = el.end
+            else:
+                stack.append(el)
+        elif end_name is not None:
+            tag = end_name.lower()
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth].tag == tag:
+                    while len(stack) > depth + 1:
+                        stack.pop().end = start
+                    stack.pop().end = pos
+                    break
+    while len(stack) > 1:
+        stack.pop().end = n
+    root.end = n
+    return root
 
 
 _COMPOUND = re.compile(r"([a-zA-Z][a-zA-Z0-9-]*|\*)?((?:[#.][\w-]+|:nth-child\(\d+\))*)")

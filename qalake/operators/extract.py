@@ -17,12 +17,12 @@ from qalake.functions.html import compile_selector, first_text, outer_html, pars
 # Where each field sits on a listing page (one card per question).
 CARD = compile_selector(".js-post-summary")
 CARD_LINK = compile_selector("div.s-post-summary--content > h3 > a")
-CARD_VIEWS = compile_selector(".js-post-summary-stats > :nth-child(3) > span.s-post-summary--stats-item-number")
-CARD_ANSWERS = compile_selector(".js-post-summary-stats > :nth-child(2) > span.s-post-summary--stats-item-number")
-CARD_VOTES = compile_selector(
-    ".js-post-summary-stats > .s-post-summary--stats-item__emphasized > span.s-post-summary--stats-item-number"
-)
-CARD_ACCEPTED = compile_selector(".js-post-summary-stats > .has-accepted-answer")
+# The stats block of a card, and each counter's place relative to that block.
+CARD_STATS = compile_selector(".js-post-summary-stats")
+STATS_VIEWS = compile_selector("> :nth-child(3) > span.s-post-summary--stats-item-number")
+STATS_ANSWERS = compile_selector("> :nth-child(2) > span.s-post-summary--stats-item-number")
+STATS_VOTES = compile_selector("> .s-post-summary--stats-item__emphasized > span.s-post-summary--stats-item-number")
+STATS_ACCEPTED = compile_selector("> .has-accepted-answer")
 
 # Where each field sits on a question page.
 TITLE = compile_selector("#question-header > h1 > a")
@@ -57,12 +57,18 @@ def cards_of_page(html: str):
     root = parse_html(html)
     for card in select(root, CARD):
         link = select_first(card, CARD_LINK)
+        stats = select(card, CARD_STATS)
+
+        def first_in_stats(steps):
+            found = [el for block in stats for el in select(block, steps)]
+            return first_text(min(found, key=lambda e: e.start)) if found else None
+
         yield (
             link.attrs.get("href") if link is not None else None,
-            first_text(select_first(card, CARD_VIEWS)),
-            first_text(select_first(card, CARD_ANSWERS)),
-            first_text(select_first(card, CARD_VOTES)),
-            bool(select(card, CARD_ACCEPTED)),
+            first_in_stats(STATS_VIEWS),
+            first_in_stats(STATS_ANSWERS),
+            first_in_stats(STATS_VOTES),
+            any(select(block, STATS_ACCEPTED) for block in stats),
         )
 
 

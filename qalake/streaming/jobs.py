@@ -19,6 +19,7 @@ from qalake.operators.clean import clean_questions, clean_stream_questions
 from qalake.schemas import QUESTION_FIELDS
 from qalake.session import new_run_dir
 from qalake.sources.shards import parse_record_lines
+from qalake.sources.tables import table_stream_location
 from qalake.sources.topic import decode_messages, read_topic_stream
 from qalake.streaming import sinks
 
@@ -38,14 +39,22 @@ CLEAN_LINE = (
 
 @dataclass
 class TopicSource:
-    """Where the topic comes from: a format, its options and an optional path."""
+    """Where the topic comes from: a format, its options and an optional path.
+
+    With `table` set, `path` is a folder of stored tables and the stream
+    replays that table, whichever way it is laid out.
+    """
 
     fmt: str
     options: dict[str, str] = field(default_factory=dict)
     path: str | None = None
+    table: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_topic_stream(spark, self.fmt, self.options, self.path)
+        if self.table is None:
+            return read_topic_stream(spark, self.fmt, self.options, self.path)
+        path, extra = table_stream_location(spark, self.path, self.table)
+        return read_topic_stream(spark, self.fmt, {**self.options, **extra}, path)
 
 
 def kafka_source(servers: str, topic: str, starting_offsets: str = "earliest", **extra: str) -> TopicSource:
@@ -56,10 +65,8 @@ def kafka_source(servers: str, topic: str, starting_offsets: str = "earliest", *
 
 def table_source(tables_dir: str, table: str = "topic_messages", files_per_trigger: int | None = None) -> TopicSource:
     """A stored copy of the topic (Parquet with the Kafka columns) replayed as a stream."""
-    opts = {"pathGlobFilter": f"{table}.parquet"}
-    if files_per_trigger:
-        opts["maxFilesPerTrigger"] = str(files_per_trigger)
-    return TopicSource("parquet", opts, tables_dir)
+    opts = {"maxFilesPerTrigger": str(files_per_trigger)} if files_per_trigger else {}
+    return TopicSource("parquet", opts, tables_dir, table)
 
 
 def folder_source(folder: str, files_per_trigger: int | None = 1) -> TopicSource:

@@ -130,3 +130,24 @@ def test_pages_to_questions_end_to_end(spark):
     assert r["url"] == "https://qa.example.com/questions/1/disk?a=1&b=2"
     assert (r["views"], r["num_answer"], r["votes"], r["solved"]) == ("1.2k", "3", "-2", "true")
     assert r["category"] == ["disk", "c", "++"] and r["time"] == "2023-12-01T10:20:30"
+
+
+def test_tree_builder_edge_cases():
+    from qalake.functions.html import compile_selector, first_text, outer_html, parse_html, select
+
+    page = (
+        "<div id=a><!-- <p>not a tag</p> --><script>if (a < b && c > d) { x('</div>') }</script>"
+        "<p class='x y'>one<p>two</span></div>"
+        "<div\xa0class=\"s-prose\xa0js-post-body\"><b>kept</b></div>"
+        "<a href=\"/q?a=1&amp;b=2\" HREF=dup>t</a><img src=x><p>1 < 2 &lt; 3"
+    )
+    root = parse_html(page)
+    a = select(root, compile_selector("#a"))[0]
+    assert [e.tag for e in a.elements()] == ["script", "p", "p"]
+    assert a.elements()[0].texts() == ["if (a < b && c > d) { x('</div>') }"]
+    assert first_text(select(root, compile_selector("p.x"))[0]) == "one"
+    body = select(root, compile_selector("div.s-prose.js-post-body"))
+    assert [outer_html(page, e) for e in body] == ["<div\xa0class=\"s-prose\xa0js-post-body\"><b>kept</b></div>"]
+    link = select(root, compile_selector("a"))[0]
+    assert link.attrs["href"] == "/q?a=1&b=2"
+    assert select(root, compile_selector("p"))[-1].texts() == ["1 < 2 < 3"]
