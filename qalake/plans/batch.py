@@ -226,6 +226,7 @@ def clean_all_sources(spark: SparkSession, tables_dir: str, out_dir: str | None
     raw = clean.union_all(
         [shard_source(spark, tables_dir), index_source(spark, tables_dir), topic_source(spark, tables_dir)]
     )
+    # three origins: each task writes at most three files, so no shuffle is spent on clustering
     clean.clean_questions(raw).write.mode("overwrite").partitionBy("origin").parquet(path)
     out = spark.read.parquet(path)
     return out.select("origin", "origin_id", *QUESTION_FIELDS)

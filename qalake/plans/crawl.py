@@ -149,11 +149,13 @@ def latest_question_pages(spark: SparkSession, tables_dir: str, target_dir: str
     rerun changes nothing.
     """
     root = target_dir or new_run_dir(spark, "question_versions")
-    batch = crawl.latest_versions(details(spark, tables_dir))
+    # the batch of updates is written once, so merges read it instead of parsing pages again
+    crawl.latest_versions(details(spark, tables_dir)).write.mode("overwrite").parquet(f"{root}/batch")
+    batch = spark.read.parquet(f"{root}/batch")
     current = None
     for version in range(2):
         merged = crawl.merge_latest(current, batch)
-        path = f"{root}/v{version:06d}"
+        path = f"{root}/versions/v{version:06d}"
         merged.write.mode("overwrite").parquet(path)
         current = spark.read.parquet(path)
     return current.select("url", "page_id", "fetched_at", "title", "time", "category")
@@ -179,7 +181,10 @@ def write_shards(records: DataFrame, root: str) -> None:
     typed = records.select(
         "site", "page_range", F.col("url").alias("link"), topic.typed_record(records).alias("r")
     ).select("site", "page_range", "link", "r.*")
-    typed.write.mode("append").partitionBy("site", "page_range").option("ignoreNullFields", "false").json(root)
+    # rebalance keeps each shard's rows together while adaptive execution splits a hot shard
+    typed.hint("rebalance", "site", "page_range").write.mode("append").partitionBy("site", "page_range").option(
+        "ignoreNullFields", "false"
+    ).json(root)
 
 
 def crawl_pages_to_shards(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
