@@ -49,6 +49,7 @@ def test_counter_matches_brute_force(spark, values):
     assert got == [python_count(v) for v in values]
 
 
+# Deliberately broken markup and spacing, made up for these tests.
 TEXT_CASES = [
     ("<p>Disk  is\n full</p> ", "Disk is full", "Disk is full"),
     ("<p>a</p><p>b</p>", "ab", "ab"),
