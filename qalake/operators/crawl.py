@@ -52,13 +52,13 @@ def page_urls(sites: DataFrame, start: int, end: int, link_col: str = "link") ->
 
 def pending_listing_urls(expanded: DataFrame, listing_pages: DataFrame) -> DataFrame:
     """Manifest urls with no successful (status 200) fetch yet."""
-    done = listing_pages.where(F.col("status") == 200).select("url")
+    done = listing_pages.where(F.col("status") == 200).select("url").distinct()
     return expanded.join(done, "url", "left_anti").select("link", "page", "url")
 
 
 def pending_question_urls(chosen_links: DataFrame, question_pages: DataFrame) -> DataFrame:
     """Followed canonical links whose page was never fetched with 200 or 404."""
-    done = question_pages.where(F.col("status").isin(200, 404)).select(canonical_url("url").alias("canonical"))
+    done = question_pages.where(F.col("status").isin(200, 404)).select(canonical_url("url").alias("canonical")).distinct()
     return chosen_links.select("canonical").join(done, "canonical", "left_anti").select(
         F.col("canonical").alias("url"), host_of("canonical").alias("host")
     )

@@ -194,10 +194,35 @@ def run_quarantine(spark: SparkSession, source: TopicSource, root: str) -> DataF
 
 
 def run_tag_dictionary(spark: SparkSession, source: TopicSource, root: str) -> DataFrame:
-    """A running dictionary: each tag is appended the first time the stream sees it."""
-    tags = decode(source.read(spark)).select(F.explode("category").alias("category")).dropDuplicates(["category"])
-    sinks.run_to_end(sinks.start_json(tags, root))
-    return sinks.read_json_output(spark, root, "category string")
+    """A running dictionary of tags, with how often each was seen.
+
+    A streaming aggregation per tag (combined in each task before the
+    shuffle, so a tag on a third of all messages costs one row per task)
+    keeps the counts in its state store; each micro-batch writes the tags it
+    changed under its batch id, and the dictionary is the latest count per tag.
+    """
+    counts = decode(source.read(spark)).select(F.explode("category").alias("category")).groupBy("category").agg(
+        F.count(F.lit(1)).alias("seen")
+    )
+
+    def write_changed(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
+
+    query = (
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .foreachBatch(write_changed)
+        .trigger(availableNow=True)
+        .start()
+    )
+    sinks.run_to_end(query)
+    return current_tags(spark, root)
+
+
+def current_tags(spark: SparkSession, root: str) -> DataFrame:
+    """The tag dictionary: one row per tag seen so far, with its latest count."""
+    updates = spark.read.schema("category string, seen bigint, batch int").parquet(f"{root}/updates")
+    return updates.groupBy("category").agg(F.max("seen").alias("seen")).select("category")
 
 
 def run_score(spark: SparkSession, source: TopicSource, root: str, model_path: str) -> DataFrame:
