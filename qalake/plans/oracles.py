@@ -120,3 +120,94 @@ SELECT {_HOST} AS host, kind, status,
 FROM fetches
 GROUP BY ALL
 """
+
+
+def _json_text(field: str) -> str:
+    """A record field as Spark reads it into a string: strings decoded, other values as JSON text."""
+    path = f"'$.{field}'"
+    return (
+        f"CASE json_type(t, {path}) WHEN 'VARCHAR' THEN json_extract_string(t, {path}) "
+        f"WHEN 'NULL' THEN NULL WHEN 'BOOLEAN' THEN json_extract_string(t, {path}) "
+        f"WHEN 'BIGINT' THEN json_extract_string(t, {path}) WHEN 'UBIGINT' THEN json_extract_string(t, {path}) "
+        f"ELSE CAST(json_extract(t, {path}) AS VARCHAR) END"
+    )
+
+
+# Shard lines as raw records: one trailing comma dropped, blank lines skipped, anything that is
+# not one JSON object read as eight nulls.
+ALL_SHARD_RECORDS_SQL = f"""
+SELECT line_id, shard,
+  CASE WHEN is_object THEN {_json_text("title")} END AS title,
+  CASE WHEN is_object THEN {_json_text("content")} END AS content,
+  CASE WHEN is_object THEN {_json_text("time")} END AS time,
+  CASE WHEN is_object AND json_type(t, '$.category') = 'ARRAY'
+       THEN from_json(json_extract(t, '$.category'), '["VARCHAR"]') END AS category,
+  CASE WHEN is_object THEN {_json_text("views")} END AS views,
+  CASE WHEN is_object THEN {_json_text("num_answer")} END AS num_answer,
+  CASE WHEN is_object THEN {_json_text("votes")} END AS votes,
+  CASE WHEN is_object THEN {_json_text("solved")} END AS solved
+FROM (
+  SELECT line_id, shard, CASE WHEN is_object THEN raw ELSE '{{}}' END AS t, is_object
+  FROM (
+    SELECT line_id, shard, raw, CASE WHEN json_valid(raw) THEN json_type(raw) = 'OBJECT' ELSE false END AS is_object
+    FROM (SELECT line_id, shard, regexp_replace(line, ',$', '') AS raw FROM shard_lines)
+    WHERE NOT regexp_full_match(raw, '[\\t-\\r ]*')
+  )
+)
+"""
+
+# The same, for finished '.json' shard files only.
+SHARD_RECORDS_SQL = f"""
+SELECT * FROM ({ALL_SHARD_RECORDS_SQL}) WHERE shard LIKE '%.json'
+"""
+
+_RAW = "title, content, time, category, views, num_answer, votes, solved"
+
+SCAN_TYPED_SQL = f"""
+SELECT line_id, {_RAW} FROM ({ALL_SHARD_RECORDS_SQL})
+"""
+
+SCAN_JSON_FOLDER_SQL = f"""
+SELECT shard, line_id, {_RAW} FROM ({SHARD_RECORDS_SQL})
+"""
+
+CLEAN_SHARDS_SQL = f"""
+WITH r AS ({SHARD_RECORDS_SQL})
+SELECT line_id, title,
+  {_BATCH_TEXT.format(c="content")} AS content,
+  time, category,
+  {_COUNTER.format(c="views")} AS views,
+  {_COUNTER.format(c="num_answer")} AS num_answer,
+  {_COUNTER.format(c="votes")} AS votes,
+  CASE solved WHEN 'true' THEN true WHEN 'false' THEN false END AS solved
+FROM r
+WHERE title IS NOT NULL AND content IS NOT NULL AND time IS NOT NULL AND category IS NOT NULL
+  AND views IS NOT NULL AND num_answer IS NOT NULL AND votes IS NOT NULL AND solved IS NOT NULL
+  AND len(category) > 0
+"""
+
+COUNT_CLEAN_SQL = f"""
+SELECT count(*) AS n FROM ({CLEAN_SHARDS_SQL})
+"""
+
+TAG_DICTIONARY_SQL = f"""
+SELECT DISTINCT unnest(category) AS category FROM ({CLEAN_SHARDS_SQL})
+"""
+
+COUNT_TAGS_SQL = f"""
+SELECT count(*) AS n FROM ({TAG_DICTIONARY_SQL})
+"""
+
+TAG_COUNTS_SQL = f"""
+WITH c AS ({CLEAN_SHARDS_SQL}),
+per_row AS (SELECT DISTINCT line_id, unnest(category) AS tag FROM c),
+firsts AS (SELECT category[1] AS tag, count(*) AS n FROM c WHERE category[1] IS NOT NULL GROUP BY 1)
+SELECT p.tag, count(*) AS questions, coalesce(max(f.n), 0) AS first
+FROM per_row p LEFT JOIN firsts f ON p.tag = f.tag
+WHERE p.tag IS NOT NULL
+GROUP BY p.tag
+"""
+
+CAP_TRAINING_SQL = f"""
+SELECT line_id, content, category[1] AS label_tag FROM ({CLEAN_SHARDS_SQL}) ORDER BY line_id LIMIT 20000
+"""

@@ -20,8 +20,16 @@ CASES = {
     "expand_manifest": (crawl.expand_site_manifest, oracles.EXPAND_MANIFEST_SQL),
     "pending_listing": (crawl.pending_listing_urls, oracles.PENDING_LISTING_SQL),
     "fetch_status": (crawl.crawl_fetch_status_report, oracles.FETCH_STATUS_SQL),
+    "scan_typed": (batch.scan_shards_typed, oracles.SCAN_TYPED_SQL),
+    "scan_json_folder": (batch.scan_json_folder, oracles.SCAN_JSON_FOLDER_SQL),
+    "clean_shards": (batch.clean_shard_questions, oracles.CLEAN_SHARDS_SQL),
+    "count_clean": (batch.count_clean_questions, oracles.COUNT_CLEAN_SQL),
+    "tag_dictionary": (batch.shard_tag_dictionary, oracles.TAG_DICTIONARY_SQL),
+    "count_tags": (batch.count_distinct_tags, oracles.COUNT_TAGS_SQL),
+    "tag_counts": (batch.tag_question_counts, oracles.TAG_COUNTS_SQL),
+    "cap_training": (batch.cap_training_rows, oracles.CAP_TRAINING_SQL),
 }
-TABLES = ["index_hits", "qa_sites", "listing_pages", "question_pages"]
+TABLES = ["index_hits", "qa_sites", "listing_pages", "question_pages", "shard_lines"]
 
 
 def normalize(rows):
