@@ -133,10 +133,13 @@ def _json_text(field: str) -> str:
     )
 
 
-# Shard lines as raw records: one trailing comma dropped, blank lines skipped, anything that is
-# not one JSON object read as eight nulls.
-ALL_SHARD_RECORDS_SQL = f"""
-SELECT line_id, shard,
+def _records(source: str, keys: str) -> str:
+    """Raw records from `source`, which yields `keys` and `raw` (one JSON text per row).
+
+    Anything that is not one JSON object reads as eight nulls.
+    """
+    return f"""
+SELECT {keys},
   CASE WHEN is_object THEN {_json_text("title")} END AS title,
   CASE WHEN is_object THEN {_json_text("content")} END AS content,
   CASE WHEN is_object THEN {_json_text("time")} END AS time,
@@ -147,15 +150,23 @@ SELECT line_id, shard,
   CASE WHEN is_object THEN {_json_text("votes")} END AS votes,
   CASE WHEN is_object THEN {_json_text("solved")} END AS solved
 FROM (
-  SELECT line_id, shard, CASE WHEN is_object THEN raw ELSE '{{}}' END AS t, is_object
+  SELECT {keys}, CASE WHEN is_object THEN raw ELSE '{{}}' END AS t, is_object
   FROM (
-    SELECT line_id, shard, raw, CASE WHEN json_valid(raw) THEN json_type(raw) = 'OBJECT' ELSE false END AS is_object
-    FROM (SELECT line_id, shard, regexp_replace(line, ',$', '') AS raw FROM shard_lines)
-    WHERE NOT regexp_full_match(raw, '[\\t-\\r ]*')
+    SELECT {keys}, raw,
+      CASE WHEN raw IS NOT NULL AND json_valid(raw) THEN json_type(raw) = 'OBJECT' ELSE false END AS is_object
+    FROM ({source})
   )
 )
 """
 
+
+# Shard lines as raw records: one trailing comma dropped, blank lines skipped.
+ALL_SHARD_RECORDS_SQL = _records(
+    "SELECT line_id, shard, raw FROM (SELECT line_id, shard, regexp_replace(line, ',$', '') AS raw FROM shard_lines) "
+    "WHERE NOT regexp_full_match(raw, '[\\t-\\r ]*')",
+    "line_id, shard",
+)
+
 # The same, for finished '.json' shard files only.
 SHARD_RECORDS_SQL = f"""
 SELECT * FROM ({ALL_SHARD_RECORDS_SQL}) WHERE shard LIKE '%.json'
@@ -211,3 +222,127 @@ GROUP BY p.tag
 CAP_TRAINING_SQL = f"""
 SELECT line_id, content, category[1] AS label_tag FROM ({CLEAN_SHARDS_SQL}) ORDER BY line_id LIMIT 20000
 """
+
+
+# Topic messages decoded: UTF-8 JSON values; a null or undecodable value reads as eight nulls.
+TOPIC_RECORDS_SQL = _records(
+    'SELECT "partition", "offset", "timestamp", value, '
+    "CASE WHEN value IS NULL THEN NULL ELSE try(decode(value)) END AS raw FROM topic_messages",
+    '"partition", "offset", "timestamp", value',
+)
+
+DECODE_TOPIC_SQL = f"""
+SELECT "partition", "offset", {_RAW} FROM ({TOPIC_RECORDS_SQL})
+"""
+
+_STREAM_CLEAN = f"""
+  title, {_STREAM_TEXT.format(c="content")} AS content, time, category,
+  {_COUNTER.format(c="views")} AS views,
+  {_COUNTER.format(c="num_answer")} AS num_answer,
+  {_COUNTER.format(c="votes")} AS votes,
+  CASE solved WHEN 'true' THEN true WHEN 'false' THEN false END AS solved"""
+
+STREAM_CLEAN_SQL = f"""
+SELECT "partition", "offset", {_STREAM_CLEAN} FROM ({TOPIC_RECORDS_SQL})
+"""
+
+STREAM_TAGS_SQL = f"""
+SELECT DISTINCT unnest(category) AS category FROM ({TOPIC_RECORDS_SQL}) WHERE category IS NOT NULL
+"""
+
+STREAM_DEDUPE_SQL = f"""
+SELECT "partition", "offset", {_STREAM_CLEAN}
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY CASE WHEN value IS NULL THEN '#' || "partition" || '/' || "offset" ELSE hex(value) END
+    ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM ({TOPIC_RECORDS_SQL})
+)
+WHERE rn = 1
+"""
+
+_HIT_RAW = (
+    "source.title AS title, source.content AS content, source.time AS time, source.category AS category, "
+    "source.views AS views, source.num_answer AS num_answer, source.votes AS votes, "
+    "CASE WHEN source.solved THEN 'true' WHEN NOT source.solved THEN 'false' END AS solved"
+)
+
+EXPORT_INDEX_SQL = f"""
+SELECT index_name, hit_id, {_HIT_RAW} FROM index_hits
+"""
+
+UNION_SOURCES_SQL = f"""
+SELECT 'shard' AS origin, CAST(line_id AS VARCHAR) AS origin_id, {_RAW} FROM ({SHARD_RECORDS_SQL})
+UNION ALL
+SELECT 'index' AS origin, index_name || '/' || hit_id AS origin_id, {_HIT_RAW} FROM index_hits
+"""
+
+_BATCH_CLEAN = f"""
+  title, {_BATCH_TEXT.format(c="content")} AS content, time, category,
+  {_COUNTER.format(c="views")} AS views,
+  {_COUNTER.format(c="num_answer")} AS num_answer,
+  {_COUNTER.format(c="votes")} AS votes,
+  CASE solved WHEN 'true' THEN true WHEN 'false' THEN false END AS solved"""
+
+_KEEP = """title IS NOT NULL AND content IS NOT NULL AND time IS NOT NULL AND category IS NOT NULL
+  AND views IS NOT NULL AND num_answer IS NOT NULL AND votes IS NOT NULL AND solved IS NOT NULL
+  AND len(category) > 0"""
+
+CLEAN_ALL_SQL = f"""
+SELECT origin, origin_id, {_BATCH_CLEAN}
+FROM (
+  {UNION_SOURCES_SQL}
+  UNION ALL
+  SELECT 'topic' AS origin, CAST("partition" AS VARCHAR) || '/' || CAST("offset" AS VARCHAR) AS origin_id, {_RAW}
+  FROM ({TOPIC_RECORDS_SQL})
+)
+WHERE {_KEEP}
+"""
+
+INDEX_FIRST_TAGS_SQL = f"""
+SELECT label_tag, rows,
+  CAST(row_number() OVER (ORDER BY rows DESC, label_tag) - 1 AS DOUBLE) AS label
+FROM (
+  SELECT category[1] AS label_tag, count(*) AS rows FROM ({CLEAN_SHARDS_SQL})
+  WHERE category[1] IS NOT NULL GROUP BY 1
+)
+"""
+
+_RECORD_KEYS = "['title', 'content', 'time', 'category', 'views', 'num_answer', 'votes', 'solved']"
+
+# Why a stored shard line is not a question record (null for a good line).
+_LINE_REASON = f"""CASE
+    WHEN regexp_full_match(raw, '[\\t-\\r ]*') THEN 'blank'
+    WHEN NOT json_valid(raw) THEN 'not_json'
+    WHEN json_type(CASE WHEN json_valid(raw) THEN raw ELSE 'null' END) <> 'OBJECT' THEN 'not_object'
+    WHEN NOT list_has_any(json_keys(CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN raw ELSE '{{}}' END),
+                          {_RECORD_KEYS}) THEN 'no_fields'
+  END"""
+
+QUARANTINE_SQL = f"""
+SELECT line_id, shard, line_no, reason, line FROM (
+  SELECT line_id, shard, line_no, line, {_LINE_REASON} AS reason
+  FROM (SELECT *, regexp_replace(line, ',$', '') AS raw FROM shard_lines)
+) WHERE reason IS NOT NULL
+"""
+
+SHARD_REPORT_SQL = f"""
+WITH lines AS (
+  SELECT s.line_id, s.shard, s.raw, {_LINE_REASON} AS reason
+  FROM (SELECT *, regexp_replace(line, ',$', '') AS raw FROM shard_lines) s
+),
+records AS ({_records("SELECT line_id, shard, raw FROM lines WHERE NOT regexp_full_match(raw, '[\\t-\\r ]*')", "line_id, shard")}),
+flags AS (
+  SELECT l.shard, l.raw, l.reason IS NOT NULL AS bad,
+    coalesce(r.title IS NOT NULL AND r.content IS NOT NULL AND r.time IS NOT NULL AND r.category IS NOT NULL
+      AND r.views IS NOT NULL AND r.num_answer IS NOT NULL AND r.votes IS NOT NULL AND r.solved IS NOT NULL
+      AND len(r.category) > 0, false) AS complete,
+    l.reason IS NULL AND len(list_filter(json_keys(CASE WHEN l.reason IS NULL THEN l.raw ELSE '{{}}' END),
+      lambda k: NOT list_contains({_RECORD_KEYS}, k))) > 0 AS extra
+  FROM lines l LEFT JOIN records r ON l.line_id = r.line_id
+)
+SELECT shard, count(*) AS lines, count(*) FILTER (WHERE bad) AS bad,
+  count(*) - count(DISTINCT raw) AS repeated,
+  count(*) FILTER (WHERE complete) AS complete, count(*) FILTER (WHERE extra) AS extra_keys
+FROM flags GROUP BY shard
+"""

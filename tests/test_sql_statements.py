@@ -5,7 +5,8 @@ import os
 import duckdb
 import pytest
 
-from qalake.plans import batch, crawl, oracles
+from qalake.plans import batch, classifier, crawl, oracles
+from qalake.streaming import jobs as streaming
 
 CASES = {
     "parse_counters": (batch.parse_counters, oracles.PARSE_COUNTERS_SQL),
@@ -28,8 +29,19 @@ CASES = {
     "count_tags": (batch.count_distinct_tags, oracles.COUNT_TAGS_SQL),
     "tag_counts": (batch.tag_question_counts, oracles.TAG_COUNTS_SQL),
     "cap_training": (batch.cap_training_rows, oracles.CAP_TRAINING_SQL),
+    "decode_topic": (streaming.decode_topic_messages, oracles.DECODE_TOPIC_SQL),
+    "stream_clean": (streaming.stream_clean_questions, oracles.STREAM_CLEAN_SQL),
+    "stream_object_store": (streaming.stream_clean_to_object_store, oracles.STREAM_CLEAN_SQL),
+    "stream_tags": (streaming.stream_tag_dictionary, oracles.STREAM_TAGS_SQL),
+    "stream_dedupe": (streaming.stream_dedupe_resent, oracles.STREAM_DEDUPE_SQL),
+    "export_index": (batch.export_search_index, oracles.EXPORT_INDEX_SQL),
+    "union_sources": (batch.union_question_sources, oracles.UNION_SOURCES_SQL),
+    "clean_all": (batch.clean_all_sources, oracles.CLEAN_ALL_SQL),
+    "first_tags_index": (classifier.index_first_tags, oracles.INDEX_FIRST_TAGS_SQL),
+    "quarantine": (batch.quarantine_bad_shard_lines, oracles.QUARANTINE_SQL),
+    "shard_report": (batch.shard_validation_report, oracles.SHARD_REPORT_SQL),
 }
-TABLES = ["index_hits", "qa_sites", "listing_pages", "question_pages", "shard_lines"]
+TABLES = ["index_hits", "qa_sites", "listing_pages", "question_pages", "shard_lines", "topic_messages"]
 
 
 def normalize(rows):
