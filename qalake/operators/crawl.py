@@ -102,3 +102,40 @@ def merge_latest(target: DataFrame | None, updates: DataFrame) -> DataFrame:
     return rows.groupBy("url").agg(F.max(version).alias("v")).select(
         "url", "v.page_id", "v.fetched_at", "v.title", "v.time", "v.category"
     )
+
+
+def site_progress(manifest: DataFrame, listing_pages: DataFrame, question_pages: DataFrame) -> DataFrame:
+    """Per manifest site: listing pages planned, fetched with 200, still pending, and good question pages.
+
+    Every input is reduced to distinct urls (partial aggregation) before it is
+    joined, so a site or url fetched many times is counted once and never
+    lands whole in one task.
+    """
+    planned = expand_manifest(manifest)
+    done = listing_pages.where(F.col("status") == 200).select("url").distinct().withColumn("done", F.lit(1))
+    listing = (
+        planned.join(done, "url", "left")
+        .groupBy("link")
+        .agg(F.count(F.lit(1)).alias("planned_pages"), F.count("done").alias("fetched_pages"))
+    )
+    questions = (
+        question_pages.where(F.col("status") == 200)
+        .select(host_of("url").alias("host"), canonical_url("url").alias("page"))
+        .distinct()
+        .groupBy("host")
+        .agg(F.count(F.lit(1)).alias("question_pages"))
+    )
+    sites = manifest.select("link", host_of("link").alias("host"), "status")
+    return (
+        sites.join(listing, "link", "left")
+        .join(questions, "host", "left")
+        .select(
+            "link",
+            "host",
+            "status",
+            F.coalesce("planned_pages", F.lit(0)).alias("planned_pages"),
+            F.coalesce("fetched_pages", F.lit(0)).alias("fetched_pages"),
+            (F.coalesce("planned_pages", F.lit(0)) - F.coalesce("fetched_pages", F.lit(0))).alias("pending_pages"),
+            F.coalesce("question_pages", F.lit(0)).alias("question_pages"),
+        )
+    )

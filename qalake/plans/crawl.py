@@ -56,6 +56,13 @@ def pending_listing_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.pending_listing_urls(expand_site_manifest(spark, tables_dir), listing_pages(spark, tables_dir))
 
 
+def site_crawl_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site of the manifest: listing pages planned, fetched, pending, and good question pages."""
+    return crawl.site_progress(
+        scan_site_manifest(spark, tables_dir), listing_pages(spark, tables_dir), question_pages(spark, tables_dir)
+    )
+
+
 # --- extraction -----------------------------------------------------------------------------
 
 

@@ -346,3 +346,38 @@ SELECT shard, count(*) AS lines, count(*) FILTER (WHERE bad) AS bad,
   count(*) FILTER (WHERE complete) AS complete, count(*) FILTER (WHERE extra) AS extra_keys
 FROM flags GROUP BY shard
 """
+
+# Canonical url for grouping question pages: fragment removed, query arguments sorted, scheme and
+# host lower-cased.
+_CANONICAL = """lower(regexp_extract(url, '^([^:/?#]+):', 1)) || '://' ||
+  lower(regexp_extract(url, '^([^:/?#]+:)?//([^/?#]*)', 2)) ||
+  regexp_extract(url, '^([^:/?#]+:)?(//[^/?#]*)?([^?#]*)', 3) ||
+  CASE WHEN regexp_extract(url, '^[^?#]*\\?([^#]*)', 1) <> '' THEN
+    '?' || array_to_string(list_transform(
+      list_sort(list_transform(string_split(regexp_extract(url, '^[^?#]*\\?([^#]*)', 1), '&'),
+        lambda a: {'name': split_part(a, '=', 1),
+           'value': CASE WHEN contains(a, '=') THEN substr(a, strpos(a, '=') + 1) ELSE '' END, 'raw': a})),
+      lambda x: x.raw), '&')
+  ELSE '' END"""
+
+SITE_PROGRESS_SQL = f"""
+WITH manifest AS ({SITE_MANIFEST_SQL}),
+planned AS ({EXPAND_MANIFEST_SQL}),
+done AS (SELECT DISTINCT url FROM listing_pages WHERE status = 200),
+listing AS (
+  SELECT p.link, count(*) AS planned_pages, count(d.url) AS fetched_pages
+  FROM planned p LEFT JOIN done d ON p.url = d.url GROUP BY p.link
+),
+questions AS (
+  SELECT host, count(*) AS question_pages FROM (
+    SELECT DISTINCT {_HOST} AS host, {_CANONICAL} AS page FROM question_pages WHERE status = 200
+  ) GROUP BY host
+)
+SELECT m.link, {_HOST.replace("url", "m.link")} AS host, m.status,
+  coalesce(l.planned_pages, 0) AS planned_pages, coalesce(l.fetched_pages, 0) AS fetched_pages,
+  coalesce(l.planned_pages, 0) - coalesce(l.fetched_pages, 0) AS pending_pages,
+  coalesce(q.question_pages, 0) AS question_pages
+FROM manifest m
+LEFT JOIN listing l ON m.link = l.link
+LEFT JOIN questions q ON {_HOST.replace("url", "m.link")} = q.host
+"""

@@ -40,6 +40,7 @@ CASES = {
     "first_tags_index": (classifier.index_first_tags, oracles.INDEX_FIRST_TAGS_SQL),
     "quarantine": (batch.quarantine_bad_shard_lines, oracles.QUARANTINE_SQL),
     "shard_report": (batch.shard_validation_report, oracles.SHARD_REPORT_SQL),
+    "site_progress": (crawl.site_crawl_progress, oracles.SITE_PROGRESS_SQL),
 }
 TABLES = ["index_hits", "qa_sites", "listing_pages", "question_pages", "shard_lines", "topic_messages"]
 
