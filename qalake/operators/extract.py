@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalake.session import ship_package
+from qalake.sources.tables import spread as spread_small_input
 from qalake.functions.html import compile_selector, first_text, outer_html, parse_html, select, select_first
 
 # Where each field sits on a listing page (one card per question).
@@ -112,17 +113,9 @@ def _details_batches(batches):
 
 
 def spread(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Spread a small input over the cluster's cores before Python-heavy work.
-
-    Large inputs already arrive in many splits and are left alone, so no
-    shuffle of raw pages happens at scale.
-    """
-    spark = spark or df.sparkSession
-    ship_package(spark)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Ship the package to the executors, then spread a small input over all cores."""
+    ship_package(spark or df.sparkSession)
+    return spread_small_input(df)
 
 
 def extract_listing_cards(pages: DataFrame) -> DataFrame:

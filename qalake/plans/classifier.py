@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from qalake.operators import classify, clean
 from qalake.plans.batch import clean_shards, clean_indexed_questions, scan_json_folder
 from qalake.session import new_run_dir, ship_package
+from qalake.sources.tables import spread
 
 _TRAINED: dict[tuple[str, str], str] = {}
 
@@ -46,7 +47,7 @@ def tokenize_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hash_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(line_id, bucket, count) of every non-zero hashed term count."""
     ship_package(spark)
-    words = classify.tokenizer().transform(training_rows(spark, tables_dir)).select("line_id", "words")
+    words = classify.tokenizer().transform(spread(training_rows(spark, tables_dir))).select("line_id", "words")
     return classify.term_frequencies(words, ["line_id"])
 
 
