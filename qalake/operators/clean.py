@@ -18,19 +18,19 @@ from qalake.schemas import QUESTION_FIELDS, RAW
 COUNTERS = ["views", "num_answer", "votes"]
 
 
-def complete(df: DataFrame) -> F.Column:
+def complete() -> F.Column:
     """No question field is null (empty strings and arrays still count as present)."""
     return reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in QUESTION_FIELDS])
 
 
-def tagged(df: DataFrame | None = None) -> F.Column:
+def tagged() -> F.Column:
     """The tag list has at least one element (a null element counts)."""
     return F.coalesce(F.size("category") > 0, F.lit(False))
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Keep rows in which none of the eight question fields is null."""
-    return df.where(complete(df))
+    return df.where(complete())
 
 
 def filter_tagged(df: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def clean_questions(df: DataFrame) -> DataFrame:
     on rows that are kept; then the body is stripped of markup and the counters
     converted.  Repeated records stay: the result is a bag.
     """
-    return clean_fields(df.where(complete(df) & tagged()), strip_html_batch)
+    return clean_fields(df.where(complete() & tagged()), strip_html_batch)
 
 
 def clean_stream_questions(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from qalake.functions.tags import first_tag
 from qalake.functions.text import parse_count, strip_html_batch, strip_html_stream
 from qalake.operators import clean, tags, validate
 from qalake.operators.rows import limit_rows, preview_rows
-from qalake.schemas import CLEAN, QUESTION_FIELDS, RAW
+from qalake.schemas import CLEAN, QUESTION_FIELDS
 from qalake.session import new_run_dir
 from qalake.sources import shards
 from qalake.sources.index import hit_records

@@ -9,15 +9,11 @@ from pyspark.sql import functions as F
 from qalake.functions.text import parse_count
 from qalake.functions.urls import host_of, query_arg
 from qalake.operators import crawl, extract, links
-from qalake.schemas import QUESTION_FIELDS
+from qalake.schemas import MANIFEST, QUESTION_FIELDS
 from qalake.session import new_run_dir
 from qalake.sources import topic
 from qalake.sources.tables import read_table
 
-RAW_WITH_URL = (
-    "url string, title string, content string, time string, category array<string>, "
-    "views string, num_answer string, votes string, solved boolean"
-)
 # Listing pages per shard: the file crawler writes one shard per 1,000 listing pages.
 PAGES_PER_SHARD = 1000
 
@@ -40,8 +36,6 @@ def scan_site_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
     """The site list as the CSV file it is kept in (header link,num_page,status,name)."""
-    from qalake.schemas import MANIFEST
-
     raw = spark.read.schema(MANIFEST).option("header", "true").option("mode", "PERMISSIVE").csv(path)
     return crawl.clean_manifest(raw)
 

@@ -62,7 +62,3 @@ MANIFEST = T.StructType(
     ]
 )
 
-
-def with_prefix(prefix_fields, schema):
-    """A schema made of the given leading fields followed by `schema`'s fields."""
-    return T.StructType(list(prefix_fields) + list(schema.fields))

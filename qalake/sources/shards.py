@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from qalake.schemas import QUESTION_FIELDS, RAW
+from qalake.schemas import RAW
 
 # Strict JSON: Spark's reader would otherwise accept single quotes and NaN.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from qalake.operators import crawl
 from qalake.plans.crawl import read_manifest_csv

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from qalake.functions.urls import canonical_url, host_of, resolve_url
 from qalake.operators import extract, links

@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from qalake.operators.clean import clean_stream_questions
 from qalake.schemas import TOPIC
