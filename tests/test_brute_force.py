@@ -132,3 +132,134 @@ def test_inferred_scan_equals_brute_force(spark, data_root, folder):
         assert got[line_id]["solved"] == obj.get("solved")
         assert got[line_id]["category"] == obj.get("category")
         assert got[line_id]["title"] == obj.get("title")
+
+
+# Regular expressions that read the page layout directly, as an independent check of the
+# tree-based extraction on stored pages.
+TITLE_RE = re.compile(r'<div id="question-header"[^>]*><h1[^>]*><a[^>]*>([^<]*)')
+TIME_RE = re.compile(r'<div class="d-flex fw-wrap pb8 mb16 bb bc-black-200">\s*<div[^>]*>(?:(?!</div>).)*?<time[^>]*datetime="([^"]*)"', re.S)
+TAGS_RE = re.compile(r'<div class="mt24 mb12">(.*?)</ul>', re.S)
+A_RE = re.compile(r"<a[^>]*>(.*?)</a>", re.S)
+BODY_RE = re.compile(r'(<div[ \xa0]class="s-prose[ \xa0]js-post-body"[^>]*>.*?</div>)\s*(?:<div class="mt24 mb12">|</div>)', re.S)
+CARD_RE = re.compile(
+    r'<div id="question-summary-[^"]*" class="[^"]*js-post-summary[^"]*"[^>]*>(.*?)'
+    r'(?=<div id="question-summary-|</div>\s*</div>\s*</div>\s*<footer|$)',
+    re.S,
+)
+ITEM_RE = re.compile(r'<div class="(s-post-summary--stats-item[^"]*)"><span class="s-post-summary--stats-item-number">([^<]*)</span>')
+LINK_RE = re.compile(r'<div class="s-post-summary--content">\s*<h3[^>]*><a href="([^"]*)"')
+
+
+def regex_details(page):
+    import html as htmllib
+
+    question = page[: page.find('id="answers"')] if 'id="answers"' in page else page
+    title = TITLE_RE.search(page)
+    time = TIME_RE.search(page)
+    tags = TAGS_RE.search(page)
+    body = BODY_RE.search(question)
+    return (
+        htmllib.unescape(title.group(1)) if title and title.group(1) else None,
+        body.group(1) if body else None,
+        time.group(1) if time else None,
+        [htmllib.unescape(t) for t in A_RE.findall(tags.group(1))] if tags else [],
+    )
+
+
+def regex_cards(page):
+    import html as htmllib
+
+    out = []
+    for m in CARD_RE.finditer(page):
+        chunk = m.group(1)
+        stats = chunk.split('<div class="s-post-summary--content">')[0] if "js-post-summary-stats" in chunk else ""
+        items = [(c, v or None) for c, v in ITEM_RE.findall(stats)]  # an empty span has no text
+        link = LINK_RE.search(chunk)
+        votes = [v for c, v in items if "__emphasized" in c]
+        out.append(
+            (
+                htmllib.unescape(link.group(1)) if link else None,
+                items[2][1] if len(items) > 2 else None,
+                items[1][1] if len(items) > 1 else None,
+                votes[0] if votes else None,
+                any("has-accepted-answer" in c for c, _ in items),
+            )
+        )
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_page_extraction_equals_regex_reading(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    details = {r["page_id"]: (r["title"], r["content"], r["time"], r["category"]) for r in batch_details(spark, tables)}
+    stored = pq.read_table(os.path.join(tables, "question_pages.parquet"), columns=["page_id", "status", "html"]).to_pylist()
+    expected = {r["page_id"]: regex_details(r["html"]) for r in stored if r["status"] == 200}
+    assert details == expected
+
+    cards = {}
+    for r in batch_cards(spark, tables):
+        cards.setdefault(r["page_id"], []).append((r["position"], (r["href"], r["views"], r["num_answer"], r["votes"], r["solved"])))
+    listing = pq.read_table(os.path.join(tables, "listing_pages.parquet"), columns=["page_id", "html"]).to_pylist()
+    for r in listing:
+        got = [c for _, c in sorted(cards.get(r["page_id"], []))]
+        assert got == regex_cards(r["html"]), r["page_id"]
+
+
+def batch_details(spark, tables):
+    from qalake.plans import crawl
+
+    return crawl.extract_question_details(spark, tables).collect()
+
+
+def batch_cards(spark, tables):
+    from qalake.plans import crawl
+
+    return crawl.extract_listing_cards(spark, tables).collect()
+
+
+def python_canonical(url):
+    from urllib.parse import urlsplit
+
+    parts = urlsplit(url)
+    args = [a for a in parts.query.split("&")] if parts.query else []
+    keyed = sorted((a.split("=", 1)[0], a.split("=", 1)[1] if "=" in a else "", a) for a in args)
+    query = "&".join(a for _, _, a in keyed)
+    return f"{parts.scheme.lower()}://{parts.netloc.lower()}{parts.path}" + (f"?{query}" if query else "")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pages_to_questions_equals_brute_force(spark, data_root, folder):
+    from urllib.parse import urlsplit
+
+    from qalake.plans import crawl
+
+    tables = os.path.join(data_root, folder)
+    chosen_cards = {}
+    for page in pq.read_table(os.path.join(tables, "listing_pages.parquet")).to_pylist():
+        origin = "{0.scheme}://{0.netloc}".format(urlsplit(page["url"]))
+        for position, card in enumerate(regex_cards(page["html"])):
+            href = card[0]
+            if href is None or not href.startswith("/questions"):
+                continue
+            key = python_canonical(origin + href)
+            rank = (page["fetched_at"], page["page_id"], position)
+            if key not in chosen_cards or rank < chosen_cards[key][0]:
+                chosen_cards[key] = (rank, card)
+    chosen_pages = {}
+    for page in pq.read_table(os.path.join(tables, "question_pages.parquet")).to_pylist():
+        if page["status"] != 200:
+            continue
+        key = python_canonical(page["url"])
+        rank = (page["fetched_at"], page["page_id"])
+        if key not in chosen_pages or rank < chosen_pages[key][0]:
+            chosen_pages[key] = (rank, page["html"])
+    expected = {}
+    for key, (_, card) in chosen_cards.items():
+        if key in chosen_pages:
+            title, content, time, category = regex_details(chosen_pages[key][1])
+            expected[key] = (title, content, time, tuple(category), card[1], card[2], card[3], "true" if card[4] else "false")
+    got = {
+        r["url"]: (r["title"], r["content"], r["time"], tuple(r["category"]), r["views"], r["num_answer"], r["votes"], r["solved"])
+        for r in crawl.pages_to_questions(spark, tables).collect()
+    }
+    assert got == expected
