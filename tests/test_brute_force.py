@@ -263,3 +263,60 @@ def test_pages_to_questions_equals_brute_force(spark, data_root, folder):
         for r in crawl.pages_to_questions(spark, tables).collect()
     }
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_link_jobs_equal_brute_force(spark, data_root, folder):
+    from urllib.parse import urlsplit
+
+    from qalake.plans import crawl
+
+    tables = os.path.join(data_root, folder)
+    cards = {}
+    for page in pq.read_table(os.path.join(tables, "listing_pages.parquet")).to_pylist():
+        origin = "{0.scheme}://{0.netloc}".format(urlsplit(page["url"]))
+        for position, card in enumerate(regex_cards(page["html"])):
+            if card[0] is not None and card[0].startswith("/questions"):
+                key = python_canonical(origin + card[0])
+                rank = (page["fetched_at"], page["page_id"], position)
+                cards[key] = min(cards.get(key, rank), rank)
+    pages = pq.read_table(os.path.join(tables, "question_pages.parquet")).to_pylist()
+    first, latest, done = {}, {}, set()
+    for page in pages:
+        key = python_canonical(page["url"])
+        if page["status"] in (200, 404):
+            done.add(key)
+        if page["status"] == 200:
+            rank = (page["fetched_at"], page["page_id"])
+            first[key] = min(first.get(key, rank), rank)
+            if key not in latest or rank > latest[key][0]:
+                latest[key] = (rank, page["html"])
+
+    got = {r["url"]: (r["page_id"], r["position"]) for r in crawl.dedupe_card_links(spark, tables).collect()}
+    assert got == {k: (v[1], v[2]) for k, v in cards.items()}
+
+    got = {r["url"]: (r["card_page_id"], r["card_position"], r["detail_page_id"]) for r in crawl.join_cards_details(spark, tables).collect()}
+    assert got == {k: (v[1], v[2], first[k][1]) for k, v in cards.items() if k in first}
+
+    got = {(r["url"], r["host"]) for r in crawl.pending_question_urls(spark, tables).collect()}
+    assert got == {(k, urlsplit(k).hostname) for k in cards if k not in done}
+
+    got = {r["url"]: (r["page_id"], r["title"], r["time"], tuple(r["category"])) for r in crawl.latest_question_pages(spark, tables).collect()}
+    expected = {}
+    for key, (rank, page) in latest.items():
+        title, _, time, category = regex_details(page)
+        expected[key] = (rank[1], title, time, tuple(category))
+    assert got == expected
+
+    questions = {r["url"]: r for r in crawl.pages_to_questions(spark, tables).collect()}
+    sites = {}
+    for url, r in questions.items():
+        s = sites.setdefault(urlsplit(url).hostname, [0, 0, 0, None])
+        s[0] += 1
+        s[1] += r["solved"] == "true"
+        s[2] += not r["category"]
+        views = count(r["views"])
+        if views is not None:
+            s[3] = views + (s[3] or 0)
+    got = {r["site"]: [r["questions"], r["solved"], r["untagged"], r["views"]] for r in crawl.site_question_counts(spark, tables).collect()}
+    assert got == sites
