@@ -320,3 +320,27 @@ def test_link_jobs_equal_brute_force(spark, data_root, folder):
             s[3] = views + (s[3] or 0)
     got = {r["site"]: [r["questions"], r["solved"], r["untagged"], r["views"]] for r in crawl.site_question_counts(spark, tables).collect()}
     assert got == sites
+
+
+def render(value, truncate=20):
+    if value is None:
+        text = "NULL"
+    elif isinstance(value, bool):
+        text = "true" if value else "false"
+    elif isinstance(value, (list, tuple)):
+        text = "[" + ", ".join("null" if v is None else v for v in value) + "]"
+    else:
+        text = str(value)
+    return text if len(text) <= truncate else text[: truncate - 3] + "..."
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_preview_equals_brute_force(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    clean = brute_clean(os.path.join(tables, "shard_lines.parquet"))
+    first = sorted(clean)[:20]
+    expected = [(i, *[render(v) for v in clean[i]]) for i in first]
+    got = [tuple(r) for r in batch.preview_questions(spark, tables).orderBy("line_id").collect()]
+    assert got == expected
+    capped = [(r["line_id"], r["content"], r["label_tag"]) for r in batch.cap_training_rows(spark, tables, n=50).orderBy("line_id").collect()]
+    assert capped == [(i, clean[i][1], clean[i][3][0]) for i in sorted(clean)[:50]]
