@@ -344,3 +344,45 @@ def test_preview_equals_brute_force(spark, data_root, folder):
     assert got == expected
     capped = [(r["line_id"], r["content"], r["label_tag"]) for r in batch.cap_training_rows(spark, tables, n=50).orderBy("line_id").collect()]
     assert capped == [(i, clean[i][1], clean[i][3][0]) for i in sorted(clean)[:50]]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_quarantine_equals_brute_force(spark, data_root, folder):
+    from qalake.streaming import jobs
+
+    tables = os.path.join(data_root, folder)
+    expected = set()
+    for m in pq.read_table(os.path.join(tables, "topic_messages.parquet")).to_pylist():
+        value = m["value"]
+        raw = None if value is None else value.decode("utf-8", errors="replace")
+        try:
+            obj = json.loads(value.decode("utf-8"), parse_constant=reject_constant) if value is not None else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict) or not set(obj) & set(FIELDS):
+            expected.add((m["partition"], m["offset"], raw))
+    got = {(r["partition"], r["offset"], r["raw"]) for r in jobs.stream_quarantine_malformed(spark, tables).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_shard_keys_equal_brute_force(spark, data_root, folder):
+    from urllib.parse import parse_qs, urlsplit
+
+    from qalake.plans import crawl
+
+    tables = os.path.join(data_root, folder)
+    listing = {}
+    for page in pq.read_table(os.path.join(tables, "listing_pages.parquet")).to_pylist():
+        origin = "{0.scheme}://{0.netloc}".format(urlsplit(page["url"]))
+        for position, card in enumerate(regex_cards(page["html"])):
+            if card[0] is not None and card[0].startswith("/questions"):
+                key = python_canonical(origin + card[0])
+                rank = (page["fetched_at"], page["page_id"], position)
+                if key not in listing or rank < listing[key][0]:
+                    listing[key] = (rank, page["url"])
+    shards = {r["url"]: (r["site"], r["page_range"]) for r in crawl.crawl_pages_to_shards(spark, tables).collect()}
+    for url, (site, page_range) in shards.items():
+        page = int(parse_qs(urlsplit(listing[url][1]).query)["page"][0])
+        start = 1000 * ((page - 1) // 1000) + 1
+        assert (site, page_range) == (urlsplit(url).hostname.split(".")[0], f"{start}-{start + 999}")
