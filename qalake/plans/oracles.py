@@ -381,3 +381,17 @@ FROM manifest m
 LEFT JOIN listing l ON m.link = l.link
 LEFT JOIN questions q ON {_HOST.replace("url", "m.link")} = q.host
 """
+
+# Words: lower-cased content split at each single white-space character; trailing empty pieces
+# dropped, empty content gives one empty word.
+TOKENIZE_SQL = f"""
+SELECT line_id,
+  CASE WHEN content = '' THEN ['']
+       ELSE list_slice(parts, 1, coalesce(list_max(list_transform(range(1, len(parts) + 1),
+              lambda i: CASE WHEN parts[i] <> '' THEN i END)), 0))
+  END AS words
+FROM (
+  SELECT line_id, content, string_split_regex(lower(content), '[\\t\\n\\x0B\\f\\r ]') AS parts
+  FROM ({CLEAN_SHARDS_SQL})
+)
+"""

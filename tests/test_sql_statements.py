@@ -41,6 +41,7 @@ CASES = {
     "quarantine": (batch.quarantine_bad_shard_lines, oracles.QUARANTINE_SQL),
     "shard_report": (batch.shard_validation_report, oracles.SHARD_REPORT_SQL),
     "site_progress": (crawl.site_crawl_progress, oracles.SITE_PROGRESS_SQL),
+    "tokenize": (classifier.tokenize_content, oracles.TOKENIZE_SQL),
 }
 TABLES = ["index_hits", "qa_sites", "listing_pages", "question_pages", "shard_lines", "topic_messages"]
 
