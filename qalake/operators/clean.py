@@ -76,3 +76,18 @@ def union_all(frames: list[DataFrame], spark: SparkSession | None = None) -> Dat
             raise ValueError("a session is needed to build an empty table")
         return empty_raw(spark)
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def duplicate_questions(clean: DataFrame) -> DataFrame:
+    """Questions seen more than once across sources, keyed by title and asked time.
+
+    One row per (title, time) held by two or more clean records: how many copies,
+    and how many came from each origin.  Only counts are aggregated (partially,
+    per task), so a question copied a million times costs no more than any other.
+    """
+    per_origin = {o: F.count(F.when(F.col("origin") == o, 1)).alias(o) for o in ("shard", "index", "topic")}
+    return (
+        clean.groupBy("title", "time")
+        .agg(F.count(F.lit(1)).alias("copies"), *per_origin.values())
+        .where(F.col("copies") > 1)
+    )

@@ -220,14 +220,24 @@ def union_question_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.union_all([shard_source(spark, tables_dir), index_source(spark, tables_dir)])
 
 
-def clean_all_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One clean question table from shards, index and topic, written as Parquet by origin."""
-    path = out_dir or new_run_dir(spark, "clean_all_sources")
+def all_clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean records of shards, index and topic, labeled by origin (the plan, not written)."""
     raw = clean.union_all(
         [shard_source(spark, tables_dir), index_source(spark, tables_dir), topic_source(spark, tables_dir)]
     )
+    return clean.clean_questions(raw)
+
+
+def duplicate_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions crawled more than once across shards, index and topic, with copies per origin."""
+    return clean.duplicate_questions(all_clean_records(spark, tables_dir))
+
+
+def clean_all_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One clean question table from shards, index and topic, written as Parquet by origin."""
+    path = out_dir or new_run_dir(spark, "clean_all_sources")
     # three origins: each task writes at most three files, so no shuffle is spent on clustering
-    clean.clean_questions(raw).write.mode("overwrite").partitionBy("origin").parquet(path)
+    all_clean_records(spark, tables_dir).write.mode("overwrite").partitionBy("origin").parquet(path)
     out = spark.read.parquet(path)
     return out.select("origin", "origin_id", *QUESTION_FIELDS)
 

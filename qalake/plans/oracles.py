@@ -395,3 +395,13 @@ FROM (
   FROM ({CLEAN_SHARDS_SQL})
 )
 """
+
+DUPLICATE_QUESTIONS_SQL = f"""
+SELECT title, time, count(*) AS copies,
+  count(*) FILTER (WHERE origin = 'shard') AS shard,
+  count(*) FILTER (WHERE origin = 'index') AS "index",
+  count(*) FILTER (WHERE origin = 'topic') AS topic
+FROM ({CLEAN_ALL_SQL})
+GROUP BY title, time
+HAVING count(*) > 1
+"""

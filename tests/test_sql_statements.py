@@ -42,6 +42,7 @@ CASES = {
     "shard_report": (batch.shard_validation_report, oracles.SHARD_REPORT_SQL),
     "site_progress": (crawl.site_crawl_progress, oracles.SITE_PROGRESS_SQL),
     "tokenize": (classifier.tokenize_content, oracles.TOKENIZE_SQL),
+    "duplicates": (batch.duplicate_questions, oracles.DUPLICATE_QUESTIONS_SQL),
 }
 TABLES = ["index_hits", "qa_sites", "listing_pages", "question_pages", "shard_lines", "topic_messages"]
 
