@@ -139,3 +139,51 @@ def site_progress(manifest: DataFrame, listing_pages: DataFrame, question_pages:
             F.coalesce("question_pages", F.lit(0)).alias("question_pages"),
         )
     )
+
+
+# Shard file names: SITE-START-END.json, or .json.tmp while still being written.
+SHARD_NAME = "^(.+)-([0-9]+)-([0-9]+)[.]json([.]tmp)?$"
+
+
+def shard_coverage(manifest: DataFrame, shard_names: DataFrame) -> DataFrame:
+    """Per manifest site: listing pages planned, covered by finished shard files, and missing.
+
+    `shard_names` holds one row per shard file (`shard`).  Covered pages are the
+    distinct pages of finished shards' ranges that fall inside 1..num_page; the
+    work grows with the number of files and planned pages, not with lines.
+    """
+    named = shard_names.where(F.col("shard").rlike(SHARD_NAME)).select(
+        F.regexp_extract("shard", SHARD_NAME, 1).alias("site"),
+        F.regexp_extract("shard", SHARD_NAME, 2).cast("int").alias("start"),
+        F.regexp_extract("shard", SHARD_NAME, 3).cast("int").alias("end"),
+        (F.regexp_extract("shard", SHARD_NAME, 4) == "").alias("finished"),
+    )
+    sites = manifest.select("link", F.substring_index(host_of("link"), ".", 1).alias("site"), "num_page")
+    files = named.groupBy("site").agg(
+        F.count(F.when(F.col("finished"), 1)).alias("finished_shards"),
+        F.count(F.when(~F.col("finished"), 1)).alias("unfinished_shards"),
+    )
+    bounded = named.where("finished").join(sites.select("site", "num_page"), "site").select(
+        "site", F.greatest(F.col("start"), F.lit(1)).alias("lo"), F.least(F.col("end"), F.col("num_page")).alias("hi")
+    )
+    covered = (
+        bounded.where(F.col("hi") >= F.col("lo"))
+        .select("site", F.explode(F.sequence("lo", "hi")).alias("page"))
+        .distinct()
+        .groupBy("site")
+        .agg(F.count(F.lit(1)).alias("covered_pages"))
+    )
+    planned = F.greatest(F.coalesce(F.col("num_page"), F.lit(0)), F.lit(0))
+    return (
+        sites.join(files, "site", "left")
+        .join(covered, "site", "left")
+        .select(
+            "link",
+            "site",
+            planned.alias("planned_pages"),
+            F.coalesce("covered_pages", F.lit(0)).cast("bigint").alias("covered_pages"),
+            (planned - F.coalesce("covered_pages", F.lit(0))).cast("bigint").alias("missing_pages"),
+            F.coalesce("finished_shards", F.lit(0)).cast("bigint").alias("finished_shards"),
+            F.coalesce("unfinished_shards", F.lit(0)).cast("bigint").alias("unfinished_shards"),
+        )
+    )

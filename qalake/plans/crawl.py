@@ -57,6 +57,12 @@ def site_crawl_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def shard_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site: listing pages planned by the manifest, covered by finished shard files, and missing."""
+    names = read_table(spark, tables_dir, "shard_lines").select("shard").distinct()
+    return crawl.shard_coverage(scan_site_manifest(spark, tables_dir), names)
+
+
 # --- extraction -----------------------------------------------------------------------------
 
 

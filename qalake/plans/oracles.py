@@ -405,3 +405,33 @@ FROM ({CLEAN_ALL_SQL})
 GROUP BY title, time
 HAVING count(*) > 1
 """
+
+SHARD_COVERAGE_SQL = f"""
+WITH manifest AS ({SITE_MANIFEST_SQL}),
+sites AS (SELECT link, split_part({_HOST.replace("url", "link")}, '.', 1) AS site, num_page FROM manifest),
+named AS (
+  SELECT regexp_extract(shard, '^(.+)-([0-9]+)-([0-9]+)[.]json([.]tmp)?$', 1) AS site,
+    CAST(regexp_extract(shard, '^(.+)-([0-9]+)-([0-9]+)[.]json([.]tmp)?$', 2) AS INTEGER) AS lo,
+    CAST(regexp_extract(shard, '^(.+)-([0-9]+)-([0-9]+)[.]json([.]tmp)?$', 3) AS INTEGER) AS hi,
+    regexp_extract(shard, '^(.+)-([0-9]+)-([0-9]+)[.]json([.]tmp)?$', 4) = '' AS finished
+  FROM (SELECT DISTINCT shard FROM shard_lines)
+  WHERE regexp_full_match(shard, '(.+)-([0-9]+)-([0-9]+)[.]json([.]tmp)?')
+),
+files AS (
+  SELECT site, count(*) FILTER (WHERE finished) AS finished_shards,
+    count(*) FILTER (WHERE NOT finished) AS unfinished_shards
+  FROM named GROUP BY site
+),
+covered AS (
+  SELECT site, count(DISTINCT page) AS covered_pages FROM (
+    SELECT n.site, unnest(range(greatest(n.lo, 1), least(n.hi, s.num_page) + 1)) AS page
+    FROM named n JOIN sites s ON n.site = s.site
+    WHERE n.finished AND least(n.hi, s.num_page) >= greatest(n.lo, 1)
+  ) GROUP BY site
+)
+SELECT s.link, s.site, greatest(coalesce(s.num_page, 0), 0) AS planned_pages,
+  coalesce(c.covered_pages, 0) AS covered_pages,
+  greatest(coalesce(s.num_page, 0), 0) - coalesce(c.covered_pages, 0) AS missing_pages,
+  coalesce(f.finished_shards, 0) AS finished_shards, coalesce(f.unfinished_shards, 0) AS unfinished_shards
+FROM sites s LEFT JOIN files f ON s.site = f.site LEFT JOIN covered c ON s.site = c.site
+"""

@@ -64,3 +64,16 @@ def test_page_urls_range(spark):
     urls = [r["url"] for r in crawl.page_urls(sites, 5501, 5503).orderBy("page").collect()]
     assert urls == [f"https://a.example.com/questions?tab=newest&page={p}" for p in (5501, 5502, 5503)]
     assert crawl.page_urls(sites, 2, 1).count() == 0
+
+
+def test_shard_coverage_merges_overlaps_and_clips(spark):
+    manifest = spark.createDataFrame(
+        [("https://a.example.com/questions?tab=newest", 1200), ("https://b.example.com/questions?tab=newest", None)],
+        "link string, num_page int",
+    )
+    names = spark.createDataFrame(
+        [("a-1-250.json",), ("a-201-500.json",), ("a-1001-2000.json",), ("a-501-750.json.tmp",), ("b-1-250.json",), ("notes.txt",)],
+        "shard string",
+    )
+    rows = {r["site"]: tuple(r)[2:] for r in crawl.shard_coverage(manifest, names).collect()}
+    assert rows == {"a": (1200, 700, 500, 3, 1), "b": (0, 0, 0, 1, 0)}

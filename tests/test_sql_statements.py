@@ -43,6 +43,7 @@ CASES = {
     "site_progress": (crawl.site_crawl_progress, oracles.SITE_PROGRESS_SQL),
     "tokenize": (classifier.tokenize_content, oracles.TOKENIZE_SQL),
     "duplicates": (batch.duplicate_questions, oracles.DUPLICATE_QUESTIONS_SQL),
+    "shard_coverage": (crawl.shard_coverage, oracles.SHARD_COVERAGE_SQL),
 }
 TABLES = ["index_hits", "qa_sites", "listing_pages", "question_pages", "shard_lines", "topic_messages"]
 
