@@ -164,7 +164,7 @@ def shard_coverage(manifest: DataFrame, shard_names: DataFrame) -> DataFrame:
         F.count(F.when(~F.col("finished"), 1)).alias("unfinished_shards"),
     )
     bounded = named.where("finished").join(sites.select("site", "num_page"), "site").select(
-        "site", F.greatest(F.col("start"), F.lit(1)).alias("lo"), F.least(F.col("end"), F.col("num_page")).alias("hi")
+        "site", F.greatest(F.col("start"), F.lit(1)).alias("lo"), F.least(F.col("end"), F.coalesce(F.col("num_page"), F.lit(0))).alias("hi")
     )
     covered = (
         bounded.where(F.col("hi") >= F.col("lo"))

@@ -424,9 +424,9 @@ files AS (
 ),
 covered AS (
   SELECT site, count(DISTINCT page) AS covered_pages FROM (
-    SELECT n.site, unnest(range(greatest(n.lo, 1), least(n.hi, s.num_page) + 1)) AS page
+    SELECT n.site, unnest(range(greatest(n.lo, 1), least(n.hi, coalesce(s.num_page, 0)) + 1)) AS page
     FROM named n JOIN sites s ON n.site = s.site
-    WHERE n.finished AND least(n.hi, s.num_page) >= greatest(n.lo, 1)
+    WHERE n.finished AND least(n.hi, coalesce(s.num_page, 0)) >= greatest(n.lo, 1)
   ) GROUP BY site
 )
 SELECT s.link, s.site, greatest(coalesce(s.num_page, 0), 0) AS planned_pages,
