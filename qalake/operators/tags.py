@@ -69,3 +69,17 @@ def view_quantiles(df: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFram
     return df.where(F.col("views").isNotNull()).agg(q.alias("q")).select(
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+def tag_trends(df: DataFrame) -> DataFrame:
+    """Questions per non-null tag and month of the asked time ('YYYY-MM').
+
+    A tag counts once per question; questions whose time does not start with a
+    year and month are left out.  Partial aggregation per task keeps a hot tag
+    or month from landing in one task.
+    """
+    month = F.regexp_extract("time", "^([0-9]{4}-[0-9]{2})", 1)
+    rows = df.where(F.col("time").rlike("^[0-9]{4}-[0-9]{2}")).select(
+        month.alias("month"), F.explode(F.array_distinct("category")).alias("tag")
+    )
+    return rows.where(F.col("tag").isNotNull()).groupBy("tag", "month").agg(F.count(F.lit(1)).alias("questions"))

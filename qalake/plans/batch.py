@@ -103,6 +103,11 @@ def tag_question_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.tag_question_counts(clean_shards(spark, tables_dir))
 
 
+def tag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean questions per tag and month of the asked time."""
+    return tags.tag_trends(clean_shards(spark, tables_dir))
+
+
 def approx_distinct_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based estimate of the number of distinct tags."""
     return tags.approx_distinct_tags(clean_shards(spark, tables_dir))

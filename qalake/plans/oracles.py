@@ -435,3 +435,13 @@ SELECT s.link, s.site, greatest(coalesce(s.num_page, 0), 0) AS planned_pages,
   coalesce(f.finished_shards, 0) AS finished_shards, coalesce(f.unfinished_shards, 0) AS unfinished_shards
 FROM sites s LEFT JOIN files f ON s.site = f.site LEFT JOIN covered c ON s.site = c.site
 """
+
+TAG_TRENDS_SQL = f"""
+SELECT tag, month, count(*) AS questions FROM (
+  SELECT DISTINCT line_id, regexp_extract(time, '^([0-9]{{4}}-[0-9]{{2}})', 1) AS month, unnest(category) AS tag
+  FROM ({CLEAN_SHARDS_SQL})
+  WHERE regexp_matches(time, '^[0-9]{{4}}-[0-9]{{2}}')
+)
+WHERE tag IS NOT NULL
+GROUP BY tag, month
+"""
