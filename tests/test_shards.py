@@ -117,3 +117,19 @@ def test_read_json_inferred_from_file(spark, scratch):
     df = shards.read_json_inferred(spark, path)
     assert df.columns == ["category", "content", "num_answer", "solved", "time", "title", "views", "votes", "_corrupt_record"]
     assert df.count() == 3
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaning_plans_stay_in_the_jvm_and_parse_once(spark, sf001):
+    from qalake.plans import batch
+    from qalake.sources.tables import read_table
+    from qalake.sources.topic import decode_messages
+
+    shard_plan = physical_plan(batch.clean_shards(spark, sf001))
+    assert "EvalPython" not in shard_plan and "MapInArrow" not in shard_plan
+    assert shard_plan.count("from_json(") == 1
+    topic_plan = physical_plan(clean.clean_stream_questions(decode_messages(read_table(spark, sf001, "topic_messages"))))
+    assert "EvalPython" not in topic_plan and topic_plan.count("from_json(") == 1
