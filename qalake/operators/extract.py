@@ -86,8 +86,18 @@ def details_of_page(html: str):
     )
 
 
-def _cards_batches(batches):
+# Pages handled per output batch, so a large input batch never builds all its rows at once.
+PAGES_PER_SLICE = 500
+
+
+def _slices(batches):
     for batch in batches:
+        for offset in range(0, batch.num_rows, PAGES_PER_SLICE):
+            yield batch.slice(offset, PAGES_PER_SLICE)
+
+
+def _cards_batches(batches):
+    for batch in _slices(batches):
         rows, values = [], {name: [] for name, _ in _CARD_ARROW}
         for i, html in enumerate(batch.column("html").to_pylist()):
             for position, card in enumerate(cards_of_page(html or "")):
@@ -102,7 +112,7 @@ def _cards_batches(batches):
 
 
 def _details_batches(batches):
-    for batch in batches:
+    for batch in _slices(batches):
         values = {name: [] for name, _ in _DETAIL_ARROW}
         for html in batch.column("html").to_pylist():
             for (name, _), value in zip(_DETAIL_ARROW, details_of_page(html or "")):
