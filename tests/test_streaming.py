@@ -1,6 +1,7 @@
 """Streams on a replayed topic: equal to batch, exactly once across restarts, odd messages kept."""
 
 import datetime as dt
+import os
 import json
 
 
@@ -93,3 +94,28 @@ def test_shard_ingest_processes_each_file_once(spark, scratch):
     spark.createDataFrame(wave2, schema).write.mode("append").partitionBy("shard").json(landing)
     second = jobs.run_shard_ingest(spark, landing, root)
     assert sorted(r["line_id"] for r in second.collect()) == [1, 2, 4]
+
+
+def test_object_store_keys_come_from_environment_and_are_not_written(spark, scratch, monkeypatch):
+    import glob
+
+    from qalake.streaming import sinks
+
+    # made-up credentials for the test; they only have to be recognisable in files
+    monkeypatch.setenv("AWS_ACCESS_KEY_ID", "MADEUPKEYFORTESTS")
+    monkeypatch.setenv("AWS_SECRET_ACCESS_KEY", "made-up-secret-for-tests")
+    applied = sinks.apply_env_credentials(spark)
+    assert applied == ["fs.s3a.access.key", "fs.s3a.secret.key"]
+    folder = replay(spark, scratch)
+    out = jobs.run_clean(spark, jobs.folder_source(folder), f"{scratch}/store", files_per_batch=1)
+    assert out.count() == 40
+    batches = len(glob.glob(f"{folder}/*.parquet"))  # one micro-batch per replayed file
+    assert len(glob.glob(f"{scratch}/store/data/part-*")) == batches
+    for path in glob.glob(f"{scratch}/store/**/*", recursive=True):
+        if os.path.isfile(path):
+            with open(path, "rb") as fh:
+                body = fh.read()
+            assert b"MADEUPKEYFORTESTS" not in body and b"made-up-secret-for-tests" not in body
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.unset("fs.s3a.access.key")
+    conf.unset("fs.s3a.secret.key")
