@@ -119,3 +119,22 @@ def test_object_store_keys_come_from_environment_and_are_not_written(spark, scra
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     conf.unset("fs.s3a.access.key")
     conf.unset("fs.s3a.secret.key")
+
+
+def test_stream_scores_equal_batch_scores(spark, scratch):
+    from qalake.operators import classify
+
+    # a small made-up training set: the first tag follows the words
+    rows = [(i, f"disk sector mount {i % 3}" if i % 2 else f"dns router ping {i % 5}", "disk" if i % 2 else "net") for i in range(200)]
+    train = spark.createDataFrame(rows, "line_id bigint, content string, label_tag string")
+    path = f"{scratch}/model"
+    classify.save(classify.train(train), path)
+    folder = replay(spark, scratch)
+    streamed = {(r["partition"], r["offset"]): r["predicted_tag"] for r in jobs.run_score(spark, jobs.folder_source(folder), f"{scratch}/s", path).collect()}
+    batch_rows = clean_stream_questions(decode_messages(spark.read.parquet(folder))).where("content is not null")
+    expected = {
+        (r["partition"], r["offset"]): r["predicted_tag"]
+        for r in classify.predict(classify.load(path), batch_rows.select("partition", "offset", "content")).collect()
+    }
+    assert streamed == expected
+    assert len(streamed) == 34  # six of the forty messages have no body
