@@ -1,9 +1,8 @@
 """Where jobs keep their output and checkpoints.
 
 Jobs write under the shared folder the cluster names in `spark.checkpoint.dir`,
-which every executor can reach.  Only when that setting is absent (a laptop, a
-test) does a job create a local scratch folder and register it as the
-checkpoint folder, so later runs in the same session share it.
+which every executor can reach.  Only on one machine (a laptop, a test) may that
+setting be absent: a local scratch folder then serves all jobs of the session.
 """
 
 from __future__ import annotations
@@ -15,19 +14,26 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+_SCRATCH: dict[str, str] = {}
+
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a local scratch folder if unset."""
+    """The session's shared checkpoint folder.
+
+    Raises ValueError on a cluster that names none: each machine would write to
+    its own disk, and later reads would miss most of the files.
+    """
     base = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if base:
         return base.rstrip("/")
-    base = tempfile.mkdtemp(prefix="qalake-")
-    spark.sparkContext.setCheckpointDir(base)
-    try:
-        spark.conf.set(CHECKPOINT_DIR_KEY, base)
-    except Exception:
-        spark.sparkContext.getConf().set(CHECKPOINT_DIR_KEY, base)
-    return base
+    master = spark.sparkContext.master or ""
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all machines of the cluster share")
+    app = spark.sparkContext.applicationId
+    if app not in _SCRATCH:
+        _SCRATCH[app] = tempfile.mkdtemp(prefix="qalake-")
+        spark.sparkContext.setCheckpointDir(_SCRATCH[app])
+    return _SCRATCH[app]
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
