@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalake.llm import bpe, packing
+from qalake.llm import bpe, copies, packing, quality
+from qalake.session import new_run_dir
 from qalake.sources.tables import read_table
 
 
@@ -29,3 +30,28 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.cut_documents(read_table(spark, tables_dir, "documents"), max_tokens=2048, end_id=0)
     narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack_sequences(narrow, capacity=2048)
+
+
+def group_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the row that stays of all equal ones, white space aside."""
+    return copies.find_copies(read_table(spark, tables_dir, "documents"))
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text statistics and whether it is good enough to train on.
+
+    Very short and very repetitive documents fail at once; a decision list learned from `labels`
+    judges the others.
+    """
+    statistics = quality.text_statistics(read_table(spark, tables_dir, "documents"))
+    statistics = statistics.withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
+    folder = new_run_dir(spark, "statistics")
+    statistics.write.parquet(folder)
+    stored = spark.read.schema(statistics.schema).parquet(folder)
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    rules = quality.learn_rules(stored.where("not base_failed").join(labels, "doc_id"))
+    return stored.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & quality.verdict(rules)).alias("kept"),
+        quality.fired_rule(rules).alias("rule"),
+    )
