@@ -224,9 +224,12 @@ class ByteBpe:
         place = np.repeat((np.cumsum(sizes) - sizes)[which] - begin, taken) + np.arange(total)
         return flat[place], np.append(begin, total)[np.searchsorted(starts, offsets)]
 
-    def encode_column(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and where each text's ids start; null is empty."""
-        if not any(pc.any(pc.match_substring(column, t)).as_py() for t in self.special):
+    def encode_column(self, column: pa.Array, special: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's ids start; null is empty.
+
+        With `special` false, the strings of special tokens are ordinary text.
+        """
+        if not special or not any(pc.any(pc.match_substring(column, t)).as_py() for t in self.special):
             return self._encode_plain(column)
         parts = [self.split_special.split(t or "") for t in column.to_pylist()]
         ids, offsets = self._encode_plain(pa.array(["" if p in self.special else p for ps in parts for p in ps], pa.string()))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qalake.session import new_run_dir
+from qalake.session import stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: 512 characters (or the rest), then up to 3,584 more until a sentence ends.
@@ -62,7 +62,6 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     one stays.  Null texts count as empty, and empty texts equal each other.  Other columns of the
     input are not carried, so they may have any names.
     """
-    spark = docs.sparkSession
     salt = verified_salt(docs, id_column, text_column)
     recipes = _chunked(docs, id_column, text_column).select(
         "id",
@@ -71,12 +70,10 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         F.transform("chunks", lambda chunk: _chunk_id(chunk, salt)).alias("recipe"),
         F.monotonically_increasing_id().alias("row"),
     )
-    folder = new_run_dir(spark, "recipes")
-    recipes.write.parquet(folder)
-    stored = spark.read.schema(recipes.schema).parquet(folder)
+    recipes = stored(recipes, "recipes")
     first = F.min(F.struct((-F.col("size")).alias("size"), F.col("id").isNull().alias("none"), "id", "row"))
-    groups = stored.groupBy("recipe").agg(first.alias("first"), F.count("*").alias("group_size"))
-    return stored.join(groups, "recipe").select(
+    groups = recipes.groupBy("recipe").agg(first.alias("first"), F.count("*").alias("group_size"))
+    return recipes.join(groups, "recipe").select(
         F.col("id").alias(id_column),
         F.col("first.id").alias("keep_id"),
         "group_size",

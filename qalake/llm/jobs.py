@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalake.llm import bpe, copies, packing, quality
-from qalake.session import new_run_dir
+from qalake.llm import bpe, copies, kneser_ney, language, near_copies, packing, quality, secrets, warc
+from qalake.session import stored
 from qalake.sources.tables import read_table
 
 
@@ -45,13 +45,49 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     statistics = quality.text_statistics(read_table(spark, tables_dir, "documents"))
     statistics = statistics.withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
-    folder = new_run_dir(spark, "statistics")
-    statistics.write.parquet(folder)
-    stored = spark.read.schema(statistics.schema).parquet(folder)
+    statistics = stored(statistics, "statistics")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
-    rules = quality.learn_rules(stored.where("not base_failed").join(labels, "doc_id"))
-    return stored.select(
+    rules = quality.learn_rules(statistics.where("not base_failed").join(labels, "doc_id"))
+    return statistics.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & quality.verdict(rules)).alias("kept"),
         quality.fired_rule(rules).alias("rule"),
     )
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: counts by kind, all spans, and a digest of those found by shape alone."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    shaped = F.filter("spans", lambda s: s["kind"] != "literal")
+    return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(secrets.listed(shaped).cast("binary"), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all stored web pages to archives and list the records read back from them."""
+    pages = read_table(spark, tables_dir, "pages")
+    kind = pages.schema["page_id"].dataType
+    records = warc.read_archives(warc.write_archives(pages), payloads=False)
+    as_id = lambda name: F.when(F.col(name) != "", F.col(name)).cast(kind).alias(name)
+    return records.select(as_id("page_id"), "payload_bytes", "payload_digest", "record_type", as_id("refers_to"), "verified")
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language with machines trained on four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probabilities of all documents under a model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = kneser_ney.train(docs.where(~held_out))
+    return kneser_ney.score_texts(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document its group of near copies: shingles of four words, similarity of 0.8 or more."""
+    return near_copies.find_near_copies(read_table(spark, tables_dir, "documents"), words=4, threshold=0.8)

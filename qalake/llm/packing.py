@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from qalake.llm.bpe import broadcast_tokenizer, id_lists, shared_tokenizer
 from qalake.llm.words import slices
-from qalake.session import new_run_dir, ship_package
+from qalake.session import ship_package, stored
 
 GROUP_PIECES = 50_000
 
@@ -114,13 +114,10 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048, length_column: str =
     where the length is null, below 1 or over the capacity.  Expects narrow rows: all columns go
     through one shuffle.
     """
-    spark = pieces.sparkSession
-    ship_package(spark)
-    folder = new_run_dir(spark, "pieces")
+    ship_package(pieces.sparkSession)
     numbered = pieces.drop("sequence_id", "offset").withColumn("__row", F.monotonically_increasing_id())
-    numbered.write.parquet(folder)
-    stored = spark.read.schema(numbered.schema).parquet(folder)
-    groups = max(1, -(-stored.count() // group_pieces))
+    numbered = stored(numbered, "pieces")
+    groups = max(1, -(-numbered.count() // group_pieces))
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -134,6 +131,6 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048, length_column: str =
             table = table.append_column(name, pa.array(values, mask=~fits))
         return table.drop_columns(["__row", "__group", "__length"])
 
-    grouped = stored.withColumns({"__group": F.pmod(F.xxhash64("__row"), F.lit(groups)).cast("long"), "__length": F.coalesce(F.col(length_column).cast("long"), F.lit(0))})
+    grouped = numbered.withColumns({"__group": F.pmod(F.xxhash64("__row"), F.lit(groups)).cast("long"), "__length": F.coalesce(F.col(length_column).cast("long"), F.lit(0))})
     schema = pieces.drop("sequence_id", "offset").schema.add("sequence_id", "long").add("offset", "long")
     return grouped.groupBy("__group").applyInArrow(pack, schema)

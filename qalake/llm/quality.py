@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qalake.session import new_run_dir
+from qalake.session import stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\f\r"
@@ -122,7 +122,6 @@ def learn_rules(labelled: DataFrame, label_column: str = "bad", levels: int = 32
     feature at `levels` levels.  A rule counts if, on the third of the rows set aside for pruning, at least
     `min_precision` of what it covers is bad; learning ends with the first that does not.
     """
-    spark = labelled.sparkSession
     known = labelled.where(F.col(label_column).isNotNull())
     quantiles = known.agg(*(F.percentile_approx(F.expr(f"cast({e} as double)"), [k / levels for k in range(levels)], 1000).alias(f) for f, e in FEATURES.items())).first()
     if quantiles is None or quantiles[0] is None:
@@ -135,9 +134,7 @@ def learn_rules(labelled: DataFrame, label_column: str = "bad", levels: int = 32
         return F.size(F.filter(F.array(*map(F.lit, edges[feature])).cast("array<double>"), lambda edge: edge < value))
 
     rows = known.select(*_inputs(), F.col(label_column).alias("bad"), (F.pmod(F.xxhash64(*_inputs()), F.lit(3)) == 0).alias("aside"), F.array(*map(step, FEATURES)).alias("steps"))
-    folder = new_run_dir(spark, "labelled")
-    rows.write.parquet(folder)
-    left = spark.read.schema(rows.schema).parquet(folder)
+    left = stored(rows, "labelled")
 
     def best_condition(covered: DataFrame) -> tuple[float, Condition | None]:
         counts = covered.select("bad", F.posexplode("steps")).groupBy("pos", "col").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).collect()
