@@ -23,9 +23,9 @@ WS_STREAM = (
 )
 
 # A counter with a size suffix: spaces, sign, decimal number, exponent, spaces, k/m/b.
-SUFFIXED = "^[ ]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ ]*[kmb]$"
+SUFFIXED = "^[ ]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ ]*[kmb]\\z"
 # A plain counter: spaces, sign, ASCII digits, spaces.
-PLAIN = "^[ ]*[+-]?[0-9]+[ ]*$"
+PLAIN = "^[ ]*[+-]?[0-9]+[ ]*\\z"
 # Multipliers of the size suffixes.
 SUFFIX_SCALE = {"k": 1e3, "m": 1e6, "b": 1e9}
 
@@ -78,7 +78,7 @@ def parse_count(c) -> Column:
     )
     return (
         F.when(s.isNull(), F.lit(None).cast("bigint"))
-        .when(s.rlike(SUFFIXED), (number * scale).try_cast("bigint"))
+        .when(s.rlike(SUFFIXED), F.when(F.abs(number * scale) < 2.0**63, (number * scale).try_cast("bigint")))
         .when(s.rlike(PLAIN), (F.trim(s)).try_cast("bigint"))
         .otherwise(F.lit(0).cast("bigint"))
     )

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalake.session import ship_package
-from qalake.sources.tables import spread as spread_small_input
 from qalake.functions.html import compile_selector, first_text, outer_html, parse_html, select, select_first
 
 # Where each field sits on a listing page (one card per question).
@@ -122,24 +121,19 @@ def _details_batches(batches):
         yield pa.RecordBatch.from_arrays(arrays, names=list(_CARRIED) + [n for n, _ in _DETAIL_ARROW])
 
 
-def spread(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Ship the package to the executors, then spread a small input over all cores."""
-    ship_package(spark or df.sparkSession)
-    return spread_small_input(df)
-
-
 def extract_listing_cards(pages: DataFrame) -> DataFrame:
     """One row per question card: the page's page_id, url and fetched_at, then
     position (from 0 per page), href, the three counters as displayed and solved.
 
     Error pages have no cards, so no status filter is needed.
     """
-    src = spread(pages.select(*_CARRIED, "html"))
-    return src.mapInArrow(_cards_batches, f"{PASS_THROUGH}, {CARD_FIELDS}")
+    ship_package(pages.sparkSession)
+    return pages.select(*_CARRIED, "html").mapInArrow(_cards_batches, f"{PASS_THROUGH}, {CARD_FIELDS}")
 
 
 def extract_question_details(pages: DataFrame) -> DataFrame:
     """page_id, url, fetched_at, title, body HTML, asked time and tags of each
     good question page (status 200), re-fetches included."""
     good = pages.where(F.col("status") == 200).select(*_CARRIED, "html")
-    return spread(good).mapInArrow(_details_batches, f"{PASS_THROUGH}, {DETAIL_FIELDS}")
+    ship_package(pages.sparkSession)
+    return good.mapInArrow(_details_batches, f"{PASS_THROUGH}, {DETAIL_FIELDS}")

@@ -242,8 +242,9 @@ def clean_all_sources(spark: SparkSession, tables_dir: str, out_dir: str | None
     """One clean question table from shards, index and topic, written as Parquet by origin."""
     path = out_dir or new_run_dir(spark, "clean_all_sources")
     # three origins: each task writes at most three files, so no shuffle is spent on clustering
-    all_clean_records(spark, tables_dir).write.mode("overwrite").partitionBy("origin").parquet(path)
-    out = spark.read.parquet(path)
+    records = all_clean_records(spark, tables_dir)
+    records.write.mode("overwrite").partitionBy("origin").parquet(path)
+    out = spark.read.schema(records.schema).parquet(path)
     return out.select("origin", "origin_id", *QUESTION_FIELDS)
 
 

@@ -1,9 +1,9 @@
 """Classifier jobs: split, label index, words, hashed counts, training, evaluation,
 saving, reloading and scoring.
 
-The model is trained once per session and tables folder and stored under the
-shared folder; jobs that need it (evaluation, reload, suggestions, stream
-scoring) load it from there, exactly as a separate scoring job would.
+Training always fits a new model and stores it under the shared folder.  Jobs
+that need one (evaluation, reload, suggestions, stream scoring) take its folder,
+or else the model last trained on these tables in this session.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from qalake.operators import classify, clean
 from qalake.plans.batch import clean_shards, clean_indexed_questions, scan_json_folder
-from qalake.session import new_run_dir, ship_package
-from qalake.sources.tables import spread
+from qalake.session import new_run_dir
 
 _TRAINED: dict[tuple[str, str], str] = {}
 
@@ -46,34 +45,34 @@ def tokenize_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hash_term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(line_id, bucket, count) of every non-zero hashed term count."""
-    ship_package(spark)
-    words = classify.tokenizer().transform(spread(training_rows(spark, tables_dir))).select("line_id", "words")
+    words = classify.tokenizer().transform(training_rows(spark, tables_dir)).select("line_id", "words")
     return classify.term_frequencies(words, ["line_id"])
 
 
+def train_model(spark: SparkSession, tables_dir: str) -> str:
+    """Fit the classifier on the training split and store it in a new folder; returns the folder."""
+    train, _ = classify.split_train_test(training_rows(spark, tables_dir))
+    path = new_run_dir(spark, "tag_model")
+    classify.save(classify.train(train), path)
+    _TRAINED[spark.sparkContext.applicationId, tables_dir] = path
+    return path
+
+
 def model_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of the classifier trained on these tables in this session; trains it if needed."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _TRAINED:
-        ship_package(spark)
-        train, _ = classify.split_train_test(training_rows(spark, tables_dir))
-        model = classify.train(train)
-        path = new_run_dir(spark, "tag_model")
-        classify.save(model, path)
-        _TRAINED[key] = path
-    return _TRAINED[key]
+    """Folder of the classifier last trained on these tables in this session; trains it if needed."""
+    return _TRAINED.get((spark.sparkContext.applicationId, tables_dir)) or train_model(spark, tables_dir)
 
 
 def train_tag_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on the training split, save the model, and predict the test split."""
-    model = classify.load(model_dir(spark, tables_dir))
+    model = classify.load(train_model(spark, tables_dir))
     _, test = classify.split_train_test(training_rows(spark, tables_dir))
     return classify.predict(model, test).select("line_id", "label_tag", "predicted_tag")
 
 
-def evaluate_tag_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluate_tag_classifier(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Test rows, accuracy and the majority-class accuracy of the trained classifier."""
-    model = classify.load(model_dir(spark, tables_dir))
+    model = classify.load(model_path or model_dir(spark, tables_dir))
     _, test = classify.split_train_test(training_rows(spark, tables_dir))
     scored = classify.predict(model, test)
     return scored.agg(
@@ -94,16 +93,16 @@ def save_tag_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def load_and_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_and_predict(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Reload the saved model and predict first tags of clean index records."""
-    model = classify.load(model_dir(spark, tables_dir))
+    model = classify.load(model_path or model_dir(spark, tables_dir))
     rows = clean_indexed_questions(spark, tables_dir).select("index_name", "hit_id", "content")
     return classify.predict(model, rows).select("index_name", "hit_id", "predicted_tag")
 
 
-def suggest_tags_for_untagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+def suggest_tags_for_untagged(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Suggest a first tag for shard questions complete but for their tags."""
-    model = classify.load(model_dir(spark, tables_dir))
+    model = classify.load(model_path or model_dir(spark, tables_dir))
     raw = scan_json_folder(spark, tables_dir)
     others = [F.col(f).isNotNull() for f in ("title", "content", "time", "views", "num_answer", "votes", "solved")]
     cond = others[0]

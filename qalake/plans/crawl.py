@@ -12,7 +12,7 @@ from qalake.operators import crawl, extract, links
 from qalake.schemas import MANIFEST, QUESTION_FIELDS
 from qalake.session import new_run_dir
 from qalake.sources import topic
-from qalake.sources.tables import read_table
+from qalake.sources.tables import finished_outputs, read_table
 
 # Listing pages per shard: the file crawler writes one shard per 1,000 listing pages.
 PAGES_PER_SHARD = 1000
@@ -151,21 +151,17 @@ def crawl_fetch_status_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def latest_question_pages(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Upsert all good question pages into a table of current versions.
 
-    The target is a folder of versions; each merge writes the next version from
-    the previous one and the batch.  The batch is merged twice to show that a
-    rerun changes nothing.
+    The target is a folder of versions of the table.  A merge reads the newest
+    finished one, adds the batch and writes the next, so readers never see half
+    a merge and merging a batch again changes nothing.
     """
     root = target_dir or new_run_dir(spark, "question_versions")
-    # the batch of updates is written once, so merges read it instead of parsing pages again
-    crawl.latest_versions(details(spark, tables_dir)).write.mode("overwrite").parquet(f"{root}/batch")
-    batch = spark.read.parquet(f"{root}/batch")
-    current = None
-    for version in range(2):
-        merged = crawl.merge_latest(current, batch)
-        path = f"{root}/versions/v{version:06d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    return current.select("url", "page_id", "fetched_at", "title", "time", "category")
+    batch = crawl.latest_versions(details(spark, tables_dir))
+    finished = finished_outputs(spark, f"{root}/v*")
+    merged = crawl.merge_latest(spark.read.schema(batch.schema).parquet(finished[-1]) if finished else None, batch)
+    path = f"{root}/v{len(finished):09d}"
+    merged.write.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path).select("url", "page_id", "fetched_at", "title", "time", "category")
 
 
 # --- the crawler's outputs -------------------------------------------------------------------

@@ -45,7 +45,23 @@ def parse_record(text: Column) -> Column:
     category that is not an array of strings is null on its own, and anything
     that is not one JSON object gives a struct of eight nulls.
     """
-    return F.from_json(text, RAW, JSON_OPTIONS)
+    return only_element(text, RAW.simpleString())
+
+
+def only_element(text: Column, kind: str) -> Column:
+    """The text read as one JSON value of the given kind; null if anything stands before or after it.
+
+    Spark's reader stops after the first value of a text, so the text is read as the content of an
+    array, which must then hold one element.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", JSON_OPTIONS)
+    # The lambda names the parsed value, so the text is parsed once.
+    return F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)))), F.lit(0))
+
+
+def object_keys(text: Column) -> Column:
+    """The keys of a text that is one JSON object, repeated ones too; null for any other text."""
+    return F.map_keys(only_element(text, "map<string,string>"))
 
 
 def parse_record_lines(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:

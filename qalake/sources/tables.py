@@ -3,29 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = False) -> DataFrame:
-    """Read table `name` from a folder holding `<name>.parquet` datasets.
-
-    With `spread_small`, a table stored in fewer splits than the cluster has
-    cores is spread over all cores (see `spread`), for jobs whose per-row work
-    is heavy enough to pay for the shuffle.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if spread_small else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than there are cores.
-
-    Only small inputs are affected, and only jobs with heavy per-row work
-    (Python page parsing, model training) use it: the shuffle then costs less
-    than running that work on one core.  Inputs with enough splits are
-    returned unchanged, so no extra shuffle happens at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table `name` from a folder holding `<name>.parquet` datasets."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
@@ -36,6 +16,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def finished_outputs(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching a pattern that a write job has finished, in name order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(f.getPath().getParent()) for f in found or [])
+
+
 def table_stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, dict[str, str]]:
     """Path and options that replay table `name` through the file stream source.
 

@@ -18,7 +18,7 @@ from qalake.operators import classify
 from qalake.operators.clean import clean_questions, clean_stream_questions
 from qalake.schemas import QUESTION_FIELDS
 from qalake.session import new_run_dir
-from qalake.sources.shards import parse_record_lines
+from qalake.sources.shards import object_keys, parse_record_lines
 from qalake.sources.tables import table_stream_location
 from qalake.sources.topic import decode_messages, read_topic_stream
 from qalake.streaming import sinks
@@ -75,6 +75,9 @@ def folder_source(folder: str, files_per_trigger: int | None = 1) -> TopicSource
     return TopicSource("parquet", opts, folder)
 
 
+# Spark's JSON writer would cut timestamps to milliseconds.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 # --- transformations (shared by stream and batch) -------------------------------------------
 
 
@@ -90,15 +93,11 @@ def stream_clean(messages: DataFrame) -> DataFrame:
 def malformed(messages: DataFrame) -> F.Column:
     """A message that is not a question record: null, not UTF-8 JSON, not an object, or no record key."""
     text = F.col("value").cast("string")
-    variant = F.try_parse_json(text)
-    keys = F.json_object_keys(text)
     known = F.array(*[F.lit(f) for f in QUESTION_FIELDS])
     return (
         F.col("value").isNull()
         | ~F.is_valid_utf8(text)
-        | variant.isNull()
-        | ~F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
-        | ~F.coalesce(F.arrays_overlap(keys, known), F.lit(False))
+        | ~F.coalesce(F.arrays_overlap(object_keys(text), known), F.lit(False))
     )
 
 
@@ -177,7 +176,7 @@ def run_quarantine(spark: SparkSession, source: TopicSource, root: str) -> DataF
             bad = batch.where(F.col("bad")).select(
                 "partition", "offset", "timestamp", F.make_valid_utf8(F.col("value").cast("string")).alias("raw")
             )
-            bad.write.mode("overwrite").json(f"{root}/quarantine/batch={batch_id}")
+            bad.write.mode("overwrite").option("timestampNTZFormat", MICROSECONDS).json(f"{root}/quarantine/batch={batch_id}")
         finally:
             batch.unpersist()
 
