@@ -129,7 +129,8 @@ def _dealt(members: DataFrame, blocks) -> DataFrame:
 
 
 def _linked(rows: DataFrame, threshold: float, exact: bool) -> DataFrame:
-    rows = rows.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two")
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(parts, "key", "one", "two").sortWithinPartitions("key", "one", "two")
     return rows.mapInArrow(lambda batches: _edges(batches, threshold, exact), "a long, b long")
 
 

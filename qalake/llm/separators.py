@@ -44,7 +44,8 @@ def count_tokens(files: DataFrame, end_id: int, id_type: str = "<u2", block_toke
                 ends = np.flatnonzero(ids == end_id) + begin
                 yield pa.RecordBatch.from_pydict({"path": [path], "begin": pa.array([begin]), "ends": pa.array([ends], pa.list_(pa.int64())), "open": [begin + len(ids) == total and ids[-1] != end_id], "total": pa.array([total])})
 
-    found = blocks.repartition("path", "begin").mapInArrow(scan, "path string, begin long, ends array<long>, open boolean, total long")
+    # A given number of partitions, as adaptive execution would join those of a few short rows.
+    found = blocks.repartition(max(1, blocks.count()), "path", "begin").mapInArrow(scan, "path string, begin long, ends array<long>, open boolean, total long")
     found = stored(found, "separators")
 
     before = Window.partitionBy("path").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)

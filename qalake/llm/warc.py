@@ -188,4 +188,5 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, pa.schema(columns))
 
     schema = "page_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, verified boolean" + ", payload binary" * payloads
-    return archives.select("path").repartition("path").mapInArrow(read, schema)
+    # A given number of partitions, as adaptive execution would join those of a few short paths.
+    return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(read, schema)
