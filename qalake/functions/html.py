@@ -1,8 +1,7 @@
 """A small HTML tree and selector matcher for the page-extraction jobs.
 
-It is a per-row helper that runs inside Arrow batches on the executors: the
-standard library's tokenizer builds a tree that tolerates unclosed and stray
-tags, and selectors support what the crawl pages need — tag, #id, .class,
+It is a per-row helper that runs inside Arrow batches on the executors: one
+token pattern feeds a tree that tolerates unclosed and stray tags, and selectors support what the crawl pages need — tag, #id, .class,
 :nth-child(n), and the descendant and child combinators.  Every element keeps
 its source offsets, so an element's outer HTML is the exact page text.
 """
@@ -21,16 +20,26 @@ SELF_NESTING_CLOSES = frozenset("p li option dt dd tr td th".split())
 # Elements whose content is raw text up to their end tag.
 RAW_TEXT_TAGS = frozenset(["script", "style"])
 
-# One token: comment, declaration, processing instruction, end tag or start tag.
+# HTML separates names, attributes and classes at ASCII white space only.
+WHITE_SPACE = "\t\n\f\r "
+_WORD = re.compile(r"[^\t\n\f\r ]+")
+
+# One token: comment, declaration or instruction, end tag, start tag.  A quote opens a value only
+# after '='.  Whatever is left open ends with the page, so each character is read once.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)"
-    r"|<![^>]*>"
-    r"|<\?[^>]*>"
-    r"|</([a-zA-Z][^\s/>]*)[^>]*>"
-    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.S,
+    r"""<!--.*?(?:-->|\Z)
+    |<[!?][^>]*(?:>|\Z)
+    |</([a-zA-Z][a-zA-Z0-9:._-]*)[^>]*(?:>|\Z)
+    |<([a-zA-Z][a-zA-Z0-9:._-]*)
+      ((?:[^>=]+|=[\t\n\f\r ]*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^\t\n\f\r >"'][^\t\n\f\r >]*)?)*)
+      (?:>|\Z)""",
+    re.S | re.X,
+)
+_ATTR = re.compile(
+    r"""([^\t\n\f\r =/>]+)
+    (?:[\t\n\f\r ]*=[\t\n\f\r ]*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^\t\n\f\r >"'][^\t\n\f\r >]*)))?""",
+    re.X,
 )
-_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
 
 
 class Element:
@@ -65,7 +74,7 @@ class Element:
     @property
     def classes(self) -> frozenset:
         if self._classes is None:
-            self._classes = frozenset((self.attrs.get("class") or "").split()) if "class" in self.raw_attrs.lower() else frozenset()
+            self._classes = frozenset(_WORD.findall(self.attrs.get("class") or "")) if "class" in self.raw_attrs.lower() else frozenset()
         return self._classes
 
     def elements(self):
@@ -129,7 +138,7 @@ def parse_html(html: str) -> Element:
             el = Element(tag, raw, top, start, len(top.elems) + 1)
             top.children.append(el)
             top.elems.append(el)
-            if tag in VOID_TAGS or raw.rstrip().endswith("/"):
+            if tag in VOID_TAGS or raw.rstrip(WHITE_SPACE).endswith("/"):
                 el.end = pos
             elif tag in RAW_TEXT_TAGS:
                 close = re.compile(f"</{tag}[\\s/>]", re.I).search(html, pos)

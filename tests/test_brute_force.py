@@ -140,7 +140,7 @@ TITLE_RE = re.compile(r'<div id="question-header"[^>]*><h1[^>]*><a[^>]*>([^<]*)'
 TIME_RE = re.compile(r'<div class="d-flex fw-wrap pb8 mb16 bb bc-black-200">\s*<div[^>]*>(?:(?!</div>).)*?<time[^>]*datetime="([^"]*)"', re.S)
 TAGS_RE = re.compile(r'<div class="mt24 mb12">(.*?)</ul>', re.S)
 A_RE = re.compile(r"<a[^>]*>(.*?)</a>", re.S)
-BODY_RE = re.compile(r'(<div[ \xa0]class="s-prose[ \xa0]js-post-body"[^>]*>.*?</div>)\s*(?:<div class="mt24 mb12">|</div>)', re.S)
+BODY_RE = re.compile(r'(<div class="s-prose js-post-body"[^>]*>.*?</div>)\s*(?:<div class="mt24 mb12">|</div>)', re.S)
 CARD_RE = re.compile(
     r'<div id="question-summary-[^"]*" class="[^"]*js-post-summary[^"]*"[^>]*>(.*?)'
     r'(?=<div id="question-summary-|</div>\s*</div>\s*</div>\s*<footer|$)',

@@ -137,7 +137,8 @@ def test_tree_builder_edge_cases():
     page = (
         "<div id=a><!-- <p>not a tag</p> --><script>if (a < b && c > d) { x('</div>') }</script>"
         "<p class='x y'>one<p>two</span></div>"
-        "<div\xa0class=\"s-prose\xa0js-post-body\"><b>kept</b></div>"
+        "<div\xa0class=\"s-prose\xa0js-post-body\"><b>no class</b></div>"
+        "<div title=it's\nclass=\"s-prose\tjs-post-body\"><b>kept</b></div>"
         "<a href=\"/q?a=1&amp;b=2\" HREF=dup>t</a><img src=x><p>1 < 2 &lt; 3"
     )
     root = parse_html(page)
@@ -146,7 +147,18 @@ def test_tree_builder_edge_cases():
     assert a.elements()[0].texts() == ["if (a < b && c > d) { x('</div>') }"]
     assert first_text(select(root, compile_selector("p.x"))[0]) == "one"
     body = select(root, compile_selector("div.s-prose.js-post-body"))
-    assert [outer_html(page, e) for e in body] == ["<div\xa0class=\"s-prose\xa0js-post-body\"><b>kept</b></div>"]
+    assert [outer_html(page, e) for e in body] == ["<div title=it's\nclass=\"s-prose\tjs-post-body\"><b>kept</b></div>"]
     link = select(root, compile_selector("a"))[0]
     assert link.attrs["href"] == "/q?a=1&b=2"
     assert select(root, compile_selector("p"))[-1].texts() == ["1 < 2 < 3"]
+
+
+def test_markup_left_open_is_read_once():
+    import time
+
+    from qalake.functions.html import parse_html
+
+    started = time.perf_counter()
+    for piece in ("<a title=\"x y ", "<a title='", "<!x ", "</x ", "<a b ", "<a b='' c="):
+        parse_html(piece * 50_000)
+    assert time.perf_counter() - started < 20  # reading on from every '<' would take minutes
