@@ -3,7 +3,7 @@ the table of current question-page versions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qalake.functions.urls import canonical_url, host_of
@@ -104,6 +104,38 @@ def merge_latest(target: DataFrame | None, updates: DataFrame) -> DataFrame:
     )
 
 
+def page_fetches(details: DataFrame) -> DataFrame:
+    """What the edit history needs of each fetch of a question page, under its canonical url."""
+    return details.select(
+        canonical_url("url").alias("url"), "page_id", "fetched_at", "title", "time", "category", "body_digest"
+    )
+
+
+def page_versions(fetches: DataFrame) -> DataFrame:
+    """Each version of a question page with the time it was valid.
+
+    A fetch opens a version when its title, time, tags or body text differ from those of the fetch
+    before it (by fetched_at, then page_id), or when there is none before it.  Repeated rows count once.
+    """
+    by_time = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    shown = F.struct("title", "time", "category", "body_digest")
+    opening = (
+        fetches.distinct()
+        .withColumn("opens", F.coalesce(~shown.eqNullSafe(F.lag(shown).over(by_time)), F.lit(True)))
+        .where("opens")
+    )
+    return opening.select(
+        "url",
+        F.row_number().over(by_time).alias("version"),
+        "page_id",
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(by_time).alias("valid_to"),
+        "title",
+        "time",
+        "category",
+    )
+
+
 def site_progress(manifest: DataFrame, listing_pages: DataFrame, question_pages: DataFrame) -> DataFrame:
     """Per manifest site: listing pages planned, fetched with 200, still pending, and good question pages.
 

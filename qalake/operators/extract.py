@@ -7,6 +7,9 @@ a shuffle.  Only the small extracted fields move on to the joins.
 
 from __future__ import annotations
 
+import hashlib
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,16 +75,23 @@ def cards_of_page(html: str):
         )
 
 
-def details_of_page(html: str):
-    """(title, content, time, category) of a question page."""
+def text_digest(body):
+    """SHA-256 of an element's text nodes, joined; None without an element."""
+    return hashlib.sha256("".join(body.texts()).encode("utf-8", "surrogatepass")).hexdigest() if body is not None else None
+
+
+def details_of_page(html: str, digest: bool = False):
+    """(title, content, time, category, body digest) of a question page."""
     root = parse_html(html)
+    body = select_first(root, BODY)
     asked = select_first(root, ASKED)
     tags = [t for a in select(root, TAG_LINKS) for t in a.texts()]
     return (
         first_text(select_first(root, TITLE)),
-        outer_html(html, select_first(root, BODY)),
+        outer_html(html, body),
         asked.attrs.get("datetime") if asked is not None else None,
         tags,
+        text_digest(body) if digest else None,
     )
 
 
@@ -110,15 +120,16 @@ def _cards_batches(batches):
         yield pa.RecordBatch.from_arrays(arrays, names=list(_CARRIED) + [n for n, _ in _CARD_ARROW])
 
 
-def _details_batches(batches):
+def _details_batches(batches, digest=False):
+    fields = _DETAIL_ARROW + [("body_digest", pa.string())] * digest
     for batch in _slices(batches):
-        values = {name: [] for name, _ in _DETAIL_ARROW}
+        values = {name: [] for name, _ in fields}
         for html in batch.column("html").to_pylist():
-            for (name, _), value in zip(_DETAIL_ARROW, details_of_page(html or "")):
+            for (name, _), value in zip(fields, details_of_page(html or "", digest)):
                 values[name].append(value)
         arrays = [batch.column(c) for c in _CARRIED]
-        arrays += [pa.array(values[name], t) for name, t in _DETAIL_ARROW]
-        yield pa.RecordBatch.from_arrays(arrays, names=list(_CARRIED) + [n for n, _ in _DETAIL_ARROW])
+        arrays += [pa.array(values[name], t) for name, t in fields]
+        yield pa.RecordBatch.from_arrays(arrays, names=list(_CARRIED) + [n for n, _ in fields])
 
 
 def extract_listing_cards(pages: DataFrame) -> DataFrame:
@@ -131,9 +142,11 @@ def extract_listing_cards(pages: DataFrame) -> DataFrame:
     return pages.select(*_CARRIED, "html").mapInArrow(_cards_batches, f"{PASS_THROUGH}, {CARD_FIELDS}")
 
 
-def extract_question_details(pages: DataFrame) -> DataFrame:
+def extract_question_details(pages: DataFrame, body_digest: bool = False) -> DataFrame:
     """page_id, url, fetched_at, title, body HTML, asked time and tags of each
-    good question page (status 200), re-fetches included."""
+    good question page (status 200), re-fetches included; on request also
+    `body_digest`, a digest of the body's text."""
     good = pages.where(F.col("status") == 200).select(*_CARRIED, "html")
     ship_package(pages.sparkSession)
-    return good.mapInArrow(_details_batches, f"{PASS_THROUGH}, {DETAIL_FIELDS}")
+    fields = f"{PASS_THROUGH}, {DETAIL_FIELDS}" + ", body_digest string" * body_digest
+    return good.mapInArrow(partial(_details_batches, digest=body_digest), fields)

@@ -62,9 +62,15 @@ def dedupe_card_links(cards: DataFrame) -> DataFrame:
     return followed_cards(cards).groupBy("canonical").agg(F.min(card).alias("card"))
 
 
-def first_detail_pages(details: DataFrame) -> DataFrame:
-    """One extracted question page per canonical url: the earliest fetch, then the smallest page_id."""
-    page = F.struct("fetched_at", "page_id", "title", "content", "time", "category")
+DETAIL_FIELDS = ("title", "content", "time", "category")
+
+
+def first_detail_pages(details: DataFrame, fields: tuple[str, ...] = DETAIL_FIELDS) -> DataFrame:
+    """One question page per canonical url: the earliest fetch, then the smallest page_id.
+
+    `fields` names what `detail` carries besides; with none, the pages need not be parsed.
+    """
+    page = F.struct("fetched_at", "page_id", *fields)
     return (
         details.withColumn("canonical", canonical_url("url"))
         .groupBy("canonical")
@@ -72,9 +78,9 @@ def first_detail_pages(details: DataFrame) -> DataFrame:
     )
 
 
-def join_cards_details(cards: DataFrame, details: DataFrame) -> DataFrame:
+def join_cards_details(cards: DataFrame, details: DataFrame, fields: tuple[str, ...] = DETAIL_FIELDS) -> DataFrame:
     """Pairs of chosen card and chosen question page per canonical link (inner join)."""
-    return dedupe_card_links(cards).join(first_detail_pages(details), "canonical", "inner")
+    return dedupe_card_links(cards).join(first_detail_pages(details, fields), "canonical", "inner")
 
 
 def questions_from_pairs(pairs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ task, not one task holding a third of the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Precision of the distinct-count sketch: 2^14 buckets, about 0.8% relative error.
@@ -45,6 +45,21 @@ def tag_question_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def companion_tags(df: DataFrame) -> DataFrame:
+    """Per tag and companion: rows holding both, and the companion's rank for that tag.
+
+    Pairs are formed inside each row and counted in each task before the shuffle.  A tag's ranking
+    holds one row per companion, so its size follows the number of tags, not of questions.
+    """
+    held = df.select(F.filter(F.array_distinct("category"), lambda t: t.isNotNull()).alias("tags"))
+    pairs = held.select("tags", F.explode("tags").alias("tag")).select(
+        "tag", F.explode(F.array_remove("tags", F.col("tag"))).alias("companion")
+    )
+    order = Window.partitionBy("tag").orderBy(F.desc("questions"), "companion")
+    counts = pairs.groupBy("tag", "companion").agg(F.count(F.lit(1)).alias("questions"))
+    return counts.withColumn("rank", F.row_number().over(order))
+
+
 def approx_distinct_tags(df: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated number of distinct non-null tags, from a fixed-size HLL sketch."""
     tags = df.select(F.explode("category").alias("tag"))

@@ -103,6 +103,11 @@ def tag_question_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.tag_question_counts(clean_shards(spark, tables_dir))
 
 
+def tag_co_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each tag, the tags used with it on the same clean question, most frequent first."""
+    return tags.companion_tags(clean_shards(spark, tables_dir))
+
+
 def tag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean questions per tag and month of the asked time."""
     return tags.tag_trends(clean_shards(spark, tables_dir))
@@ -139,10 +144,18 @@ def preview_questions(spark: SparkSession, tables_dir: str, n: int = 20, truncat
 
 
 def quarantine_bad_shard_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set aside shard lines that are not question records, with the reason; returns them."""
+    """Part shard lines into question records and others.
+
+    Records of finished shards go on to cleaning and are written to OUT/clean; the other lines are
+    written to OUT/quarantine with the reason, and returned.
+    """
     path = out_dir or new_run_dir(spark, "quarantine")
-    validate.bad_lines(shard_lines(spark, tables_dir)).write.mode("overwrite").json(path)
-    return spark.read.schema("line_id bigint, shard string, line_no bigint, reason string, line string").json(path)
+    lines = shard_lines(spark, tables_dir)
+    records = shards.scan_json_folder(validate.good_lines(lines)).drop("shard")
+    write_json(clean.clean_questions(records), f"{path}/clean")
+    write_json(validate.bad_lines(lines), f"{path}/quarantine")
+    schema = "line_id bigint, shard string, line_no bigint, reason string, line string"
+    return spark.read.schema(schema).json(f"{path}/quarantine")
 
 
 def shard_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,8 +108,9 @@ def dedupe_card_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_cards_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each followed link paired with its first good question page."""
-    return links.join_cards_details(cards(spark, tables_dir), details(spark, tables_dir)).select(
+    """Each followed link paired with its first good question page, whose HTML is not read."""
+    good = question_pages(spark, tables_dir).where(F.col("status") == 200).select("page_id", "url", "fetched_at")
+    return links.join_cards_details(cards(spark, tables_dir), good, fields=()).select(
         F.col("canonical").alias("url"),
         F.col("card.page_id").alias("card_page_id"),
         F.col("card.position").alias("card_position"),
@@ -121,6 +122,18 @@ def questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return links.pages_to_questions(cards(spark, tables_dir), details(spark, tables_dir))
 
 
+def question_page_versions(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """The edit history of all question pages, from the stored log of fetches and the new pages.
+
+    Fetches are appended to the log, each with a digest in place of its body, and the history is
+    read from the whole log, so late pages find their place and repeated ones change nothing.
+    """
+    log = log_dir or new_run_dir(spark, "question_fetches")
+    fetches = crawl.page_fetches(extract.extract_question_details(question_pages(spark, tables_dir), body_digest=True))
+    fetches.write.mode("append").parquet(log)
+    return crawl.page_versions(spark.read.schema(fetches.schema).parquet(log))
+
+
 def pages_to_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole extraction: stored pages to raw question records."""
     return questions(spark, tables_dir).select("url", *QUESTION_FIELDS)

@@ -219,6 +219,15 @@ WHERE p.tag IS NOT NULL
 GROUP BY p.tag
 """
 
+TAG_CO_USAGE_SQL = f"""
+WITH held AS (SELECT DISTINCT line_id, tag FROM (SELECT line_id, unnest(category) AS tag FROM ({CLEAN_SHARDS_SQL})) WHERE tag IS NOT NULL),
+pairs AS (
+  SELECT a.tag, b.tag AS companion, count(*) AS questions
+  FROM held a JOIN held b ON a.line_id = b.line_id AND a.tag <> b.tag GROUP BY 1, 2
+)
+SELECT *, row_number() OVER (PARTITION BY tag ORDER BY questions DESC, companion) AS rank FROM pairs
+"""
+
 CAP_TRAINING_SQL = f"""
 SELECT line_id, content, category[1] AS label_tag FROM ({CLEAN_SHARDS_SQL}) ORDER BY line_id LIMIT 20000
 """
@@ -261,6 +270,19 @@ FROM (
 WHERE rn = 1
 """
 
+# The current documents of the search index, less their ids.
+STREAM_INDEX_SQL = f"""
+SELECT "partition", "offset", {_STREAM_CLEAN}
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY title, time ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM ({TOPIC_RECORDS_SQL})
+  WHERE title IS NOT NULL AND content IS NOT NULL AND time IS NOT NULL AND len(category) > 0
+    AND views IS NOT NULL AND num_answer IS NOT NULL AND votes IS NOT NULL AND solved IS NOT NULL
+)
+WHERE rn = 1
+"""
+
 _HIT_RAW = (
     "source.title AS title, source.content AS content, source.time AS time, source.category AS category, "
     "source.views AS views, source.num_answer AS num_answer, source.votes AS votes, "

@@ -3,8 +3,9 @@
 The topic is read with any source that yields the Kafka columns (key, value,
 topic, partition, offset, timestamp, timestampType): the Kafka connector on a
 cluster, or a folder of such records for replays.  Every job is a Structured
-Streaming query with a checkpoint, run to the end of the available input; the
-returned DataFrame reads back what the sink committed.
+Streaming query with a checkpoint.  It runs to the end of the available input,
+or, with `every` (a trigger interval such as "1 minute"), until it is stopped;
+the returned DataFrame reads back what the sink committed.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalake.operators import classify
-from qalake.operators.clean import clean_questions, clean_stream_questions
+from qalake.operators.clean import clean_questions, clean_stream_questions, complete, tagged
 from qalake.schemas import QUESTION_FIELDS
 from qalake.session import new_run_dir
 from qalake.sources.shards import object_keys, parse_record_lines
 from qalake.sources.tables import table_stream_location
-from qalake.sources.topic import decode_messages, read_topic_stream
+from qalake.sources.topic import decode_messages, decode_value, read_topic_stream
 from qalake.streaming import sinks
 
 CLEAN_MESSAGE = (
@@ -57,9 +58,20 @@ class TopicSource:
         return read_topic_stream(spark, self.fmt, {**self.options, **extra}, path)
 
 
-def kafka_source(servers: str, topic: str, starting_offsets: str = "earliest", **extra: str) -> TopicSource:
-    """The live topic through the Kafka connector, from the earliest offset by default."""
-    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets, **extra}
+def kafka_source(
+    servers: str, topic: str, starting_offsets: str = "earliest", messages_per_batch: int = 1_000_000, **extra: str
+) -> TopicSource:
+    """The live topic through the Kafka connector, from the earliest offset by default.
+
+    A backlog is read as several micro-batches of at most `messages_per_batch` messages.
+    """
+    opts = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+        "maxOffsetsPerTrigger": str(messages_per_batch),
+        **extra,
+    }
     return TopicSource("kafka", opts)
 
 
@@ -112,54 +124,114 @@ def message_key(messages: DataFrame) -> F.Column:
 # --- jobs ------------------------------------------------------------------------------------
 
 
-def run_decode(spark: SparkSession, source: TopicSource, root: str) -> DataFrame:
-    sinks.run_to_end(sinks.start_json(decode(source.read(spark)), root))
+def run_decode(spark: SparkSession, source: TopicSource, root: str, every: str | None = None) -> DataFrame:
+    sinks.run_to_end(sinks.start_json(decode(source.read(spark)), root, processing_time=every))
     return sinks.read_json_output(spark, root, RAW_MESSAGE)
 
 
-def run_clean(spark: SparkSession, source: TopicSource, root: str, files_per_batch: int | None = None) -> DataFrame:
-    sinks.run_to_end(sinks.start_json(stream_clean(source.read(spark)), root, files_per_batch=files_per_batch))
+def run_clean(spark: SparkSession, source: TopicSource, root: str, files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
+    stream = stream_clean(source.read(spark))
+    sinks.run_to_end(sinks.start_json(stream, root, files_per_batch=files_per_batch, processing_time=every))
     return sinks.read_json_output(spark, root, CLEAN_MESSAGE)
 
 
-def run_dedupe(spark: SparkSession, source: TopicSource, root: str) -> DataFrame:
-    """Clean the stream keeping one message per distinct value.
+def run_dedupe(spark: SparkSession, source: TopicSource, root: str, every: str | None = None) -> DataFrame:
+    """Clean the stream keeping one message per distinct value: the earliest by timestamp, partition and offset.
 
-    The stream keeps, per value digest, the smallest (timestamp, partition,
-    offset) in its state store and emits a key whenever its winner changes.
-    Each micro-batch's changed winners are cleaned and written under its batch
-    id (a replayed batch overwrites its own folder), and the current table is
-    the smallest winner per key over those updates.  Late messages with an
-    earlier timestamp therefore still win, whatever the arrival order.
+    Each micro-batch appends its own earliest messages, cleaned, as JSON; readers take the earliest
+    per value over all batches.  A late resend with an earlier timestamp therefore still wins, and
+    no state is kept between batches.
     """
-    stream = source.read(spark)
-    messages = stream.withColumn("k", message_key(stream))
-    winners = messages.groupBy("k").agg(F.min(F.struct("timestamp", "partition", "offset", "value")).alias("w"))
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("k", "w.timestamp", "w.partition", "w.offset", "w.value")
+    def write_earliest(batch: DataFrame, batch_id: int) -> None:
+        first = F.min(F.struct("timestamp", "partition", "offset", "value")).alias("w")
+        rows = batch.withColumn("k", message_key(batch)).groupBy("k").agg(first).select("k", "w.*")
         cleaned = clean_stream_questions(decode_messages(rows, keep=("k", "timestamp", "partition", "offset")))
-        cleaned.write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
-
-    query = (
-        winners.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(write_updates)
-        .trigger(availableNow=True)
-        .start()
-    )
-    sinks.run_to_end(query)
+        cleaned.write.mode("overwrite").option("timestampNTZFormat", MICROSECONDS).json(f"{root}/data/batch={batch_id}")
+
+    sinks.run_to_end(sinks.start_batches(source.read(spark), root, write_earliest, processing_time=every))
     return current_winners(spark, root)
 
 
 def current_winners(spark: SparkSession, root: str) -> DataFrame:
-    """The de-duplicated table: per key, the earliest winner over all written updates."""
-    updates = spark.read.parquet(f"{root}/updates")
+    """The de-duplicated table: per value, the earliest message over all batches."""
+    written = spark.read.schema(f"k string, timestamp timestamp_ntz, {CLEAN_MESSAGE}").json(f"{root}/data")
     best = F.min(F.struct("timestamp", "partition", "offset", *QUESTION_FIELDS)).alias("b")
-    return updates.groupBy("k").agg(best).select("b.partition", "b.offset", *[F.col(f"b.{f}") for f in QUESTION_FIELDS])
+    return written.groupBy("k").agg(best).select("b.partition", "b.offset", *[F.col(f"b.{f}") for f in QUESTION_FIELDS])
+
+
+def run_hourly_arrivals(spark: SparkSession, source: TopicSource, root: str, every: str | None = None) -> DataFrame:
+    """Messages per hour of their timestamps, with malformed and complete ones.
+
+    Each micro-batch writes its own counts under its batch id and readers add them up, so messages
+    count in their hour however late they come, and a repeated batch counts once.
+    """
+
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            F.window("timestamp", "1 hour")["start"].alias("hour"),
+            malformed(batch).alias("malformed"),
+            F.inline(F.array(decode_value(F.col("value")))),
+        )
+        counts = rows.groupBy("hour").agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if("malformed").alias("malformed"),
+            F.count_if(~F.col("malformed") & complete() & tagged()).alias("complete"),
+        )
+        counts.write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
+
+    sinks.run_to_end(sinks.start_batches(source.read(spark), root, write_counts, processing_time=every))
+    counts = spark.read.schema("hour timestamp_ntz, messages bigint, malformed bigint, complete bigint").parquet(f"{root}/counts")
+    return counts.groupBy("hour").agg(*[F.sum(c).alias(c) for c in ("messages", "malformed", "complete")])
+
+
+def question_documents(messages: DataFrame) -> DataFrame:
+    """One index document per question of complete, tagged messages: its latest message, cleaned.
+
+    `doc_id` is a digest of title and asked time, which make a question; `version` is the message's
+    time in microseconds.
+    """
+    raw = decode_messages(messages, keep=("timestamp", "partition", "offset")).where(complete() & tagged())
+    doc_id = F.sha2(F.to_json(F.struct("title", "time")), 256).alias("doc_id")
+    latest = F.max(F.struct("timestamp", "partition", "offset", *QUESTION_FIELDS)).alias("d")
+    documents = clean_stream_questions(raw.groupBy(doc_id).agg(latest).select("doc_id", "d.*"))
+    return documents.withColumn("version", F.unix_micros(F.col("timestamp").cast("timestamp")))
+
+
+def run_search_index(
+    spark: SparkSession,
+    source: TopicSource,
+    root: str,
+    fmt: str | None = None,
+    options: dict[str, str] | None = None,
+    index: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Load the clean question stream into a search index, one current document per question.
+
+    With `fmt` (a search connector on the classpath), documents go to `index` under their `doc_id`;
+    `options` carry its address and credentials and must map the id to `doc_id` and the external
+    version to `version`, so an older message never replaces a newer one.  Without it, the index is a
+    folder of document versions under ROOT, of which readers take the latest.
+    """
+
+    def write_documents(batch: DataFrame, batch_id: int) -> None:
+        documents = question_documents(batch)
+        if fmt:
+            documents.write.format(fmt).options(**(options or {})).mode("append").save(index)
+        else:
+            documents.write.mode("overwrite").parquet(f"{root}/index/batch={batch_id}")
 
+    sinks.run_to_end(sinks.start_batches(source.read(spark), root, write_documents, processing_time=every))
+    fields = ["partition", "offset", *QUESTION_FIELDS]
+    if fmt:
+        return spark.read.format(fmt).options(**(options or {})).load(index).select("doc_id", *fields)
+    versions = spark.read.schema(f"doc_id string, timestamp timestamp_ntz, {CLEAN_MESSAGE}").parquet(f"{root}/index")
+    latest = F.max(F.struct("timestamp", *fields)).alias("d")
+    return versions.groupBy("doc_id").agg(latest).select("doc_id", *[f"d.{f}" for f in fields])
 
-def run_quarantine(spark: SparkSession, source: TopicSource, root: str) -> DataFrame:
+
+def run_quarantine(spark: SparkSession, source: TopicSource, root: str, every: str | None = None) -> DataFrame:
     """Clean good messages into ROOT/clean and set malformed ones aside in ROOT/quarantine.
 
     Both outputs are written per micro-batch under its batch id, behind one
@@ -180,19 +252,13 @@ def run_quarantine(spark: SparkSession, source: TopicSource, root: str) -> DataF
         finally:
             batch.unpersist()
 
-    query = (
-        messages.writeStream.option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(write_both)
-        .trigger(availableNow=True)
-        .start()
-    )
-    sinks.run_to_end(query)
+    sinks.run_to_end(sinks.start_batches(messages, root, write_both, processing_time=every))
     return spark.read.schema("partition int, offset bigint, timestamp timestamp_ntz, raw string").json(
         f"{root}/quarantine"
     ).select("partition", "offset", "timestamp", "raw")
 
 
-def run_tag_dictionary(spark: SparkSession, source: TopicSource, root: str) -> DataFrame:
+def run_tag_dictionary(spark: SparkSession, source: TopicSource, root: str, every: str | None = None) -> DataFrame:
     """A running dictionary of tags, with how often each was seen.
 
     A streaming aggregation per tag (combined in each task before the
@@ -207,14 +273,7 @@ def run_tag_dictionary(spark: SparkSession, source: TopicSource, root: str) -> D
     def write_changed(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
 
-    query = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(write_changed)
-        .trigger(availableNow=True)
-        .start()
-    )
-    sinks.run_to_end(query)
+    sinks.run_to_end(sinks.start_batches(counts, root, write_changed, processing_time=every, output_mode="update"))
     return current_tags(spark, root)
 
 
@@ -287,6 +346,16 @@ def stream_dedupe_resent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_dedupe(spark, table_source(tables_dir), new_run_dir(spark, "stream_dedupe"))
 
 
+def stream_hourly_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of the stored topic per hour, to notice a stalled or broken crawler."""
+    return run_hourly_arrivals(spark, table_source(tables_dir), new_run_dir(spark, "stream_arrivals"))
+
+
+def stream_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored topic's complete questions as documents of a search index kept in a folder."""
+    return run_search_index(spark, table_source(tables_dir), new_run_dir(spark, "stream_index"))
+
+
 def stream_quarantine_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming clean job with malformed messages set aside; returns the quarantine."""
     return run_quarantine(spark, table_source(tables_dir), new_run_dir(spark, "stream_quarantine"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -66,8 +67,19 @@ def start_json(
     return writer.start()
 
 
+def start_batches(
+    df: DataFrame, root: str, write: Callable[[DataFrame, int], None], *, processing_time: str | None = None, output_mode: str = "append"
+) -> StreamingQuery:
+    """Hand each micro-batch and its id to `write`, with progress in ROOT/checkpoint.
+
+    A batch may be handed over again after a failure, so `write` must replace what it wrote under that id.
+    """
+    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write)
+    return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
+
+
 def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an available-now query to consume its input, raising its failure if any."""
+    """Wait until a query has consumed its input, or is stopped if it keeps running; raises its failure if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -77,3 +77,32 @@ def test_shard_coverage_merges_overlaps_and_clips(spark):
     )
     rows = {r["site"]: tuple(r)[2:] for r in crawl.shard_coverage(manifest, names).collect()}
     assert rows == {"a": (1200, 700, 500, 3, 1), "b": (0, 0, 0, 1, 0)}
+
+
+def test_page_history_is_the_same_in_any_order(spark, scratch):
+    import itertools
+
+    from qalake.operators.crawl import page_fetches, page_versions
+
+    day = lambda n: dt.datetime(2025, 1, n)
+    url = "https://qa.example.com/questions/1/a"
+    # title and body of each fetch; the third is a return to the first, the fourth changes nothing
+    fetches = [(1, day(1), "A", "x"), (2, day(2), "B", None), (3, day(3), "A", "x"), (4, day(4), "A", "x"), (5, day(4), None, "x")]
+    schema = "url string, page_id bigint, fetched_at timestamp_ntz, title string, time string, category array<string>, body_digest string"
+    rows = [(url, i, at, title, "t", ["c", None], body) for i, at, title, body in fetches]
+    expected = [(1, 1, day(1), day(2)), (2, 2, day(2), day(3)), (3, 3, day(3), day(4)), (4, 5, day(4), None)]
+    for case, order in enumerate(itertools.islice(itertools.permutations(rows), 0, 120, 37)):
+        log = f"{scratch}/{case}"
+        for part in (order[:2], order[2:], order[1:3]):  # the last batch repeats earlier pages
+            page_fetches(spark.createDataFrame(list(part), schema)).write.mode("append").parquet(log)
+        got = page_versions(spark.read.parquet(log)).orderBy("version")
+        assert [tuple(r) for r in got.select("version", "page_id", "valid_from", "valid_to").collect()] == expected
+
+
+def test_current_page_versions_are_the_latest_pages(spark, sf001):
+    from qalake.plans import crawl as jobs
+
+    columns = ["url", "title", "time", "category"]
+    current = jobs.question_page_versions(spark, sf001).where("valid_to is null").select(columns)
+    latest = jobs.latest_question_pages(spark, sf001).select(columns)
+    assert current.exceptAll(latest).isEmpty() and latest.exceptAll(current).isEmpty()

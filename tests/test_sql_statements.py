@@ -44,6 +44,8 @@ CASES = {
     "tokenize": (classifier.tokenize_content, oracles.TOKENIZE_SQL),
     "duplicates": (batch.duplicate_questions, oracles.DUPLICATE_QUESTIONS_SQL),
     "shard_coverage": (crawl.shard_coverage, oracles.SHARD_COVERAGE_SQL),
+    "tag_co_usage": (batch.tag_co_usage, oracles.TAG_CO_USAGE_SQL),
+    "stream_index": (lambda spark, tables: streaming.stream_search_index(spark, tables).drop("doc_id"), oracles.STREAM_INDEX_SQL),
     "tag_trends": (batch.tag_trends, oracles.TAG_TRENDS_SQL),
 }
 TABLES = ["index_hits", "qa_sites", "listing_pages", "question_pages", "shard_lines", "topic_messages"]

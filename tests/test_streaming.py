@@ -138,3 +138,54 @@ def test_stream_scores_equal_batch_scores(spark, scratch):
     }
     assert streamed == expected
     assert len(streamed) == 34  # six of the forty messages have no body
+
+
+def test_hourly_arrivals_equal_a_plain_count(spark, scratch):
+    from collections import Counter
+
+    fields = set(RECORD)
+    messages, malformed, complete = Counter(), Counter(), Counter()
+    rows = [r[:5] + (r[5] + dt.timedelta(hours=i % 3), r[6]) for i, r in enumerate(message_rows())]
+    rows.append((None, json.dumps(dict(RECORD, category=[])).encode(), "question_feed", 0, 99, dt.datetime(2025, 1, 2, 23, 59, 59, 999999), 0))
+    for row in rows:
+        hour = row[5].replace(minute=0, second=0, microsecond=0)
+        try:
+            record = json.loads(row[1])
+        except (TypeError, ValueError):
+            record = {}
+        messages[hour] += 1
+        malformed[hour] += not fields & set(record)
+        complete[hour] += fields <= set(record) and bool(record["category"])
+    folder = f"{scratch}/topic"
+    spark.createDataFrame(rows, TOPIC).repartitionByRange(3, "offset").write.parquet(folder)
+    for _ in range(2):  # a second run finds nothing new and counts nothing twice
+        got = jobs.run_hourly_arrivals(spark, jobs.folder_source(folder), f"{scratch}/h").collect()
+        assert {tuple(r) for r in got} == {(h, messages[h], malformed[h], complete[h]) for h in messages}
+
+
+def test_late_and_repeated_messages_leave_one_document_each(spark, scratch):
+    t = dt.datetime(2025, 1, 1, 0, 0, 0, 5)
+    value = lambda **changed: json.dumps(dict(RECORD, **changed)).encode()
+    first = [(None, value(votes="2"), "question_feed", 0, 5, t + dt.timedelta(microseconds=1), 0)]
+    late = [
+        (None, value(votes="1"), "question_feed", 0, 1, t, 0),
+        (None, value(title="Other"), "question_feed", 1, 1, t, 0),
+        (None, value(title="No tags", category=[]), "question_feed", 1, 2, t, 0),
+    ]
+    folder, root = f"{scratch}/topic", f"{scratch}/index"
+    for rows in (first, late, first + late):
+        spark.createDataFrame(rows, TOPIC).coalesce(1).write.mode("append").parquet(folder)
+        documents = jobs.run_search_index(spark, jobs.folder_source(folder), root).collect()
+    assert {(d["title"], d["votes"], d["offset"]) for d in documents} == {("Disk full", 2, 5), ("Other", -2, 1)}
+    assert len({d["doc_id"] for d in documents}) == 2
+
+
+def test_earliest_resend_wins_across_batches_and_restarts(spark, scratch):
+    t = dt.datetime(2025, 1, 1, 0, 0, 0, 5)
+    body = json.dumps(RECORD).encode()
+    folder, root = f"{scratch}/topic", f"{scratch}/out"
+    for offset, micros in ((1, 3), (2, 1), (3, 2)):  # closer together than a millisecond
+        row = (None, body, "question_feed", 0, offset, t + dt.timedelta(microseconds=micros), 0)
+        spark.createDataFrame([row], TOPIC).coalesce(1).write.mode("append").parquet(folder)
+        kept = jobs.run_dedupe(spark, jobs.folder_source(folder), root)
+    assert [r["offset"] for r in kept.collect()] == [2]
