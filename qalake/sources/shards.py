@@ -45,7 +45,15 @@ def parse_record(text: Column) -> Column:
     category that is not an array of strings is null on its own, and anything
     that is not one JSON object gives a struct of eight nulls.
     """
-    return only_element(text, RAW.simpleString())
+    kinds = ", ".join(f"{f}: {'variant' if f == 'category' else 'string'}" for f in RAW.names)
+    fields = lambda r: F.struct(*[(string_array(r[f]) if f == "category" else r[f]).alias(f) for f in RAW.names])
+    return F.get(F.transform(F.array(only_element(text, f"struct<{kinds}>")), fields), F.lit(0))
+
+
+def string_array(value: Column) -> Column:
+    """A JSON value as an array of strings; null if it is anything else, such as an array with a number."""
+    kind = F.schema_of_variant(value)
+    return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.variant_get(value, "$", "array<string>"))
 
 
 def only_element(text: Column, kind: str) -> Column:

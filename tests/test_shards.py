@@ -133,3 +133,11 @@ def test_cleaning_plans_stay_in_the_jvm_and_parse_once(spark, sf001):
     assert shard_plan.count("from_json(") == 1
     topic_plan = physical_plan(clean.clean_stream_questions(decode_messages(read_table(spark, sf001, "topic_messages"))))
     assert "EvalPython" not in topic_plan and topic_plan.count("from_json(") == 1
+
+
+def test_category_is_an_array_of_strings_or_null(spark):
+    cases = {'["a", "b"]': ["a", "b"], '["a", null]': ["a", None], "[]": [], "[null]": [None], '["a", 1]': None,
+             "[1]": None, '[["a"]]': None, '"a"': None, '{"a": 1}': None, "null": None}
+    lines = spark.createDataFrame([(c, f'{{"title": "t", "category": {c}}}') for c in cases], "c string, line string")
+    got = {r["c"]: (r["r"]["title"], r["r"]["category"]) for r in lines.select("c", shards.parse_record(F.col("line")).alias("r")).collect()}
+    assert got == {c: ("t", tags) for c, tags in cases.items()}
