@@ -12,9 +12,9 @@ from pyspark.ml.feature import Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalake.operators import classify, clean
+from qalake.operators import classify, clean, recommend
 from qalake.plans.batch import clean_shards, clean_indexed_questions, scan_json_folder
-from qalake.session import new_run_dir
+from qalake.session import new_run_dir, stored
 
 _TRAINED: dict[tuple[str, str], str] = {}
 
@@ -110,3 +110,15 @@ def suggest_tags_for_untagged(spark: SparkSession, tables_dir: str, model_path:
         cond = cond & c
     untagged = raw.where(cond & ~clean.tagged()).select("line_id", clean.strip_html_batch(F.col("content")).alias("content"))
     return classify.predict(model, untagged, "suggested_tag").select("line_id", "suggested_tag")
+
+
+def recommend_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five recommended tags for each test question, learned from all training questions.
+
+    The model is stored in a new folder, from which `recommend.recommend` scores new questions.
+    """
+    train, test = classify.split_train_test(stored(clean_shards(spark, tables_dir), "tag_questions"))
+    folder = new_run_dir(spark, "tag_recommender")
+    recommend.learn_tags(train, folder)
+    ranked = recommend.recommend(test, folder).join(test.select("line_id", "category"), "line_id")
+    return ranked.select("line_id", "rank", "tag", F.coalesce(F.array_contains("category", F.col("tag")), F.lit(False)).alias("hit"))

@@ -12,15 +12,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qalake.operators import classify
+from qalake.operators import classify, similar
 from qalake.operators.clean import clean_questions, clean_stream_questions, complete, tagged
 from qalake.schemas import QUESTION_FIELDS
-from qalake.session import new_run_dir
+from qalake.session import new_run_dir, ship_package
+from qalake.sources.growing import GrowingShards
 from qalake.sources.shards import object_keys, parse_record_lines
-from qalake.sources.tables import table_stream_location
+from qalake.sources.tables import is_directory, table_stream_location
 from qalake.sources.topic import decode_messages, decode_value, read_topic_stream
 from qalake.streaming import sinks
 
@@ -37,6 +38,8 @@ CLEAN_LINE = (
     "views bigint, num_answer bigint, votes bigint, solved boolean"
 )
 
+NUMBERED_LINE = CLEAN_LINE.replace("line_id bigint", "shard string, line_no bigint")
+
 
 @dataclass
 class TopicSource:
@@ -292,6 +295,18 @@ def run_score(spark: SparkSession, source: TopicSource, root: str, model_path: s
     return sinks.read_json_output(spark, root, "partition int, offset bigint, predicted_tag string")
 
 
+def run_suggest_solved(spark: SparkSession, source: TopicSource, root: str, index: str, every: str | None = None) -> DataFrame:
+    """Offer each arriving question the indexed ones with the most similar titles."""
+
+    def write_suggestions(batch: DataFrame, batch_id: int) -> None:
+        found = similar.similar_questions(stream_clean(batch).select("partition", "offset", "title"), index)
+        found.write.mode("overwrite").json(f"{root}/data/batch={batch_id}")
+
+    sinks.run_to_end(sinks.start_batches(source.read(spark), root, write_suggestions, processing_time=every))
+    columns = "partition int, offset bigint, rank int, line_id bigint, score double"
+    return spark.read.schema(columns).json(f"{root}/data").drop("batch")
+
+
 def run_resumable_clean(spark: SparkSession, source: TopicSource, root: str, stop_after: int = 1) -> DataFrame:
     """Run the clean stream, stop it after `stop_after` committed batches, restart it to the end."""
     first = sinks.start_json(stream_clean(source.read(spark)), root, processing_time="0 seconds")
@@ -322,6 +337,38 @@ def run_shard_ingest(spark: SparkSession, landing: str, root: str) -> DataFrame:
     return sinks.read_json_output(spark, root, CLEAN_LINE)
 
 
+def run_growing_shards(spark: SparkSession, folder: str, root: str, every: str | None = None) -> DataFrame:
+    """Clean the shard files of a folder while the crawler appends to them, each line once.
+
+    The checkpoint holds how far each file was read.  Each micro-batch also writes how many lines
+    every file had by then, from which the next one numbers its lines on.
+    """
+    ship_package(spark)
+    spark.dataSource.register(GrowingShards)
+    seen = "shard string, lines bigint"
+
+    def write_lines(batch: DataFrame, batch_id: int) -> None:
+        earlier = spark.read.schema(seen).parquet(f"{root}/lines/batch={batch_id - 1}") if batch_id else spark.createDataFrame([], seen)
+        batch.persist()
+        try:
+            blocks = batch.groupBy("shard", "block").agg(F.count(F.lit(1)).alias("n"))
+            counted = earlier.union(blocks.select("shard", "n")).groupBy("shard").agg(F.sum("lines").alias("lines"))
+            counted.write.mode("overwrite").parquet(f"{root}/lines/batch={batch_id}")
+            above = F.sum("n").over(Window.partitionBy("shard").orderBy("block")) - F.col("n") + F.coalesce("lines", F.lit(0))
+            places = blocks.join(earlier, "shard", "left").select("shard", "block", above.alias("above"))
+            lines = batch.join(places, ["shard", "block"]).withColumn("line_no", F.col("above") + F.col("at"))
+            cleaned = clean_questions(parse_record_lines(lines, ["shard", "line_no"]))
+            cleaned.write.mode("overwrite").json(f"{root}/data/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    lines = spark.readStream.format(GrowingShards.name()).load(folder)
+    sinks.run_to_end(sinks.start_batches(lines, root, write_lines, processing_time=every))
+    if not is_directory(spark, f"{root}/data"):  # no file had a line yet
+        return spark.createDataFrame([], NUMBERED_LINE)
+    return spark.read.schema(NUMBERED_LINE).json(f"{root}/data").select("shard", "line_no", *QUESTION_FIELDS)
+
+
 # --- entry points over the stored topic ------------------------------------------------------
 
 
@@ -371,3 +418,12 @@ def stream_score_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     from qalake.plans.classifier import model_dir
 
     return run_score(spark, table_source(tables_dir), new_run_dir(spark, "stream_scores"), model_dir(spark, tables_dir))
+
+
+def suggest_solved_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each question on the stored topic, the five solved shard questions with the most similar titles."""
+    from qalake.plans.batch import clean_shards
+
+    index = new_run_dir(spark, "title_index")
+    similar.index_titles(clean_shards(spark, tables_dir).where("solved"), index)
+    return run_suggest_solved(spark, table_source(tables_dir), new_run_dir(spark, "stream_suggestions"), index)
