@@ -142,6 +142,11 @@ def _kind(type_name: str) -> str:
     return "other"
 
 
+def _outer_type(type_name: Column) -> Column:
+    """A variant type name less its parameters and inner types; arrays of strings keep theirs."""
+    return F.regexp_extract(type_name, "^(ARRAY<(STRING|VOID)>$|[A-Z]+)", 1)
+
+
 def _merge_kinds(kinds: set[str]) -> T.DataType:
     kinds = kinds - {"null"}
     if kinds == {"boolean"}:
@@ -161,12 +166,13 @@ def infer_record_schema(texts: DataFrame, text_col: str = "text") -> tuple[T.Str
     Each top-level key of each object votes with the kinds of its non-null
     values; one kind gives that type, mixed kinds give string.  Lines that are
     not objects vote for a corrupt-record column.  Only the distinct (key,
-    kind) pairs reach the driver, so its share is bounded by the number of keys.
+    kind) pairs reach the driver, without the inner types of nested values, so
+    its share is bounded by the number of keys.
     Returns the schema and whether a corrupt-record column is needed.
     """
     text = F.col(text_col)
     entries = F.map_entries(F.from_json(text, "map<string,variant>", JSON_OPTIONS))
-    votes = F.transform(entries, lambda e: F.struct(e["key"].alias("k"), F.schema_of_variant(e["value"]).alias("t")))
+    votes = F.transform(entries, lambda e: F.struct(e["key"].alias("k"), _outer_type(F.schema_of_variant(e["value"])).alias("t")))
     corrupt = F.array(F.struct(F.lit(None).cast("string").alias("k"), F.lit(CORRUPT_KIND).alias("t")))
     pairs = (
         texts.select(F.explode(F.when(is_json_object(text), votes).otherwise(corrupt)).alias("p"))
@@ -205,13 +211,22 @@ def scan_shards_inferred(lines: DataFrame) -> DataFrame:
         "line_id", "line", record_text("line").alias("text")
     )
     schema, has_corrupt = infer_record_schema(texts, "text")
+    # Keys that differ only in case can't share a struct, so each such key goes to the next one.
+    structs: list[T.StructType] = []
+    place: dict[str, int] = {}
+    taken: dict[str, int] = {}
+    for f in schema.fields:
+        place[f.name] = taken[f.name.lower()] = taken.get(f.name.lower(), -1) + 1
+        if place[f.name] == len(structs):
+            structs.append(T.StructType())
+        structs[place[f.name]].add(f)
     parsed = texts.select(
         "line_id",
         "line",
         is_json_object(F.col("text")).alias("_ok"),
-        F.from_json("text", schema, JSON_OPTIONS).alias("_r"),
+        *[F.from_json("text", struct, JSON_OPTIONS).alias(f"_r{k}") for k, struct in enumerate(structs)],
     )
-    cols = [F.col("line_id")] + [F.when(F.col("_ok"), F.col("_r")[f.name]).alias(f.name) for f in schema.fields]
+    cols = [F.col("line_id")] + [F.when(F.col("_ok"), F.col(f"_r{place[f.name]}")[f.name]).alias(f.name) for f in schema.fields]
     if has_corrupt:
         cols.append(F.when(~F.col("_ok"), F.col("line")).alias("_corrupt_record"))
     return parsed.select(*cols)

@@ -141,3 +141,10 @@ def test_category_is_an_array_of_strings_or_null(spark):
     lines = spark.createDataFrame([(c, f'{{"title": "t", "category": {c}}}') for c in cases], "c string, line string")
     got = {r["c"]: (r["r"]["title"], r["r"]["category"]) for r in lines.select("c", shards.parse_record(F.col("line")).alias("r")).collect()}
     assert got == {c: ("t", tags) for c, tags in cases.items()}
+
+
+def test_inference_keeps_keys_that_differ_in_case(spark):
+    lines = [(1, '{"Link": "a", "link": 2, "LINK": {"x": [1]}},'), (2, '{"link": 3, "n": {"deep": {"er": 1}}}')]
+    inferred = shards.scan_shards_inferred(spark.createDataFrame(lines, "line_id long, line string"))
+    assert inferred.columns == ["line_id", "LINK", "Link", "link", "n"]
+    assert sorted(tuple(r) for r in inferred.collect()) == [(1, '{"x":[1]}', "a", 2, None), (2, None, None, 3, '{"deep":{"er":1}}')]
