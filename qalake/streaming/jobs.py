@@ -21,7 +21,7 @@ from qalake.schemas import QUESTION_FIELDS
 from qalake.session import new_run_dir, ship_package
 from qalake.sources.growing import GrowingShards
 from qalake.sources.shards import object_keys, parse_record_lines
-from qalake.sources.tables import is_directory, table_stream_location
+from qalake.sources.tables import finished_outputs, is_directory, table_stream_location
 from qalake.sources.topic import decode_messages, decode_value, read_topic_stream
 from qalake.streaming import sinks
 
@@ -93,6 +93,9 @@ def folder_source(folder: str, files_per_trigger: int | None = 1) -> TopicSource
 # Spark's JSON writer would cut timestamps to milliseconds.
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+#: Micro-batches between two stored tag dictionaries.
+FOLD_EVERY = 50
+
 # --- transformations (shared by stream and batch) -------------------------------------------
 
 
@@ -267,23 +270,33 @@ def run_tag_dictionary(spark: SparkSession, source: TopicSource, root: str, ever
     A streaming aggregation per tag (combined in each task before the
     shuffle, so a tag on a third of all messages costs one row per task)
     keeps the counts in its state store; each micro-batch writes the tags it
-    changed under its batch id, and the dictionary is the latest count per tag.
+    changed under its batch id, and every `FOLD_EVERY` batches the whole
+    dictionary, so that readers need only the updates since then.
     """
     counts = decode(source.read(spark)).select(F.explode("category").alias("category")).groupBy("category").agg(
         F.count(F.lit(1)).alias("seen")
     )
 
     def write_changed(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
+        if (batch_id + 1) % FOLD_EVERY == 0:
+            tag_counts(spark, root, batch_id).write.mode("overwrite").parquet(f"{root}/dictionary/batch={batch_id}")
 
     sinks.run_to_end(sinks.start_batches(counts, root, write_changed, processing_time=every, output_mode="update"))
-    return current_tags(spark, root)
+    return tag_counts(spark, root).select("category")
+
 
+def tag_counts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The tag dictionary: each tag seen so far with its latest count.
 
-def current_tags(spark: SparkSession, root: str) -> DataFrame:
-    """The tag dictionary: one row per tag seen so far, with its latest count."""
-    updates = spark.read.schema("category string, seen bigint, batch int").parquet(f"{root}/updates")
-    return updates.groupBy("category").agg(F.max("seen").alias("seen")).select("category")
+    Reads the last stored dictionary, of those written before batch `before`, and the updates after it.
+    """
+    stored = {int(path.rpartition("=")[2]): path for path in finished_outputs(spark, f"{root}/dictionary/batch=*")}
+    last = max((batch for batch in stored if before is None or batch < before), default=-1)
+    counts = spark.read.schema("category string, seen bigint, batch int").parquet(f"{root}/updates").where(F.col("batch") > last).drop("batch")
+    if last >= 0:
+        counts = counts.union(spark.read.schema("category string, seen bigint").parquet(stored[last]))
+    return counts.groupBy("category").agg(F.max("seen").alias("seen"))
 
 
 def run_score(spark: SparkSession, source: TopicSource, root: str, model_path: str) -> DataFrame:

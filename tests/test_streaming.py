@@ -82,6 +82,15 @@ def test_tag_dictionary_stream(spark, scratch):
     assert tags == {"t0", "t1", "t2", "t3", "t4", "disk", "Disk"}
 
 
+def test_folded_tag_dictionary_keeps_the_latest_counts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "FOLD_EVERY", 2)
+    folder = replay(spark, scratch, files=5)
+    jobs.run_tag_dictionary(spark, jobs.folder_source(folder), f"{scratch}/t")
+    assert sorted(os.listdir(f"{scratch}/t/dictionary")) == ["batch=1", "batch=3"]
+    expected = decode_messages(spark.read.parquet(folder)).selectExpr("explode(category) as tag").groupBy("tag").count()
+    assert rows_of(jobs.tag_counts(spark, f"{scratch}/t")) == rows_of(expected)
+
+
 def test_shard_ingest_processes_each_file_once(spark, scratch):
     landing, root = f"{scratch}/landing", f"{scratch}/out"
     line = json.dumps(RECORD) + ","
