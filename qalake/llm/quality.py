@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from qalake.session import stored
@@ -118,26 +118,29 @@ def learn_rules(labelled: DataFrame, label_column: str = "bad", levels: int = 32
     """Learn rules that recognise rows whose boolean `label_column` is true.
 
     `labelled` has the columns of `text_statistics`; rows without a label are left out, and without
-    labels of both kinds there are no rules.  Thresholds lie half-way between quantiles of each
-    feature at `levels` levels.  A rule counts if, on the third of the rows set aside for pruning, at least
-    `min_precision` of what it covers is bad; learning ends with the first that does not.
+    labels of both kinds there are no rules.  Thresholds lie half-way between neighbouring quantiles,
+    at `levels` levels and the maximum, of the bad and of the good rows that the rule still covers.  So
+    there is one wherever the two kinds part, however rare the bad rows are.  A rule counts if, on the
+    third of each kind set aside for pruning, at least `min_precision` of what it covers is bad;
+    learning ends with the first that does not.
     """
     known = labelled.where(F.col(label_column).isNotNull())
-    quantiles = known.agg(*(F.percentile_approx(F.expr(f"cast({e} as double)"), [k / levels for k in range(levels)], 1000).alias(f) for f, e in FEATURES.items())).first()
-    if quantiles is None or quantiles[0] is None:
-        return []
-    values = {f: sorted(set(quantiles[f])) for f in FEATURES}
-    edges = {f: [(a + b) / 2 for a, b in zip(v, v[1:])] for f, v in values.items()}
+    rows = known.select(*_inputs(), F.col(label_column).alias("bad"), F.hash(F.to_json(F.struct("*"))).alias("order"))
+    left = stored(rows, "labelled")
 
-    def step(feature: str) -> Column:
-        value = F.expr(FEATURES[feature])
-        return F.size(F.filter(F.array(*map(F.lit, edges[feature])).cast("array<double>"), lambda edge: edge < value))
+    def by_kind(rows: DataFrame, columns: dict[str, Column], levels: list[float]) -> Row:
+        """Quantiles of each column over the good and over the bad rows, null without such rows."""
+        return rows.agg(*(F.percentile_approx(F.when(F.col("bad") == bad, c), levels, 1000).alias(f"{name}_{bad}") for name, c in columns.items() for bad in (False, True))).first()
 
-    rows = known.select(*_inputs(), F.col(label_column).alias("bad"), (F.pmod(F.xxhash64(*_inputs()), F.lit(3)) == 0).alias("aside"), F.array(*map(step, FEATURES)).alias("steps"))
-    left = stored(rows, "labelled")
+    def thresholds(covered: DataFrame) -> dict[str, list[float]]:
+        quantiles = by_kind(covered, {f: F.expr(f"cast({e} as double)") for f, e in FEATURES.items()}, [k / levels for k in range(levels + 1)])
+        values = {f: sorted({*(quantiles[f"{f}_False"] or ()), *(quantiles[f"{f}_True"] or ())}) for f in FEATURES}
+        return {f: [(a + b) / 2 for a, b in zip(v, v[1:])] for f, v in values.items()}
 
     def best_condition(covered: DataFrame) -> tuple[float, Condition | None]:
-        counts = covered.select("bad", F.posexplode("steps")).groupBy("pos", "col").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).collect()
+        edges = thresholds(covered)
+        step = lambda f: F.size(F.filter(F.array(*map(F.lit, edges[f])).cast("array<double>"), lambda edge: edge < F.expr(FEATURES[f])))
+        counts = covered.select("bad", F.posexplode(F.array(*map(step, FEATURES)))).groupBy("pos", "col").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).collect()
         best = (0.0, None)
         for at, feature in enumerate(FEATURES):
             own = sorted((r["col"], r["bad"], r["good"]) for r in counts if r["pos"] == at)
@@ -151,25 +154,29 @@ def learn_rules(labelled: DataFrame, label_column: str = "bad", levels: int = 32
                         best = (gain, Condition(feature, over, edges[feature][step]))
         return best
 
-    def pruned(rule: Rule) -> tuple[Rule, int, int]:
+    def pruned(rule: Rule, aside: Column) -> tuple[Rule, int, int]:
         """The beginning of the rule that does best on the rows set aside, with its counts there."""
         kinds = [F.count_if(_holds(rule[: k + 1]) & (F.col("bad") == bad)) for k in range(len(rule)) for bad in (True, False)]
-        counts = left.where("aside").agg(*kinds).first()
+        counts = left.where(aside).agg(*kinds).first()
         worth = [(counts[2 * k] - counts[2 * k + 1]) / max(1, counts[2 * k] + counts[2 * k + 1]) for k in range(len(rule))]
         k = max(range(len(rule)), key=lambda k: (worth[k], -k))
         return rule[: k + 1], counts[2 * k], counts[2 * k + 1]
 
     rules: list[Rule] = []
     while len(rules) < max_rules:
+        cuts = by_kind(left, {"order": F.col("order")}, [1 / 3])
+        if any(cut is None for cut in cuts):
+            break
+        aside = F.col("order") <= F.when(F.col("bad"), cuts["order_True"][0]).otherwise(cuts["order_False"][0])
         rule: Rule = ()
         while len(rule) < max_conditions:
-            gain, condition = best_condition(left.where(~F.col("aside") & _holds(rule)))
+            gain, condition = best_condition(left.where(~aside & _holds(rule)))
             if condition is None:
                 break
             rule += (condition,)
         if not rule:
             break
-        rule, bad, good = pruned(rule)
+        rule, bad, good = pruned(rule, aside)
         if bad < min_support or bad < min_precision * (bad + good):
             break
         rules.append(rule)
