@@ -25,15 +25,19 @@ ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
+#: The type in a declaration such as `name: Optional[str] = "…"`.
+_TYPE = r"""(?:&(?:'\w+[\x20\t]+)?)?[A-Za-z_][\w.]*+(?:\[[^\]\n="]*+\]++|<[^>\n="]*+>++)?[?!]?"""
 _PAIR = re.compile(
-    r"""(?<![\w$.-])(["']?)(?P<name>[A-Za-z_$][\w$.-]*+)\1[\x20\t]*+(?::=|=>|[:=])[\x20\t]*+"""
+    r"""(?<![\w$.-])(["']?)(?P<name>[A-Za-z_$][\w$.-]*+)\1(?:(?<=["'])[\x20\t]*+\])?+"""
+    rf"""(?:[?!]?[\x20\t]*+:[\x20\t]*+(?P<type>{_TYPE}(?:[\x20\t]*+\|[\x20\t]*+{_TYPE})*+)(?:[\x20\t]*+=[\x20\t]*+(?=["'])|[\x20\t]++=[\x20\t]++)"""
+    r"""|[\x20\t]*+(?::=|=>|[:=])[\x20\t]*+)"""
     r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>[^\s"'`,;(){}\[\]]++))"""
 )
 _NAME = re.compile(r"[A-Za-z_$][\w$.-]*")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 #: How much each part of a name says that its value is secret.
 SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "credential": 3, "credentials": 3, "apikey": 3, "token": 2, "private": 1, "auth": 1, "access": 1, "api": 1, "key": 1, "signing": 1, "encryption": 1}
-_PLACEHOLDER = re.compile(r"(?i)\$\{|\{\{|<|%\(|example|changeme|placeholder|redacted|your[_-]|^(.)\1*$|^(?:true|false|null|none|undefined)$")
+_PLACEHOLDER = re.compile(r"(?i)\$\{|\{\{|^<.*>$|%\(|example|changeme|placeholder|redacted|your[_-]|^(.)\1*$|^(?:true|false|null|none|undefined)$")
 
 
 def name_score(name: str) -> int:
@@ -92,7 +96,12 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int, int]]:
 def masked(text: str | None) -> str | None:
     """The text with every secret value replaced; names and syntax around it stay."""
     out, at = [], 0
-    for _, _, end, value in sorted(secret_spans(text), key=lambda s: s[3]):
+    spans = secret_spans(text)
+    # In `password: string = "…"` the shape of an assignment takes the type for the value.
+    types = {m.start("type") for m in _PAIR.finditer(text) if m["type"]} if any(s[0] == "assign" for s in spans) else ()
+    for kind, _, end, value in sorted(spans, key=lambda s: s[3]):
+        if kind == "assign" and value in types:
+            continue
         if value >= at:
             out += [text[at:value], MASK]
         at = max(at, end)
