@@ -81,10 +81,10 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log-probabilities of all documents under a model of six sevenths of them."""
+    """Log-probabilities of all documents under a model of word triples in six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = kneser_ney.train(docs.where(~held_out))
+    model = kneser_ney.train(docs.where(~held_out), order=3)
     return kneser_ney.score_texts(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -1,9 +1,10 @@
-"""Interpolated modified Kneser-Ney scores of texts under a two-word model of a corpus.
+"""Interpolated modified Kneser-Ney scores of texts under an n-gram model of a corpus.
 
-Spark counts the corpus in two passes.  The first numbers all words by their place in sorted arrays
-of word hashes; the second counts neighbouring pairs of those numbers.  Tasks send packed, already
-summed arrays instead of a row per word.  The model stays in the shared folder as sorted arrays in
-parts, which the workers map into memory to score texts, so no process holds the whole model.
+Spark first numbers all words by their place in sorted arrays of word hashes.  Then it counts the
+longest runs of words, and from those, order by order, how many different words come before each
+shorter run.  Tasks send packed, already summed arrays instead of a row per run.  The model stays in
+the shared folder as sorted arrays in parts, which the workers map into memory to score texts, so no
+process holds the whole model.
 """
 
 from __future__ import annotations
@@ -99,20 +100,46 @@ def _spectrum(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
 
 
+def _key(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each column of word numbers."""
+    key = np.full(grams.shape[1], len(grams), np.uint64)
+    for numbers in grams:
+        key = scramble(key * np.uint64(0x9E3779B97F4A7C15) + numbers.astype(np.uint64))
+    return key
+
+
+def _distinct(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted keys of the distinct columns, the columns, and the sums of their counts."""
+    keys = _key(grams)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], grams[:, order[first]], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+@dataclass
+class Level:
+    """Runs of one length: where their parts lie, their discounts, and totals over all of them."""
+
+    paths: list[str]
+    discounts: list[float]
+    total: int
+    rest: float
+
+    def off(self, counts: np.ndarray) -> np.ndarray:
+        return np.append(0, self.discounts)[np.minimum(counts, 3)]
+
+
 @dataclass
 class KneserNeyModel:
     """Where the model's parts lie and its totals; small, whatever the corpus."""
 
     parts: int
+    order: int = 2
     tokens: int = 0
     words: list[str] = field(default_factory=list)
     offsets: list[int] = field(default_factory=lambda: [0])
-    pairs: list[str] = field(default_factory=list)
-    followers: list[str] = field(default_factory=list)
-    discounts: list[float] = field(default_factory=lambda: [0.5] * 3)
-    base_discounts: list[float] = field(default_factory=lambda: [0.5] * 3)
-    pair_kinds: int = 0
-    base_rest: float = 1.0
+    levels: list[Level] = field(default_factory=list)
 
     @property
     def vocabulary(self) -> int:
@@ -142,56 +169,57 @@ class KneserNeyModel:
             values[own] = _mapped(paths[k], key)[numbers[own] - self.offsets[k]]
         return values
 
-    def pair_part(self, left: np.ndarray, right: np.ndarray, left_count: np.ndarray) -> np.ndarray:
-        """Pairs lie with their first word, but those of very frequent words lie with the second."""
-        frequent = left_count > self.tokens // (16 * self.parts)
-        return self.part_of(scramble(np.where(frequent, right, left).astype(np.uint64)))
+    def gram_part(self, grams: np.ndarray) -> np.ndarray:
+        """Runs lie with those that differ only in the last word."""
+        return self.part_of(_key(grams[:-1] if len(grams) > 1 else grams))
 
-    def pair_counts(self, left: np.ndarray, right: np.ndarray, left_count: np.ndarray) -> np.ndarray:
-        """How often each pair of known words occurs in the corpus."""
-        found = np.zeros(len(left), np.int64)
-        keys = (left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64)
-        part = self.pair_part(left, right, left_count)
+    def find(self, paths: list[str], part: np.ndarray, keys: np.ndarray, index: str, *values: str) -> list[np.ndarray]:
+        """The values kept for each key, 0 for new ones."""
+        found = [np.zeros(len(keys), np.int64) for _ in values]
         order = np.lexsort((keys, part))
         borders = np.searchsorted(part[order], np.arange(self.parts + 1))
         for k, (a, b) in enumerate(zip(borders, borders[1:])):
-            if a < b and self.pairs[k]:
-                known, own = _mapped(self.pairs[k], "keys"), order[a:b]
+            if a < b and paths[k]:
+                known, own = _mapped(paths[k], index), order[a:b]
                 at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
-                found[own] = np.where(known[at] == keys[own], _mapped(self.pairs[k], "counts")[at], 0)
+                same = known[at] == keys[own]
+                for out, value in zip(found, values):
+                    out[own[same]] = _mapped(paths[k], value)[at[same]]
         return found
 
-    def _known_words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct words' numbers and counts, the place of each token's word in them, and text sizes."""
+    def grams(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's word number below those of the words before it, its word's count, and text sizes.
+
+        Ends come before each text.  New words share the number after the last.
+        """
         tokens, sizes = _tokens(column)
-        distinct, which = np.unique(tokens, return_inverse=True)
+        distinct, which = np.unique(np.append(tokens, END), return_inverse=True)
         numbers = self.numbers(distinct)
-        return numbers, self.of_words(self.words, "counts", numbers), which, sizes
+        count = self.of_words(self.words, "counts", numbers)[which[:-1]]
+        numbers = np.where(numbers < 0, self.vocabulary, numbers).astype(np.uint32)[which]
+        numbers, end = numbers[:-1], numbers[-1]
+        place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return np.stack([np.where(place >= k, np.roll(numbers, k), end) for k in reversed(range(self.order))]), count, sizes
 
     def score(self, column: pa.Array) -> dict[str, np.ndarray]:
         """Totals of each text."""
-        numbers, count, which, sizes = self._known_words(column)
+        grams, count, sizes = self.grams(column)
         starts = np.cumsum(sizes) - sizes
         total = lambda values: np.add.reduceat(values, starts) if len(starts) else values
-        # Each text ends with an end, so the token before a first word is an end, too.
-        before = np.append(which[-1:], which[:-1])
-        pairs, pair_of = np.unique(before.astype(np.int64) * len(numbers) + which, return_inverse=True)
-        left, right = np.divmod(pairs, max(1, len(numbers)))
-        base = self._base(self.of_words(self.followers, "before", numbers))
-        chance, known = base[right], (numbers[left] >= 0)
-        seen = np.zeros(len(pairs), np.int64)
-        both = np.flatnonzero(known & (numbers[right] >= 0))
-        seen[both] = self.pair_counts(numbers[left[both]], numbers[right[both]], count[left[both]])
-        rest = sum(d * self.of_words(self.followers, f"after{k}", numbers) for k, d in enumerate(self.discounts, 1))
-        off = np.append(0, self.discounts)[np.minimum(seen, 3)]
-        chance = np.where(known, (seen - off + rest[left] * chance) / np.maximum(count[left], 1), chance)
+        chance = np.full(len(count), 1 / (self.vocabulary + 1))
+        for n, level in enumerate(self.levels, 1):
+            keys, first, which = np.unique(_key(grams[-n:]), return_index=True, return_inverse=True)
+            own = grams[-n:, first]
+            part = self.gram_part(own)
+            (seen,) = self.find(level.paths, part, keys, "keys", "counts")
+            if n == 1:
+                chance = ((seen - level.off(seen)) / max(1, level.total))[which] + level.rest * chance
+                continue
+            sums, *kinds = self.find(level.paths, part, _key(own[:-1]), "contexts", "sums", "kinds1", "kinds2", "kinds3")
+            rest = sum(d * k for d, k in zip(level.discounts, kinds))
+            chance = np.where(sums[which] > 0, ((seen - level.off(seen))[which] + rest[which] * chance) / np.maximum(sums, 1)[which], chance)
         plain = np.log10((count + 1) / (self.tokens + self.vocabulary + 1))
-        return {"n_tokens": sizes, "n_known": total((count > 0)[which].astype(np.int64)), "base_score": total(plain[which]), "score": total(np.log10(chance)[pair_of])}
-
-    def _base(self, kinds: np.ndarray) -> np.ndarray:
-        """The chance of a word by the number of different words it follows; all words share the rest."""
-        off = np.append(0, self.base_discounts)[np.minimum(kinds, 3)]
-        return (kinds - off) / max(1, self.pair_kinds) + self.base_rest / (self.vocabulary + 1)
+        return {"n_tokens": sizes, "n_known": total((count > 0).astype(np.int64)), "base_score": total(plain), "score": total(np.log10(chance))}
 
 
 def _by_part(rows: DataFrame, merge: Callable[[int, pa.Table], dict], schema: str) -> DataFrame:
@@ -214,8 +242,8 @@ def _packed(part: np.ndarray, keys: np.ndarray, counts: np.ndarray, parts: int)
             yield pa.RecordBatch.from_pydict({"part": pa.array([k], pa.int32()), "keys": [keys[own].tobytes()], "counts": [counts[own].astype(np.uint32).tobytes()]})
 
 
-def train(docs: DataFrame, text_column: str = "text", parts: int | None = None) -> KneserNeyModel:
-    """Count all words and neighbouring pairs of whole texts; a null text is empty.
+def train(docs: DataFrame, text_column: str = "text", parts: int | None = None, order: int = 2) -> KneserNeyModel:
+    """Count all words and runs of up to `order` words of whole texts; a null text is empty.
 
     `parts` cuts the model into so many files of each kind (the number of shuffle partitions if not
     given).  Raises ValueError beyond 4 billion different words.
@@ -224,7 +252,7 @@ def train(docs: DataFrame, text_column: str = "text", parts: int | None = None)
     ship_package(spark)
     folder = new_run_dir(spark, "kneser-ney")
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
-    model = KneserNeyModel(parts or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    model = KneserNeyModel(parts or int(spark.conf.get("spark.sql.shuffle.partitions")), order)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _Counter()
@@ -244,59 +272,50 @@ def train(docs: DataFrame, text_column: str = "text", parts: int | None = None)
     model.tokens = sum(r["tokens"] for r in words.values())
     if model.vocabulary >= 1 << 32:
         raise ValueError("more than 4 billion different words; leave out rare ones")
-    counted = KneserNeyModel(model.parts, model.tokens, model.words, model.offsets)
+    counted = KneserNeyModel(model.parts, order, model.tokens, model.words, model.offsets)
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _Counter()
+    def packed_grams(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+        part = counted.gram_part(grams)
+        by_part = np.argsort(part, kind="stable")
+        borders = np.searchsorted(part[by_part], np.arange(counted.parts + 1))
+        for k, (a, b) in enumerate(zip(borders, borders[1:])):
+            if a < b:
+                own = by_part[a:b]
+                yield k, grams[:, own].tobytes(), counts[own].astype(np.uint32).tobytes()
+
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            tokens, _ = _tokens(batch.column("text"))
-            distinct, which = np.unique(tokens, return_inverse=True)
-            numbers = counted.numbers(distinct).astype(np.uint64)[which]
-            counter.add((np.append(numbers[-1:], numbers[:-1]) << np.uint64(32)) | numbers)
-        keys, counts = counter.total()
-        left, right = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        distinct, which = np.unique(left, return_inverse=True)
-        part = counted.pair_part(left, right, counted.of_words(counted.words, "counts", distinct)[which])
-        yield from _packed(part, keys, counts, counted.parts)
-
-    def merge_pairs(part: int, table: pa.Table) -> dict:
-        """Write the part's pairs; return how many kinds of neighbours its words have, by word part."""
-        keys, counts = _summed(_arrays(table, "keys", "<u8"), [c.astype(np.int64) for c in _arrays(table, "counts", "<u4")])
-        path = _save(folder, keys=keys, counts=counts.astype(np.uint32))
-        rows = {"part": [], "side": [], "ids": [], "kinds": []}
-        left, right = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        for side, ids in enumerate([right, *(left[(counts == k) if k < 3 else (counts >= 3)] for k in (1, 2, 3))]):
-            ids, kinds = np.unique(ids, return_counts=True)
-            borders = np.searchsorted(ids, counted.offsets)
-            for k, (a, b) in enumerate(zip(borders, borders[1:])):
-                if a < b:  # steps between ids are small numbers, which compress well
-                    steps = np.diff(ids[a:b], prepend=counted.offsets[k])
-                    for name, value in (("part", k), ("side", side), ("ids", steps.astype("<u4").tobytes()), ("kinds", kinds[a:b].astype("<u4").tobytes())):
-                        rows[name].append(value)
-        n = len(rows["part"])
-        return {"part": pa.array(rows["part"], pa.int32()), "side": pa.array(rows["side"], pa.int32()), "ids": rows["ids"], "kinds": rows["kinds"], "source": pa.array([part] * n, pa.int32()), "path": [path] * n, "spectrum": [_spectrum(counts)] * n, "n": [len(keys)] * n}
-
-    neighbours = stored(_by_part(texts.mapInArrow(count_pairs, packed), merge_pairs, "part int, side int, ids binary, kinds binary, source int, path string, spectrum array<long>, n long"), "neighbours")
-
-    def merge_neighbours(part: int, table: pa.Table) -> dict:
-        size = counted.offsets[part + 1] - counted.offsets[part]
-        sums = np.zeros((4, size), np.uint32)
-        for side, steps, kinds in zip(table.column("side").to_pylist(), _arrays(table, "ids", "<u4"), _arrays(table, "kinds", "<u4")):
-            sums[side, np.cumsum(steps, dtype=np.int64)] += kinds
-        path = _save(folder, before=sums[0], after1=sums[1], after2=sums[2], after3=sums[3])
-        return {"part": pa.array([part], pa.int32()), "path": [path], "spectrum": [_spectrum(sums[0])], "more": [int((sums[0] >= 3).sum())]}
-
-    merged = {r["part"]: r for r in stored(_by_part(neighbours.select("part", "side", "ids", "kinds"), merge_neighbours, "part int, path string, spectrum array<long>, more long"), "followers").collect()}
-    pairs = {r["source"]: r for r in neighbours.select("source", "path", "spectrum", "n").distinct().collect()}
-    sums = lambda rows: [sum(r["spectrum"][k] for r in rows.values()) for k in range(4)]
-    model.pairs = [pairs[k]["path"] if k in pairs else "" for k in range(model.parts)]
-    model.followers = [merged[k]["path"] if k in merged else "" for k in range(model.parts)]
-    model.discounts, model.base_discounts = _discounts(sums(pairs)), _discounts(sums(merged))
-    model.pair_kinds = sum(r["n"] for r in pairs.values())
-    if model.pair_kinds:
-        n1, n2 = sums(merged)[:2]
-        taken = zip(model.base_discounts, (n1, n2, sum(r["more"] for r in merged.values())))
-        model.base_rest = sum(d * n for d, n in taken) / model.pair_kinds
+            grams = counted.grams(batch.column("text"))[0]
+            _, grams, counts = _distinct(grams, np.ones(grams.shape[1], np.int64))
+            for part, keys, amounts in packed_grams(grams, counts):
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "keys": [keys], "counts": [amounts]})
+
+    def merge_grams(n: int) -> Callable[[int, pa.Table], dict]:
+        def merge(part: int, table: pa.Table) -> dict:
+            """Write the part's runs; return those without their first word, and a row of totals."""
+            grams = np.concatenate([g.reshape(n, -1) for g in _arrays(table, "keys", "<u4")], axis=1)
+            keys, grams, counts = _distinct(grams, np.concatenate(_arrays(table, "counts", "<u4")).astype(np.int64))
+            arrays = {"keys": keys, "counts": counts.astype(np.uint32)}
+            if n > 1:
+                contexts, which = np.unique(_key(grams[:-1]), return_inverse=True)
+                arrays |= {"contexts": contexts, "sums": np.bincount(which, counts).astype(np.int64)}
+                arrays |= {f"kinds{k}": np.bincount(which[np.minimum(counts, 3) == k], minlength=len(contexts)).astype(np.uint32) for k in (1, 2, 3)}
+            shorter = list(packed_grams(*_distinct(grams[1:], np.ones(len(keys), np.int64))[1:])) if n > 1 else []
+            parts, runs, amounts = zip((-1, None, None), *shorter)
+            none = [None] * len(shorter)
+            return {"part": pa.array(parts, pa.int32()), "keys": pa.array(runs, pa.binary()), "counts": pa.array(amounts, pa.binary()), "source": pa.array([part, *none], pa.int32()), "path": pa.array([_save(folder, **arrays), *none], pa.string()), "numbers": pa.array([[*_spectrum(counts), len(counts), int(counts.sum())], *none], pa.list_(pa.int64()))}
+
+        return merge
+
+    rows = texts.mapInArrow(count_grams, packed)
+    for n in range(order, 0, -1):
+        merged = stored(_by_part(rows, merge_grams(n), packed + ", source int, path string, numbers array<long>"), f"runs-{n}")
+        totals = {r["source"]: r for r in merged.where("part < 0").select("source", "path", "numbers").collect()}
+        n1, n2, n3, n4, kinds, total = (sum(r["numbers"][k] for r in totals.values()) for k in range(6))
+        discounts = _discounts([n1, n2, n3, n4])
+        rest = sum(d * k for d, k in zip(discounts, (n1, n2, kinds - n1 - n2))) / total if total else 1.0
+        model.levels.insert(0, Level([totals[k]["path"] if k in totals else "" for k in range(model.parts)], discounts, total, rest))
+        rows = merged.where("part >= 0").select("part", "keys", "counts")
     return model
 
 
