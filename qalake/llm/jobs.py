@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalake.llm import bpe, copies, kneser_ney, language, near_copies, packing, quality, secrets, warc
+from qalake.llm import bpe, copies, inner_products, kneser_ney, language, near_copies, packing, quality, ranked_search, secrets, warc
 from qalake.session import stored
 from qalake.sources.tables import read_table
 
@@ -91,3 +91,14 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document its group of near copies: shingles of four words, similarity of 0.8 or more."""
     return near_copies.find_near_copies(read_table(spark, tables_dir, "documents"), words=4, threshold=0.8)
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each benchmark item the ten documents that rank highest for its text, such as those that hold it."""
+    return ranked_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth embedding the ten others with the largest inner products, in steps of 1/1024."""
+    vectors = inner_products.scaled_to_integers(read_table(spark, tables_dir, "embeddings"), scale=1024)
+    return inner_products.top_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
