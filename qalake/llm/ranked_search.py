@@ -30,7 +30,8 @@ from qalake.session import ship_package, stored
 QUERY_BYTES = 1 << 17
 #: Numbers in the matrix of one block of documents.
 BLOCK_NUMBERS = 1 << 22
-#: Documents scored first; they give each query a score that its k best must reach.
+#: About so many documents, or one in 10,000, are scored first: those with most of the wanted terms.  They
+#: give each query a score that its k best must reach.
 FIRST_DOCUMENTS = 4096
 DOCUMENT_LEAF, QUERY_LEAF = 32, 8
 
@@ -183,11 +184,14 @@ def _ranked(docs: DataFrame, items: pa.Table, k: int) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"item": order[rows], "id": ids, "score": scores})
 
     schema = "item long, id long, score long"
-    fullest = vectors.orderBy(F.size("terms").desc(), "id").limit(FIRST_DOCUMENTS)
-    known = fullest.coalesce(1).mapInArrow(lambda b: best_of(b, np.ones(items.num_rows)), schema)
     least = np.ones(items.num_rows)
-    for row in known.groupBy("item").agg(F.count("*").alias("n"), F.min("score").alias("least")).where(F.col("n") >= k).collect():
-        least[row["item"]] = row["least"]
+    if documents > FIRST_DOCUMENTS:
+        held = F.size("terms")
+        few = vectors.agg(F.percentile_approx(held, 1 - FIRST_DOCUMENTS / documents)).first()[0]
+        known = vectors.where(held > few).mapInArrow(lambda b: best_of(b, np.ones(items.num_rows)), schema)
+        rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "id"))
+        for row in known.withColumn("rank", rank).where(F.col("rank") == k).collect():
+            least[row["item"]] = row["score"]
     return vectors.mapInArrow(lambda b: best_of(b, least[order]), schema)
 
 

@@ -33,7 +33,8 @@ def every_rank(documents, items, k):
     return sorted(rows)
 
 
-def test_ranks_equal_a_search_of_all_pairs(spark):
+def test_ranks_equal_a_search_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(ranked_search, "FIRST_DOCUMENTS", 30)
     documents = [(k, " ".join(f"w{(k * j) % (7 + k % 5)}" for j in range(k % 40))) for k in range(300)]
     # copies tie; the other rows are empty, blank, without a term, in capitals and beyond ASCII
     documents += [(k, "w1 w2 w3 Größe") for k in range(1000, 1040)]
