@@ -22,12 +22,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qalake.llm.words import IS_SPACE, hash_runs, slices, text_bytes
+from qalake.llm.words import IS_SPACE, slices, text_bytes
 from qalake.session import ship_package
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-KEPT_WORDS = 800_000
 LONG_WORD = 64
+#: Bytes of text encoded at once: each distinct word in them is merged once.
+SLICE_BYTES = 8 << 20
 
 #: Unicode white space.
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -35,6 +36,12 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 _WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _NONE = np.int64(1) << 62
 
+OTHER, LETTER, DIGIT, SIGN, SPACE = range(5)
+#: First bytes of characters among which there is white space beyond ASCII.
+IS_WIDE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+#: The kind of each ASCII character; bytes of other characters may be of any.
+KINDS = np.array([SPACE if IS_SPACE[b] else OTHER if b < 32 or b > 126 else LETTER if chr(b).isalpha() else DIGIT if chr(b).isdigit() else SIGN for b in range(256)], np.uint8)
+
 
 def tokenizer_path(path: str | None = None) -> str:
     """The vocabulary file: `path`, or the byte-level one in the folder TOKENIZER_DIR names."""
@@ -66,32 +73,45 @@ class ByteBpe:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in parsed["model"]["merges"]]
         self.merged = np.array([vocab[a + b] for a, b in merges] or [0], np.int32)
         self.pairs = {(vocab[a], vocab[b]): rank for rank, (a, b) in reversed(list(enumerate(merges)))}
-        keys = np.array([(a << 32) | b for a, b in self.pairs], np.int64)
-        order = np.argsort(keys)
-        self.pair_keys = np.append(keys[order], _NONE)
-        self.pair_ranks = np.append(np.array(list(self.pairs.values()), np.int64)[order], _NONE)
+        self._index_pairs()
         self.byte_ids = np.zeros(256, np.int32)
         for letter, b in letters.items():
             self.byte_ids[b] = vocab[letter]
         grid = self.byte_ids.astype(np.int64)
         self.byte_ranks = self._ranks(np.repeat(grid, 256), np.tile(grid, 256)).reshape(256, 256)
-        self.known: dict[int, bytes] = {}  # by the hash of a stretch of text
+        self.piece_bytes = pa.array(self.pieces, pa.binary())
+
+    def _index_pairs(self) -> None:
+        """Two hash tables of mergeable pairs: the few that find their place in the first taken are in the second."""
+        keys = np.array([(a << 32) | b for a, b in self.pairs], np.int64)
+        ranks = np.array(list(self.pairs.values()), np.int64)
+        self.tables = []
+        for bits in (20, 16):
+            at = _slots(keys, bits)
+            _, first = np.unique(at, return_index=True)
+            self.tables.append((bits, np.full(1 << bits, -1), np.full(1 << bits, _NONE)))
+            self.tables[-1][1][at[first]], self.tables[-1][2][at[first]] = keys[first], ranks[first]
+            keys, ranks = np.delete(keys, first), np.delete(ranks, first)
+        self.more_pairs = dict(zip(keys.tolist(), ranks.tolist()))  # those of which both places were taken
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = (left.astype(np.int64) << 32) | right
-        at = np.searchsorted(self.pair_keys, keys)
-        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], _NONE)
+        found = np.full(keys.shape, _NONE)
+        for bits, known, ranks in self.tables:
+            at = _slots(keys, bits)
+            found = np.where(known[at] == keys, ranks[at], found)
+        for key, rank in self.more_pairs.items():
+            found[keys == key] = rank
+        return found
 
-    def _merge_short(self, words: list[bytes], width: int) -> list[bytes]:
-        """Merge words of up to `width` bytes, a power of two; returns each word's ids as bytes."""
-        n, bits = len(words), np.int64(width.bit_length() - 1)
-        length = np.fromiter(map(len, words), np.int64, n)
+    def _merge_short(self, data: np.ndarray, starts: np.ndarray, length: np.ndarray, width: int) -> np.ndarray:
+        """Merge words of up to `width` bytes, a power of two; returns a row of ids for each, -1 where merged away."""
+        n, bits = len(starts), np.int64(width.bit_length() - 1)
         inside = np.arange(width) < length[:, None]
-        raw = np.zeros((n, width), np.uint8)
-        raw[inside] = np.frombuffer(b"".join(words), np.uint8)
+        raw = data[np.minimum(starts[:, None] + np.arange(width), len(data) - 1)]
         ids = np.where(inside, self.byte_ids[raw], -1)
-        after = np.tile(np.arange(1, width + 1), (n, 1))
-        before = np.tile(np.arange(-1, width - 1), (n, 1))
+        after = np.tile(np.arange(1, width + 1, dtype=np.int16), (n, 1))
+        before = np.tile(np.arange(-1, width - 1, dtype=np.int16), (n, 1))
         tree = np.full((n, 2 * width), _NONE)
         rank = self.byte_ranks[raw[:, :-1], raw[:, 1:]]
         tree[:, width:-1] = np.where(inside[:, 1:] & (rank < _NONE), (rank << bits) | np.arange(width - 1), _NONE)
@@ -101,11 +121,12 @@ class ByteBpe:
             size //= 2
 
         def put(rows, places, values):
-            node = places + width
+            node = places.astype(np.int64) + width
             tree[rows, node] = values
             for _ in range(int(bits)):
+                values = np.minimum(values, tree[rows, node ^ 1])
                 node >>= 1
-                tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+                tree[rows, node] = values
 
         def leaf(rows, left, right):
             found = self._ranks(ids[rows, left], ids[rows, right])
@@ -120,7 +141,7 @@ class ByteBpe:
             ids[rows, left] = self.merged[root >> bits]
             ids[rows, gone] = -1
             after[rows, left] = right
-            put(rows, gone, _NONE)
+            put(rows, gone, np.full(len(rows), _NONE))
             more = right < length[rows]
             before[rows[more], right[more]] = left[more]
             value = np.full(len(rows), _NONE)
@@ -128,16 +149,13 @@ class ByteBpe:
             put(rows, left, value)
             ahead = before[rows, left]
             more = ahead >= 0
-            put(rows[more], ahead[more], leaf(rows[more], ahead[more], left[more]))
+            put(rows[more], ahead[more], leaf(rows[more], ahead[more].astype(np.int64), left[more]))
             rows = rows[tree[rows, 1] < _NONE]
-        kept = ids >= 0
-        flat = ids[kept].astype("<u4").tobytes()
-        ends = (np.cumsum(kept.sum(axis=1)) * 4).tolist()
-        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+        return ids
 
-    def _merge_long(self, word: bytes) -> bytes:
+    def _merge_long(self, word: np.ndarray) -> np.ndarray:
         """Merge one word of any length with a tree of its own."""
-        ids = self.byte_ids[np.frombuffer(word, np.uint8)].tolist()
+        ids = self.byte_ids[word].tolist()
         n = len(ids)
         width = 1 << (n - 1).bit_length()
         none, pairs, merged = (1 << 62, 0), self.pairs, self.merged
@@ -174,55 +192,66 @@ class ByteBpe:
                 put(left, none)
             if before[left] >= 0:
                 put(before[left], leaf(before[left], left))
-        return np.array([i for i in ids if i >= 0], "<u4").tobytes()
-
-    def _merge(self, words: list[bytes]) -> dict[bytes, bytes]:
-        found = {}
-        by_width: dict[int, list[bytes]] = {}
-        for word in words:
-            by_width.setdefault(max(2, 1 << (len(word) - 1).bit_length()), []).append(word)
-        for width, group in by_width.items():
-            if width > LONG_WORD:
-                found.update((word, self._merge_long(word)) for word in group)
-                continue
-            step = max(1, (1 << 18) // width)
-            for at in range(0, len(group), step):
-                part = group[at : at + step]
-                found.update(zip(part, self._merge_short(part, width)))
-        return found
-
-    def _learn(self, stretches: list[str]) -> list[bytes]:
-        """Encode stretches of text that are not known yet; each distinct word is merged once."""
-        split = [(s,) if s[s[0] == " " :].isalpha() else _WORD.findall(s) for s in stretches]
-        words = list({w for ws in split for w in ws})
-        raw = [w.encode() for w in words]
-        merged = self._merge(raw)
-        merged = {w: merged[r] for w, r in zip(words, raw)}
-        return [merged[ws[0]] if len(ws) == 1 else b"".join([merged[w] for w in ws]) for ws in split]
+        return np.array([i for i in ids if i >= 0], np.uint32)
+
+    def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of different words (binary) in one array, and where each word's ids start."""
+        data, starts = text_bytes(words)
+        length = np.diff(starts)
+        groups, sizes = [], np.zeros(len(length), np.int64)
+        width = 2
+        while width <= LONG_WORD:
+            group = np.flatnonzero((length <= width) & (length > (width // 2 if width > 2 else -1)))
+            for some in np.array_split(group, len(group) * width // (1 << 18) + 1):
+                if len(some):
+                    ids = self._merge_short(data, starts[some], length[some], width)
+                    kept = ids >= 0
+                    sizes[some] = kept.sum(axis=1)
+                    groups.append((some, ids[kept]))
+            width *= 2
+        for k in np.flatnonzero(length > LONG_WORD):
+            ids = self._merge_long(data[starts[k] : starts[k + 1]])
+            sizes[k] = len(ids)
+            groups.append((np.array([k]), ids))
+        ends = np.append(0, np.cumsum(sizes))
+        flat = np.zeros(ends[-1], np.uint32)
+        for some, ids in groups:
+            flat[_places(ends[some], sizes[some])] = ids
+        return flat, ends
+
+    def _encode_words(self, words: pa.Array, merge) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and offsets of words (binary) in order; `merge` gets each different one once."""
+        coded = words.dictionary_encode()
+        ids, ends = merge(coded.dictionary)
+        which = coded.indices.to_numpy()
+        sizes = np.diff(ends)[which]
+        return ids[_places(ends[which], sizes)], np.append(0, np.cumsum(sizes))
+
+    def _encode_stretches(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and offsets of different stretches of text, most of which are single words."""
+        data, starts = text_bytes(stretches)
+        whole = _are_words(data, starts)
+        ids, ends = self._merge(stretches.filter(pa.array(whole)))
+        others = [_WORD.findall(t.decode()) for t in stretches.filter(pa.array(~whole)).to_pylist()]
+        if not others:
+            return ids, ends
+        more, word_ends = self._encode_words(pa.array([w.encode() for ws in others for w in ws], pa.binary()), self._merge)
+        more_ends = word_ends[np.cumsum([0, *map(len, others)])]
+        begin, sizes = np.zeros(len(whole), np.int64), np.zeros(len(whole), np.int64)
+        begin[whole], sizes[whole] = ends[:-1], np.diff(ends)
+        begin[~whole], sizes[~whole] = more_ends[:-1] + len(ids), np.diff(more_ends)
+        return np.concatenate([ids, more])[_places(begin, sizes)], np.append(0, np.cumsum(sizes))
 
     def _encode_plain(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids and offsets of the texts, taking special tokens for ordinary text."""
         data, offsets = text_bytes(column)
         starts = _stretches(data, offsets)
-        ends = np.append(starts[1:], len(data))
-        distinct, first, which = np.unique(hash_runs(data, starts, ends), return_index=True, return_inverse=True)
-        known, keys = self.known, distinct.tolist()
-        ids = list(map(known.get, keys))
-        new = [k for k, i in enumerate(ids) if i is None]
-        content = data.tobytes()
-        spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
-        for k, i in zip(new, self._learn([content[a:b].decode() for a, b in spans])):
-            ids[k] = i
-        if len(known) > KEPT_WORDS:
-            known.clear()
-        known.update(zip(keys, ids))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        taken = sizes[which]
-        begin = np.cumsum(taken) - taken
-        total = int(taken.sum())
-        place = np.repeat((np.cumsum(sizes) - sizes)[which] - begin, taken) + np.arange(total)
-        return flat[place], np.append(begin, total)[np.searchsorted(starts, offsets)]
+        if not len(starts):
+            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
+        ends = np.append(starts, len(data))
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
+        ids, ends = self._encode_words(stretches, self._encode_stretches)
+        return ids, ends[np.searchsorted(starts, offsets)]
 
     def encode_column(self, column: pa.Array, special: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids start; null is empty.
@@ -240,9 +269,46 @@ class ByteBpe:
         ends = np.cumsum([0, *map(len, pieces)])
         return np.concatenate(pieces), ends[np.cumsum([0, *map(len, parts)])]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
+    def decode_column(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The texts of the ids; bytes that are no UTF-8 become U+FFFD."""
+        data, ends = text_bytes(self.piece_bytes.take(pa.array(ids)))
+        ends = ends[offsets].astype(np.int32)
+        texts = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
+
+def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
+    """A place in a table of 2^bits for each pair."""
+    return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * bits)) >> np.uint64(64 - bits)).view(np.int64)
+
+
+def _places(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of runs that begin here and are so long, run after run."""
+    ends = np.cumsum(sizes)
+    return np.repeat(begin - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """The kind of each byte's character; of those beyond ASCII only the letters À to ÿ are told."""
+    kinds = KINDS[data]
+    accented = np.flatnonzero(data[:-1] == 0xC3)
+    accented = accented[(data[accented + 1] | 0x20) != 0xB7]  # the signs for times and divided by
+    kinds[accented] = kinds[accented + 1] = LETTER
+    return kinds
+
+
+def _are_words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which stretches surely are one word: characters of one kind after a space or none, or a lone white space."""
+    if not len(data):
+        return np.ones(len(starts) - 1, bool)
+    kinds, first, sizes = _kinds(data), starts[:-1], np.diff(starts)
+    spaced = first[(data[first] == 0x20) & (sizes > 1)]
+    kinds[spaced] = kinds[spaced + 1]
+    least, most = np.minimum.reduceat(kinds, first), np.maximum.reduceat(kinds, first)
+    return (least == most) & (least != OTHER) & ((least != SPACE) | (sizes == 1))
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -250,13 +316,13 @@ def _stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
     A single ASCII white space between two other characters ends the word before it and, unless it
     is a space, is a word by itself.  Next to bytes that may belong to other Unicode white space
-    nothing is cut.
+    nothing is cut.  Letters, digits and signs are cut apart too, but for letters after an apostrophe.
     """
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     if len(data) > 4:
         space = IS_SPACE[data]
-        wide = np.isin(data, [0xC2, 0xE1, 0xE2, 0xE3])
+        wide = IS_WIDE[data]
         after_wide = np.zeros(len(data), bool)
         for k in (1, 2, 3):
             after_wide[k:] |= wide[:-k]
@@ -264,6 +330,9 @@ def _stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         lone[1:-1] = space[1:-1] & ~space[:-2] & ~space[2:] & ~wide[2:] & ~after_wide[1:-1] & ~cut[1:-2] & ~cut[2:-1]
         cut[:-1] |= lone
         cut[1:] |= lone & (data != 0x20)
+        kinds = _kinds(data)
+        told = (kinds != OTHER) & (kinds != SPACE)
+        cut[1:-1] |= told[1:] & told[:-1] & (kinds[1:] != kinds[:-1]) & ~((data[:-1] == 0x27) & (kinds[1:] == LETTER))
     return np.flatnonzero(cut[:-1])
 
 
@@ -304,11 +373,11 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = shared_tokenizer(content)
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", SLICE_BYTES):
             ids, offsets = bpe.encode_column(batch.column("text"))
             columns = {"id": batch.column("id"), "ids": id_lists(ids, offsets)}
             if decoded:
-                columns["decoded"] = pa.array(map(bpe.decode, np.split(ids, offsets[1:-1])), pa.string())
+                columns["decoded"] = bpe.decode_column(ids, offsets)
             yield pa.RecordBatch.from_pydict(columns)
 
     schema = f"id {kind}, ids binary" + ", decoded string" * decoded

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qalake.llm.bpe import broadcast_tokenizer, id_lists, shared_tokenizer
+from qalake.llm.bpe import SLICE_BYTES, broadcast_tokenizer, id_lists, shared_tokenizer
 from qalake.llm.words import slices
 from qalake.session import ship_package, stored
 
@@ -36,7 +36,7 @@ def cut_documents(docs: DataFrame, max_tokens: int = 2048, end_id: int = 0, id_c
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = shared_tokenizer(content)
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", SLICE_BYTES):
             ids, offsets = bpe.encode_column(batch.column("text"))
             ids = np.insert(ids, offsets[1:], np.uint32(end_id))
             offsets = offsets + np.arange(len(offsets))

@@ -7,6 +7,7 @@ words have equal hashes wherever they stand.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 SLICE_BYTES = 8 << 20
+LONG_RUN = 128
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -77,7 +79,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLIC
 
 
 def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
-    """Hashes of the byte runs `data[start:end]`, which are in order and don't overlap."""
+    """Hashes of the byte runs `data[start:end]`, which are in order and don't overlap.
+
+    `values` gives bytes of equal value equal hashes.  Polynomials modulo 2^64 collide for some
+    pairs of runs from about 500 bytes on, whatever the base, so long runs get a real digest.
+    """
     hashes = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
@@ -89,6 +95,9 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np
         first, last = starts[at:upto] - starts[at], ends[at:upto] - starts[at]
         hashes[at:upto] = scramble((total[last] - total[first]) * inverse[first])
         at = upto
+    for k in np.flatnonzero(ends - starts > LONG_RUN):
+        digest = hashlib.blake2b(values[data[starts[k] : ends[k]]].tobytes(), digest_size=8).digest()
+        hashes[k] = int.from_bytes(digest, "little")
     return hashes
 
 
