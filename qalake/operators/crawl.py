@@ -136,6 +136,60 @@ def page_versions(fetches: DataFrame) -> DataFrame:
     )
 
 
+def recrawl_schedule(fetches: DataFrame, deleted: DataFrame) -> DataFrame:
+    """When to fetch each question page again, from how often fetched pages turned out to be edited.
+
+    `fetches` are good fetches as of `page_fetches`, `deleted` the urls and times (`fetched_at`,
+    `page_id`) of pages found deleted.  A page waits the longer the fewer edits its fetches showed in
+    the longer time; the mean time until an edit over all pages stands in for one more edit, so pages
+    fetched once wait just that long.  Without any edit at all there is no estimate.
+    """
+    versions = page_versions(fetches).groupBy("url").agg((F.count("*") - 1).alias("changes"))
+    seconds = lambda a: F.unix_micros(F.col(a).cast("timestamp")) / 1e6
+    seen = fetches.groupBy("url").agg(F.min("fetched_at").alias("first"), F.max(F.struct("fetched_at", "page_id")).alias("last"))
+    pages = seen.join(versions, "url").withColumn("last_at", F.col("last.fetched_at")).withColumn("days", (seconds("last_at") - seconds("first")) / 86400)
+    total = pages.agg(F.sum("days").alias("days"), F.sum("changes").alias("changes")).first()
+    mean = F.lit(total["days"] / total["changes"] if total["changes"] else None).cast("double")
+    gone = deleted.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("gone"))
+    waiting = pages.join(gone, "url", "left").where(F.col("gone").isNull() | (F.col("gone") < F.col("last")))
+    wait = (F.col("days") + mean) / (F.col("changes") + 1)
+    due = F.expr("last_at + make_dt_interval(0, 0, 0, cast(wait_days * 86400 as decimal(18, 6)))")
+    return waiting.withColumn("wait_days", wait).select("url", "changes", "days", "wait_days", due.alias("due"))
+
+
+#: A pause in a site's fetches that ends a crawl session, in hours.
+PAUSE_HOURS = 6
+
+
+def fetches_by_hour(pages: DataFrame) -> DataFrame:
+    """Per host and hour: first and last fetch, and how many were made, good (200) and rate-limited (429).
+
+    Fetches of one hour belong to one session, so these few rows stand for all of them.
+    """
+    hosted = pages.select(host_of("url").alias("host"), "fetched_at", "status").where(F.col("host").isNotNull())
+    return hosted.groupBy("host", F.date_trunc("hour", "fetched_at").alias("hour")).agg(
+        F.min("fetched_at").alias("started_at"),
+        F.max("fetched_at").alias("ended_at"),
+        F.count("*").alias("fetches"),
+        F.count_if(F.col("status") == 200).alias("good"),
+        F.count_if(F.col("status") == 429).alias("rate_limited"),
+    ).drop("hour")
+
+
+def crawl_sessions(hours: DataFrame, pause_hours: int = PAUSE_HOURS) -> DataFrame:
+    """Each host's crawl sessions from rows of `fetches_by_hour`, in any order and cut in any way."""
+    counts = ["fetches", "good", "rate_limited"]
+    whole = hours.groupBy("host", F.date_trunc("hour", "started_at").alias("hour")).agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *[F.sum(c).alias(c) for c in counts]
+    )
+    by_time = Window.partitionBy("host").orderBy("started_at")
+    pause = F.col("started_at") - F.lag("ended_at").over(by_time) > F.expr(f"make_dt_interval(0, {pause_hours})")
+    numbered = whole.withColumn("starts", F.coalesce(pause, F.lit(True)).cast("int")).withColumn("session", F.sum("starts").over(by_time))
+    return numbered.groupBy("host", "session").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *[F.sum(c).alias(c) for c in counts]
+    ).drop("session")
+
+
 def site_progress(manifest: DataFrame, listing_pages: DataFrame, question_pages: DataFrame) -> DataFrame:
     """Per manifest site: listing pages planned, fetched with 200, still pending, and good question pages.
 

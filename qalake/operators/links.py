@@ -11,6 +11,9 @@ much re-fetched page never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +65,27 @@ def dedupe_card_links(cards: DataFrame) -> DataFrame:
     return followed_cards(cards).groupBy("canonical").agg(F.min(card).alias("card"))
 
 
+def once_per_page(cards: DataFrame) -> DataFrame:
+    """Followed cards less those whose link stands higher up on the same listing page.
+
+    Cards come straight from `extract_listing_cards`, which keeps a page's cards together and in
+    order, so this needs no grouping and works on streams.
+    """
+
+    def first_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        page, seen = None, set()
+        for batch in batches:
+            new = []
+            for page_id, link in zip(batch.column("page_id").to_pylist(), batch.column("canonical").to_pylist()):
+                if page_id != page:
+                    page, seen = page_id, set()
+                new.append(link not in seen)
+                seen.add(link)
+            yield batch.filter(pa.array(new, pa.bool_()))
+
+    return cards.mapInArrow(first_ones, cards.schema)
+
+
 DETAIL_FIELDS = ("title", "content", "time", "category")
 
 

@@ -98,3 +98,42 @@ def tag_trends(df: DataFrame) -> DataFrame:
         month.alias("month"), F.explode(F.array_distinct("category")).alias("tag")
     )
     return rows.where(F.col("tag").isNotNull()).groupBy("tag", "month").agg(F.count(F.lit(1)).alias("questions"))
+
+
+def open_questions(df: DataFrame, per_tag: int = 10) -> DataFrame:
+    """Per tag, the `per_tag` most viewed questions of which no copy has an accepted answer.
+
+    Rows with equal title and time are one question: its smallest `line_id`, largest view count and
+    the tags of all its rows.  Equal views rank by `line_id`, null views last.
+    """
+    tagged = df.select("line_id", "title", "time", "views", "solved", F.explode_outer("category").alias("tag"))
+    questions = tagged.groupBy("title", "time").agg(
+        F.min("line_id").alias("line_id"),
+        F.max("views").alias("views"),
+        F.coalesce(F.bool_or("solved"), F.lit(False)).alias("solved"),
+        F.collect_set("tag").alias("tags"),  # no longer than the tag dictionary, without nulls
+    )
+    order = Window.partitionBy("tag").orderBy(F.desc_nulls_last("views"), "line_id")
+    ranked = questions.where("not solved").select("line_id", "title", "views", F.explode("tags").alias("tag"))
+    return ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_tag).select("tag", "rank", "line_id", "title", "views")
+
+
+MONTH = "^([0-9]{4}-(0[1-9]|1[0-2]))"
+
+
+def monthly_tag_sketches(df: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per month of the asked time a sketch of its distinct tags, of some KB however many questions it has."""
+    rows = df.where(F.col("time").rlike(MONTH)).select(F.regexp_extract("time", MONTH, 1).alias("month"), F.explode("category").alias("tag"))
+    return rows.where(F.col("tag").isNotNull()).groupBy("month").agg(F.hll_sketch_agg("tag", lg_k).alias("sketch"))
+
+
+def distinct_tags_of_ranges(sketches: DataFrame) -> DataFrame:
+    """For every pair of months, how many different tags were in use from the first to the last.
+
+    Reads a row per month only; each range adds one month to the range before it.
+    """
+    months = sketches.select(F.col("month").alias("last_month"), "sketch")
+    # as many rows as there are pairs of months
+    ranges = sketches.select(F.col("month").alias("first_month")).join(months, F.col("first_month") <= F.col("last_month"))
+    so_far = Window.partitionBy("first_month").orderBy("last_month").rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.select("first_month", "last_month", F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).cast("double").alias("est"))

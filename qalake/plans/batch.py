@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from qalake.functions.render import render_cell
 from qalake.functions.tags import first_tag
 from qalake.functions.text import parse_count, strip_html_batch, strip_html_stream
-from qalake.operators import clean, tags, validate
+from qalake.operators import clean, sync, tags, validate
 from qalake.operators.rows import limit_rows, preview_rows
 from qalake.schemas import CLEAN, QUESTION_FIELDS
-from qalake.session import new_run_dir
+from qalake.session import new_run_dir, stored
 from qalake.sources import shards
 from qalake.sources.index import hit_records
-from qalake.sources.tables import read_table
+from qalake.sources.tables import is_directory, read_table
 from qalake.sources.topic import decode_messages
 
 CLEAN_WITH_LINE = "line_id bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CLEAN.fields)
@@ -113,6 +113,28 @@ def tag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.tag_trends(clean_shards(spark, tables_dir))
 
 
+def open_questions_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each tag the ten most viewed questions without an accepted answer, to show experts where help is needed."""
+    return tags.open_questions(clean_shards(spark, tables_dir))
+
+
+def distinct_tags_by_period(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """How many different tags were in use in any range of months, answered from small stored summaries.
+
+    The shards are merged into the summaries in `store`; only those of months that they hold change.
+    """
+    store = store or new_run_dir(spark, "tag_months")
+    sketches = tags.monthly_tag_sketches(clean_shards(spark, tables_dir))
+    schema = "sketch binary, month string"
+    if is_directory(spark, store):
+        sketches = stored(sketches, "new_tag_months")
+        older = spark.read.schema(schema).parquet(store).join(sketches.select("month"), "month", "left_semi")
+        sketches = stored(sketches.unionByName(older).groupBy("month").agg(F.hll_union_agg("sketch").alias("sketch")), "merged_tag_months")
+    writer = sketches.select("sketch", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("month").parquet(store)
+    return tags.distinct_tags_of_ranges(spark.read.schema(schema).parquet(store))
+
+
 def approx_distinct_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based estimate of the number of distinct tags."""
     return tags.approx_distinct_tags(clean_shards(spark, tables_dir))
@@ -271,6 +293,23 @@ def encode_question_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_messages(hits(spark, tables_dir), keep=("index_name", "hit_id"))
 
 
+def sync_search_index(
+    spark: SparkSession, tables_dir: str, out: str | None = None, fmt: str = "parquet", options: dict[str, str] | None = None, index_name: str | None = None
+) -> DataFrame:
+    """Bring the search index in line with the shard files; returns the changes.
+
+    The index after the changes is written to `out`, a folder or, with a connector's format, the
+    address that its options belong to.  New questions go to `index_name`, by default the last index.
+    """
+    hits, questions = index_hits(spark, tables_dir), clean_shards(spark, tables_dir)
+    flat = hits.select("index_name", "hit_id", "source.title", "source.time")
+    changes = stored(sync.index_changes(questions, flat), "index_changes")
+    index_name = index_name or hits.agg(F.max("index_name")).first()[0] or "qa-questions"
+    changed = sync.changed_index(hits, questions, changes, index_name)
+    changed.write.format(fmt).options(**(options or {})).mode("append").save(out or new_run_dir(spark, "synced_index"))
+    return changes
+
+
 EXPORT_SCHEMA = (
     "_index string, _id string, _source struct<views: string, num_answer: string, votes: string, "
     "solved: boolean, title: string, content: string, time: string, category: array<string>>"

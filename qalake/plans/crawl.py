@@ -3,14 +3,16 @@ health reports, and the crawler's two outputs (shards and topic)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalake.functions.text import parse_count
-from qalake.functions.urls import host_of, query_arg
-from qalake.operators import crawl, extract, links
+from qalake.functions.urls import canonical_url, host_of, query_arg
+from qalake.operators import crawl, extract, links, sync
 from qalake.schemas import MANIFEST, QUESTION_FIELDS
-from qalake.session import new_run_dir
+from qalake.session import new_run_dir, stored
 from qalake.sources import topic
 from qalake.sources.tables import finished_outputs, read_table
 
@@ -134,6 +136,33 @@ def question_page_versions(spark: SparkSession, tables_dir: str, log_dir: str |
     return crawl.page_versions(spark.read.schema(fetches.schema).parquet(log))
 
 
+def recrawl_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When to fetch each question page again; pages found deleted at last are left out."""
+    pages = question_pages(spark, tables_dir)
+    fetches = stored(crawl.page_fetches(extract.extract_question_details(pages, body_digest=True)), "fetches")
+    deleted = pages.where(F.col("status") == 404).select(canonical_url("url").alias("url"), "fetched_at", "page_id")
+    return crawl.recrawl_schedule(fetches, deleted)
+
+
+def republish_lost_questions(
+    spark: SparkSession,
+    tables_dir: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    topic_name: str = "question_feed",
+    path: str | None = None,
+) -> DataFrame:
+    """Publish the crawled questions that never reached the topic, and return them.
+
+    The crawler doesn't repeat a failed publish.  Malformed messages count for no question.
+    """
+    messages = read_table(spark, tables_dir, "topic_messages")
+    arrived = topic.decode_messages(messages.where(~topic.malformed(messages)), keep=())
+    lost = stored(sync.lost_questions(questions(spark, tables_dir), arrived), "lost_questions")
+    topic.publish_messages(topic.encode_messages(lost), fmt, options or {}, path=path or new_run_dir(spark, "republished"), topic=topic_name)
+    return lost
+
+
 def pages_to_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole extraction: stored pages to raw question records."""
     return questions(spark, tables_dir).select("url", *QUESTION_FIELDS)
@@ -232,13 +261,10 @@ def crawl_pages_to_topic(
     """The streaming crawler's output: each extracted record published as one keyless message.
 
     Brokers and topic are parameters.  Without a broker, the messages are
-    appended to a folder in the topic's column layout and read back.
+    appended to a folder in the topic's column layout.  Returns what this run published, decoded.
     """
-    path = path or new_run_dir(spark, "topic")
+    path, run = path or new_run_dir(spark, "topic"), uuid.uuid4().hex
     messages = topic.encode_messages(questions(spark, tables_dir))
-    topic.publish_messages(messages, fmt, options or {}, path=path, topic=topic_name)
-    if fmt == "kafka":
-        published = spark.read.format("kafka").options(**(options or {})).option("subscribe", topic_name).load()
-    else:
-        published = spark.read.format(fmt).load(path)
+    topic.publish_messages(messages, fmt, options or {}, path=path, topic=topic_name, run=run)
+    published = topic.published_messages(spark, fmt, options or {}, run, path=path, topic=topic_name)
     return topic.decode_messages(published, keep=()).select(*QUESTION_FIELDS)

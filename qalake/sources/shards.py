@@ -38,6 +38,37 @@ def is_blank(text: Column) -> Column:
     return text.rlike("^[\\t-\\r ]*$")
 
 
+# A key with a number as its value, and all up to the next number outside strings.
+NUMBER_FIELD = r'[^\\]"[\t-\r ]*:[\t-\r ]*-?[0-9]'
+NEXT_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][-+.0-9eE]*+)'
+
+
+def parse_fields(text: Column, fields: T.StructType) -> Column:
+    """Parse one JSON object into a struct of fields, in which string fields keep a scalar's JSON text.
+
+    Spark's reader writes numbers anew (1.50 becomes 1.5), so texts that have some as values are read
+    once more with all numbers in quotes.  Missing keys and JSON null give null, and so does every
+    field of a text that is not one JSON object.
+    """
+    strings = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
+    kind = lambda names: "struct<" + ", ".join(f"`{f.name.replace('`', '``')}`: {f.dataType.simpleString()}" for f in fields if f.name in names) + ">"
+    read = only_element(text, kind(fields.names)).alias("read")
+    if not strings:
+        return read
+    quoted = F.when(text.rlike(NUMBER_FIELD), F.from_json(F.regexp_replace(text, NEXT_NUMBER, '$1"$2"'), kind(strings), JSON_OPTIONS)).alias("quoted")
+
+    def field(both: Column, name: str) -> Column:
+        value = both["read"].getField(name)
+        if name not in strings:
+            return value.alias(name)
+        text = both["quoted"].getField(name)
+        return F.when(value.isNotNull() & text.isNotNull() & ~value.rlike(r"^[\[{]"), text).otherwise(value).alias(name)
+
+    # The lambda names the parsed values, so the text is parsed once for all fields.
+    exact = lambda both: F.when(both["quoted"].isNull(), both["read"]).otherwise(F.struct(*[field(both, n) for n in fields.names]))
+    return F.get(F.transform(F.array(F.struct(read, quoted)), exact), F.lit(0))
+
+
 def parse_record(text: Column) -> Column:
     """Parse one JSON object into the eight raw fields.
 
@@ -45,9 +76,9 @@ def parse_record(text: Column) -> Column:
     category that is not an array of strings is null on its own, and anything
     that is not one JSON object gives a struct of eight nulls.
     """
-    kinds = ", ".join(f"{f}: {'variant' if f == 'category' else 'string'}" for f in RAW.names)
+    kinds = T.StructType([T.StructField(f, T.VariantType() if f == "category" else T.StringType()) for f in RAW.names])
     fields = lambda r: F.struct(*[(string_array(r[f]) if f == "category" else r[f]).alias(f) for f in RAW.names])
-    return F.get(F.transform(F.array(only_element(text, f"struct<{kinds}>")), fields), F.lit(0))
+    return F.get(F.transform(F.array(parse_fields(text, kinds)), fields), F.lit(0))
 
 
 def string_array(value: Column) -> Column:
@@ -171,11 +202,14 @@ def infer_record_schema(texts: DataFrame, text_col: str = "text") -> tuple[T.Str
     Returns the schema and whether a corrupt-record column is needed.
     """
     text = F.col(text_col)
-    entries = F.map_entries(F.from_json(text, "map<string,variant>", JSON_OPTIONS))
-    votes = F.transform(entries, lambda e: F.struct(e["key"].alias("k"), _outer_type(F.schema_of_variant(e["value"])).alias("t")))
-    corrupt = F.array(F.struct(F.lit(None).cast("string").alias("k"), F.lit(CORRUPT_KIND).alias("t")))
+    values = only_element(text, "map<string,variant>")
+    vote = lambda key, kind: F.struct(key.alias("k"), kind.alias("t"))
+    votes = F.transform(F.map_entries(values), lambda e: vote(e["key"], _outer_type(F.schema_of_variant(e["value"]))))
+    # an object that repeats a key inside a value has no variants, only texts
+    texts_only = F.transform(object_keys(text), lambda key: vote(key, F.lit("OBJECT")))
+    corrupt = F.array(vote(F.lit(None).cast("string"), F.lit(CORRUPT_KIND)))
     pairs = (
-        texts.select(F.explode(F.when(is_json_object(text), votes).otherwise(corrupt)).alias("p"))
+        texts.select(F.explode(F.coalesce(votes, texts_only, corrupt)).alias("p"))
         .select("p.k", "p.t")
         .distinct()
         .collect()
@@ -195,9 +229,8 @@ CORRUPT_KIND = "CORRUPT"
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object."""
-    kind = F.schema_of_variant(F.try_parse_json(text))
-    return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
+    """True when the text is one JSON object with nothing before or after it; keys may repeat."""
+    return object_keys(text).isNotNull()
 
 
 def scan_shards_inferred(lines: DataFrame) -> DataFrame:
@@ -224,9 +257,9 @@ def scan_shards_inferred(lines: DataFrame) -> DataFrame:
         "line_id",
         "line",
         is_json_object(F.col("text")).alias("_ok"),
-        *[F.from_json("text", struct, JSON_OPTIONS).alias(f"_r{k}") for k, struct in enumerate(structs)],
+        *[parse_fields(F.col("text"), struct).alias(f"_r{k}") for k, struct in enumerate(structs)],
     )
-    cols = [F.col("line_id")] + [F.when(F.col("_ok"), F.col(f"_r{place[f.name]}")[f.name]).alias(f.name) for f in schema.fields]
+    cols = [F.col("line_id")] + [F.when(F.col("_ok"), F.col(f"_r{place[f.name]}").getField(f.name)).alias(f.name) for f in schema.fields]
     if has_corrupt:
         cols.append(F.when(~F.col("_ok"), F.col("line")).alias("_corrupt_record"))
     return parsed.select(*cols)

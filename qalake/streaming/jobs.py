@@ -15,14 +15,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qalake.operators import classify, similar
+from qalake.functions.urls import canonical_url
+from qalake.operators import classify, crawl, extract, links, similar
 from qalake.operators.clean import clean_questions, clean_stream_questions, complete, tagged
 from qalake.schemas import QUESTION_FIELDS
 from qalake.session import new_run_dir, ship_package
 from qalake.sources.growing import GrowingShards
-from qalake.sources.shards import object_keys, parse_record_lines
+from qalake.sources.shards import parse_record_lines
 from qalake.sources.tables import finished_outputs, is_directory, table_stream_location
-from qalake.sources.topic import decode_messages, decode_value, read_topic_stream
+from qalake.sources.topic import decode_messages, decode_value, malformed, read_topic_stream
 from qalake.streaming import sinks
 
 CLEAN_MESSAGE = (
@@ -78,16 +79,25 @@ def kafka_source(
     return TopicSource("kafka", opts)
 
 
-def table_source(tables_dir: str, table: str = "topic_messages", files_per_trigger: int | None = None) -> TopicSource:
-    """A stored copy of the topic (Parquet with the Kafka columns) replayed as a stream."""
-    opts = {"maxFilesPerTrigger": str(files_per_trigger)} if files_per_trigger else {}
-    return TopicSource("parquet", opts, tables_dir, table)
+#: Bytes of stored files that one micro-batch reads at most; a single larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
 
 
-def folder_source(folder: str, files_per_trigger: int | None = 1) -> TopicSource:
+def _file_limit(files_per_trigger: int | None, batch_bytes: int) -> dict[str, str]:
+    return {"maxFilesPerTrigger": str(files_per_trigger)} if files_per_trigger else {"maxBytesPerTrigger": str(batch_bytes)}
+
+
+def table_source(tables_dir: str, table: str = "topic_messages", files_per_trigger: int | None = None, batch_bytes: int = BATCH_BYTES) -> TopicSource:
+    """A stored copy of the topic (Parquet with the Kafka columns) replayed as a stream.
+
+    A long backlog gives several micro-batches of so many files or, by default, of at most `batch_bytes`.
+    """
+    return TopicSource("parquet", _file_limit(files_per_trigger, batch_bytes), tables_dir, table)
+
+
+def folder_source(folder: str, files_per_trigger: int | None = 1, batch_bytes: int = BATCH_BYTES) -> TopicSource:
     """A folder of Parquet files with the Kafka columns, one micro-batch per file by default."""
-    opts = {"maxFilesPerTrigger": str(files_per_trigger)} if files_per_trigger else {}
-    return TopicSource("parquet", opts, folder)
+    return TopicSource("parquet", _file_limit(files_per_trigger, batch_bytes), folder)
 
 
 # Spark's JSON writer would cut timestamps to milliseconds.
@@ -108,17 +118,6 @@ def stream_clean(messages: DataFrame) -> DataFrame:
     return clean_stream_questions(decode_messages(messages))
 
 
-def malformed(messages: DataFrame) -> F.Column:
-    """A message that is not a question record: null, not UTF-8 JSON, not an object, or no record key."""
-    text = F.col("value").cast("string")
-    known = F.array(*[F.lit(f) for f in QUESTION_FIELDS])
-    return (
-        F.col("value").isNull()
-        | ~F.is_valid_utf8(text)
-        | ~F.coalesce(F.arrays_overlap(object_keys(text), known), F.lit(False))
-    )
-
-
 def message_key(messages: DataFrame) -> F.Column:
     """Resend key: a digest of the value bytes; each null value is its own key."""
     return F.when(
@@ -328,6 +327,65 @@ def run_resumable_clean(spark: SparkSession, source: TopicSource, root: str, sto
     return sinks.read_json_output(spark, root, CLEAN_MESSAGE)
 
 
+# --- pages as the crawler fetches them ----------------------------------------------------------
+
+PAGES = "page_id bigint, url string, fetched_at timestamp_ntz, status int, html string"
+#: A card and a question page belong together if they were fetched within so many days.
+PAIR_DAYS = 7
+#: Pages that are read after one fetched so many days later may be left out.
+LATE_DAYS = 90
+
+
+def page_stream(spark: SparkSession, tables_dir: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stored listing or question pages as they arrive."""
+    path, found = table_stream_location(spark, tables_dir, table)
+    return spark.readStream.schema(PAGES).options(**_file_limit(files_per_trigger, BATCH_BYTES), **found).parquet(path)
+
+
+def run_pages_to_questions(listing: DataFrame, question: DataFrame, root: str, every: str | None = None) -> DataFrame:
+    """Pair question cards with question pages as both arrive, whichever comes first.
+
+    A join of two streams: each side's rows wait in its state until the watermark has passed the last
+    time at which a partner may have been fetched, and are then forgotten.
+    """
+    arrival = lambda rows, name: rows.withColumn(name, F.col("fetched_at").cast("timestamp")).withWatermark(name, f"{LATE_DAYS} days")
+    cards = links.once_per_page(links.followed_cards(extract.extract_listing_cards(listing)))
+    cards = arrival(cards, "card_at").select("card_at", F.col("page_id").alias("card_page_id"), F.col("canonical").alias("url"), "views", "num_answer", "votes", links.solved_text(F.col("solved")).alias("solved"))
+    details = arrival(extract.extract_question_details(question), "detail_at")
+    details = details.select("detail_at", F.col("page_id").alias("detail_page_id"), canonical_url("url").alias("detail_url"), "title", "content", "time", "category")
+    near = F.expr(f"detail_at >= card_at - interval {PAIR_DAYS} days and detail_at <= card_at + interval {PAIR_DAYS} days")
+    pairs = cards.join(details, (F.col("url") == F.col("detail_url")) & near)
+    columns = ["card_page_id", "detail_page_id", "url", *QUESTION_FIELDS]
+    sinks.run_to_end(sinks.start_json(pairs.select(columns), root, processing_time=every))
+    kinds = {"card_page_id": "bigint", "detail_page_id": "bigint", "category": "array<string>"}
+    return sinks.read_json_output(listing.sparkSession, root, ", ".join(f"{c} {kinds.get(c, 'string')}" for c in columns))
+
+
+def run_crawl_sessions(pages: DataFrame, root: str, every: str | None = None) -> DataFrame:
+    """Each site's crawl sessions, and in ROOT/silences each silence that outlasts a session's longest pause.
+
+    Micro-batches write a row per host and hour; sessions are joined from those when they are read, so
+    late pages lengthen or join them as if they had come in time.  A silence is measured against the
+    newest fetch of any site and reported once, while it lasts.
+    """
+    hours = "host string, started_at timestamp_ntz, ended_at timestamp_ntz, fetches bigint, good bigint, rate_limited bigint"
+    silences = "host string, silent_since timestamp_ntz, batch bigint"
+
+    def write_hours(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        crawl.fetches_by_hour(batch).write.mode("overwrite").parquet(f"{root}/hours/batch={batch_id}")
+        last = spark.read.schema(hours).parquet(f"{root}/hours").groupBy("host").agg(F.max("ended_at").alias("silent_since"))
+        newest = last.agg(F.max("silent_since").alias("newest"))
+        silent = last.join(F.broadcast(newest), F.col("newest") - F.col("silent_since") > F.expr(f"make_dt_interval(0, {crawl.PAUSE_HOURS})")).drop("newest")
+        if batch_id:
+            told = spark.read.schema(silences).parquet(f"{root}/silences").where(F.col("batch") < batch_id)
+            silent = silent.join(told, ["host", "silent_since"], "left_anti")
+        silent.write.mode("overwrite").parquet(f"{root}/silences/batch={batch_id}")
+
+    sinks.run_to_end(sinks.start_batches(pages.select("url", "fetched_at", "status"), root, write_hours, processing_time=every))
+    return crawl.crawl_sessions(pages.sparkSession.read.schema(hours).parquet(f"{root}/hours"))
+
+
 # --- shard files arriving in a landing folder --------------------------------------------------
 
 LANDING_SCHEMA = "line_id bigint, line_no bigint, line string, shard string"
@@ -416,6 +474,18 @@ def stream_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_search_index(spark, table_source(tables_dir), new_run_dir(spark, "stream_index"))
 
 
+def stream_pages_to_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Question records while the crawl runs, from the stored listing and question pages read as two streams."""
+    pages = [page_stream(spark, tables_dir, table) for table in ("listing_pages", "question_pages")]
+    return run_pages_to_questions(*pages, new_run_dir(spark, "stream_pairs"))
+
+
+def stream_crawl_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each site's crawl runs began and ended and how much they fetched."""
+    pages = page_stream(spark, tables_dir, "listing_pages").union(page_stream(spark, tables_dir, "question_pages"))
+    return run_crawl_sessions(pages, new_run_dir(spark, "stream_sessions"))
+
+
 def stream_quarantine_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming clean job with malformed messages set aside; returns the quarantine."""
     return run_quarantine(spark, table_source(tables_dir), new_run_dir(spark, "stream_quarantine"))

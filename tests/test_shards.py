@@ -130,9 +130,11 @@ def test_cleaning_plans_stay_in_the_jvm_and_parse_once(spark, sf001):
 
     shard_plan = physical_plan(batch.clean_shards(spark, sf001))
     assert "EvalPython" not in shard_plan and "MapInArrow" not in shard_plan
-    assert shard_plan.count("from_json(") == 1
+    # once for every line, and once more, inside a condition, for lines with numbers as values
+    assert shard_plan.count("from_json(") == 2 and shard_plan.count("THEN from_json(") == 1
     topic_plan = physical_plan(clean.clean_stream_questions(decode_messages(read_table(spark, sf001, "topic_messages"))))
-    assert "EvalPython" not in topic_plan and topic_plan.count("from_json(") == 1
+    assert "EvalPython" not in topic_plan
+    assert topic_plan.count("from_json(") == 2 and topic_plan.count("THEN from_json(") == 1
 
 
 def test_category_is_an_array_of_strings_or_null(spark):
@@ -148,3 +150,39 @@ def test_inference_keeps_keys_that_differ_in_case(spark):
     inferred = shards.scan_shards_inferred(spark.createDataFrame(lines, "line_id long, line string"))
     assert inferred.columns == ["line_id", "LINK", "Link", "link", "n"]
     assert sorted(tuple(r) for r in inferred.collect()) == [(1, '{"x":[1]}', "a", 2, None), (2, None, None, 3, '{"deep":{"er":1}}')]
+
+
+# Made-up lines with what Spark's own reader changes or lets pass.
+NUMBERS = '{"views": 1.50, "votes": 1e3, "num_answer": -0, "title": "a, \\"b\\": 1.50", "content": {"a": 1.50}, "time": 1E400, "solved": false}'
+ODD_LINES = [NUMBERS, '{"title": "a"} garbage', '{"title": "a"},{"title": "b"}', '{"title": "a", "title": "b"}', '{"a": {"x": 1, "x": 2}, "title": "t"}', '{"title": 01}', "[1.5]"]
+
+
+def test_scalars_keep_their_json_text(spark):
+    row = shards.scan_shards_typed(lines_df(spark, [NUMBERS, NUMBERS + " x"])).orderBy("line_id").collect()
+    assert [row[0][f] for f in ("views", "votes", "num_answer", "time", "solved")] == ["1.50", "1e3", "-0", "1E400", "false"]
+    assert row[0]["title"] == 'a, "b": 1.50' and json.loads(row[0]["content"]) == {"a": 1.5}
+    assert set(row[1][1:]) == {None}
+
+
+def test_long_texts_with_many_escapes_keep_their_numbers(spark):
+    line = json.dumps({"content": '"x' * 300_000, "views": 0}).replace('"views": 0', '"views": 2.50')
+    assert shards.scan_shards_typed(lines_df(spark, [line])).first()["views"] == "2.50"
+
+
+def test_inferred_scan_takes_just_one_object_a_line(spark):
+    rows = {r["line_id"]: r for r in shards.scan_shards_inferred(lines_df(spark, ODD_LINES)).collect()}
+    corrupt = {k for k, r in rows.items() if r["_corrupt_record"] is not None}
+    assert corrupt == {2, 3, 6, 7} and all(rows[k]["_corrupt_record"] == ODD_LINES[k - 1] for k in corrupt)
+    assert all(v is None for k in corrupt for f, v in rows[k].asDict().items() if f not in ("line_id", "_corrupt_record"))
+    assert rows[4]["title"] == "b" and rows[5]["title"] == "t" and rows[5]["a"] == '{"x":1,"x":2}'
+
+
+def test_inspected_shard_shows_its_first_lines(spark, scratch):
+    from qalake.plans import batch
+
+    long = '{"title": "%s", "views": 3}' % ("long " * 20)
+    lines = lines_df(spark, [long, "broken"] + ['{"title": "t", "views": 1}'] * 30).unionByName(lines_df(spark, ['{"other": 1}'], "b-1-2.json"))
+    lines.write.parquet(f"{scratch}/shard_lines.parquet")
+    shown = batch.inspect_json_shard(spark, scratch)
+    assert shown.columns == ["title", "views", "_corrupt_record"] and shown.count() == 20
+    assert [tuple(r) for r in shown.limit(2).collect()] == [("long long long lo...", "3", "NULL"), ("NULL", "NULL", "broken")]

@@ -198,3 +198,21 @@ def test_earliest_resend_wins_across_batches_and_restarts(spark, scratch):
         spark.createDataFrame([row], TOPIC).coalesce(1).write.mode("append").parquet(folder)
         kept = jobs.run_dedupe(spark, jobs.folder_source(folder), root)
     assert [r["offset"] for r in kept.collect()] == [2]
+
+
+def test_a_backlog_gives_several_batches_with_one_file_each(spark, scratch):
+    """Stored topics are read in micro-batches of bounded size, and no message is lost."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    values = spark.range(600).select(F.concat(F.lit('{"title": "'), F.sha2(F.col("id").cast("string"), 256), F.lit('"}')).cast("binary").alias("value"), "id")
+    messages = values.select(F.lit(None).cast("binary").alias("key"), "value", F.lit("question_feed").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit("2024-12-01").cast("timestamp_ntz").alias("timestamp"), F.lit(0).alias("timestampType"))
+    messages.repartition(6).write.parquet(f"{scratch}/topic_messages.parquet")
+    largest = max(f.stat().st_size for f in os.scandir(f"{scratch}/topic_messages.parquet"))
+    source = jobs.table_source(scratch, batch_bytes=2 * largest + 100)
+    found = jobs.run_clean(spark, source, f"{scratch}/out", files_per_batch=1)
+    assert sorted(r.offset for r in found.select("offset").collect()) == list(range(600))
+    batches = [f for f in os.listdir(f"{scratch}/out/checkpoint/commits") if f.isdigit()]
+    files = [f for f in os.listdir(f"{scratch}/out/data") if f.startswith("part-")]
+    assert len(files) == len(batches) >= 3
