@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from qalake.llm.words import hash_words, scramble, slices
 from qalake.session import new_run_dir, ship_package, stored
+from qalake.sources.files import FileAccess
 
 #: Stands for the end of a text, which also comes before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -63,9 +64,9 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, np.cumsum(sizes), END), sizes + 1
 
 
-def _save(folder: str, **arrays: np.ndarray) -> str:
+def _save(files: FileAccess, folder: str, **arrays: np.ndarray) -> str:
     """Write arrays under a name of their own, so that a repeated task can't disturb another."""
-    target, root = fs.FileSystem.from_uri(folder)
+    target, root = files(folder)
     target.create_dir(root, recursive=True)
     name = uuid.uuid4().hex
     for key, array in arrays.items():
@@ -75,15 +76,29 @@ def _save(folder: str, **arrays: np.ndarray) -> str:
 
 
 @lru_cache(maxsize=100_000)
-def _mapped(path: str, key: str) -> np.ndarray:
-    """An array of the model, mapped into memory; a store without local paths is copied once."""
-    source, name = fs.FileSystem.from_uri(f"{path}.{key}.npy")
-    if not isinstance(source, fs.LocalFileSystem):
-        with source.open_input_stream(name) as stream, tempfile.NamedTemporaryFile(delete=False) as copy:
-            while block := stream.read(1 << 20):
-                copy.write(block)
-        name = copy.name
-    return np.load(name, mmap_mode="r")
+def _mapped(files: FileAccess, path: str, key: str) -> np.ndarray:
+    """An array of the model, mapped into memory; a store without local paths is copied once.
+
+    The mapping outlives its file handle, so models of any number of parts need no open files, and
+    a copy's name is gone as soon as it is mapped.
+    """
+    source, name = files(f"{path}.{key}.npy")
+    if isinstance(source, fs.LocalFileSystem):
+        return _map(name)
+    with source.open_input_stream(name) as stream, tempfile.NamedTemporaryFile() as copy:
+        while block := stream.read(1 << 20):
+            copy.write(block)
+        copy.flush()
+        return _map(copy.name)
+
+
+def _map(name: str) -> np.ndarray:
+    with pa.memory_map(name) as file:
+        np.lib.format.read_magic(file)
+        _, _, kind = np.lib.format.read_array_header_1_0(file)
+        start = file.tell()
+        file.seek(0)
+        return np.frombuffer(file.read_buffer(), kind, offset=start)
 
 
 def _discounts(numbers: list[int]) -> list[float]:
@@ -140,6 +155,7 @@ class KneserNeyModel:
     words: list[str] = field(default_factory=list)
     offsets: list[int] = field(default_factory=lambda: [0])
     levels: list[Level] = field(default_factory=list)
+    files: FileAccess = field(default_factory=FileAccess)
 
     @property
     def vocabulary(self) -> int:
@@ -155,7 +171,7 @@ class KneserNeyModel:
         borders = np.searchsorted(self.part_of(hashes), np.arange(self.parts + 1))
         for k, (a, b) in enumerate(zip(borders, borders[1:])):
             if a < b and self.offsets[k + 1] > self.offsets[k]:
-                known = _mapped(self.words[k], "hashes")
+                known = _mapped(self.files, self.words[k], "hashes")
                 at = np.minimum(np.searchsorted(known, hashes[a:b]), len(known) - 1)
                 found[a:b] = np.where(known[at] == hashes[a:b], at + self.offsets[k], -1)
         return found
@@ -166,7 +182,7 @@ class KneserNeyModel:
         part = np.searchsorted(self.offsets, numbers, "right") - 1
         for k in np.unique(part[numbers >= 0]):
             own = np.flatnonzero((part == k) & (numbers >= 0))
-            values[own] = _mapped(paths[k], key)[numbers[own] - self.offsets[k]]
+            values[own] = _mapped(self.files, paths[k], key)[numbers[own] - self.offsets[k]]
         return values
 
     def gram_part(self, grams: np.ndarray) -> np.ndarray:
@@ -180,11 +196,11 @@ class KneserNeyModel:
         borders = np.searchsorted(part[order], np.arange(self.parts + 1))
         for k, (a, b) in enumerate(zip(borders, borders[1:])):
             if a < b and paths[k]:
-                known, own = _mapped(paths[k], index), order[a:b]
+                known, own = _mapped(self.files, paths[k], index), order[a:b]
                 at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
                 same = known[at] == keys[own]
                 for out, value in zip(found, values):
-                    out[own[same]] = _mapped(paths[k], value)[at[same]]
+                    out[own[same]] = _mapped(self.files, paths[k], value)[at[same]]
         return found
 
     def grams(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -245,14 +261,14 @@ def _packed(part: np.ndarray, keys: np.ndarray, counts: np.ndarray, parts: int)
 def train(docs: DataFrame, text_column: str = "text", parts: int | None = None, order: int = 2) -> KneserNeyModel:
     """Count all words and runs of up to `order` words of whole texts; a null text is empty.
 
-    `parts` cuts the model into so many files of each kind (the number of shuffle partitions if not
-    given).  Raises ValueError beyond 4 billion different words.
+    `parts` cuts the model into so many files of each kind.  If not given, they are as many as the
+    shuffle partitions or the splits of the input, so a larger corpus gives more parts, not larger ones.  Raises ValueError beyond 4 billion different words.
     """
     spark = docs.sparkSession
     ship_package(spark)
     folder = new_run_dir(spark, "kneser-ney")
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
-    model = KneserNeyModel(parts or int(spark.conf.get("spark.sql.shuffle.partitions")), order)
+    model = KneserNeyModel(parts or max(int(spark.conf.get("spark.sql.shuffle.partitions")), texts.rdd.getNumPartitions()), order)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _Counter()
@@ -263,7 +279,7 @@ def train(docs: DataFrame, text_column: str = "text", parts: int | None = None,
 
     def merge_words(part: int, table: pa.Table) -> dict:
         hashes, counts = _summed(_arrays(table, "keys", "<u8"), [c.astype(np.int64) for c in _arrays(table, "counts", "<u4")])
-        return {"part": pa.array([part], pa.int32()), "path": [_save(folder, hashes=hashes, counts=counts)], "n": [len(hashes)], "tokens": [int(counts.sum())]}
+        return {"part": pa.array([part], pa.int32()), "path": [_save(model.files, folder, hashes=hashes, counts=counts)], "n": [len(hashes)], "tokens": [int(counts.sum())]}
 
     packed = "part int, keys binary, counts binary"
     words = {r["part"]: r for r in stored(_by_part(texts.mapInArrow(count_words, packed), merge_words, "part int, path string, n long, tokens long"), "words").collect()}
@@ -303,7 +319,7 @@ def train(docs: DataFrame, text_column: str = "text", parts: int | None = None,
             shorter = list(packed_grams(*_distinct(grams[1:], np.ones(len(keys), np.int64))[1:])) if n > 1 else []
             parts, runs, amounts = zip((-1, None, None), *shorter)
             none = [None] * len(shorter)
-            return {"part": pa.array(parts, pa.int32()), "keys": pa.array(runs, pa.binary()), "counts": pa.array(amounts, pa.binary()), "source": pa.array([part, *none], pa.int32()), "path": pa.array([_save(folder, **arrays), *none], pa.string()), "numbers": pa.array([[*_spectrum(counts), len(counts), int(counts.sum())], *none], pa.list_(pa.int64()))}
+            return {"part": pa.array(parts, pa.int32()), "keys": pa.array(runs, pa.binary()), "counts": pa.array(amounts, pa.binary()), "source": pa.array([part, *none], pa.int32()), "path": pa.array([_save(model.files, folder, **arrays), *none], pa.string()), "numbers": pa.array([[*_spectrum(counts), len(counts), int(counts.sum())], *none], pa.list_(pa.int64()))}
 
         return merge
 

@@ -25,6 +25,10 @@ UNKNOWN = "und"
 LETTER = r"\p{L}"
 DIMENSIONS = 4096
 SAMPLE_PER_LANGUAGE = 500
+#: A text in no known language is less than this part as close to any as nearly all documents are to their own.
+CLOSENESS = 0.8
+#: Shorter texts have too few letters to be turned away.
+JUDGED_CHARACTERS = 100
 
 #: Closely related languages by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
@@ -98,10 +102,14 @@ class LanguageModel:
     languages: dict[str, list[str]]
     pairs: list[tuple[str, str]]
     weights: np.ndarray = field(repr=False)
+    centres: np.ndarray = field(repr=False)
+    least: float
 
-    def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language of each text and how sure the closest decision was, from 0 to 1."""
+    def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The language of each text, how sure the closest decision was, from 0 to 1, and whether the
+        text is close enough to any known language for that to mean something."""
         x = shares(column)
+        known = (x @ self.centres.T).max(axis=1) >= self.least
         margins = x @ self.weights[:, :-1].T + self.weights[:, -1]
         sure = 1 / (1 + np.exp(-2 * np.abs(margins)))
         column_of = {pair: len(self.families) + k for k, pair in enumerate(self.pairs)}
@@ -117,7 +125,19 @@ class LanguageModel:
             names.append(name)
             own = [sure[i, column_of[pair]] for pair in combinations(languages, 2) if name in pair]
             scores[i] = min([sure[i, k] if len(self.families) > 1 else 1.0, *own])
-        return names, scores
+        return names, scores, known
+
+
+def _centres(x: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, float]:
+    """The mean features of each language, and how close a text must be to one of them.
+
+    The bound comes from a fifth of the documents, which the means then leave out.
+    """
+    held = np.arange(len(names)) % 5 == 4
+    means = np.stack([x[~held & (names == name)].mean(axis=0) if (~held & (names == name)).any() else x[names == name].mean(axis=0) for name in sorted(set(names.tolist()))])
+    means /= np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-9)
+    closeness = (x[held] @ means.T).max(axis=1) if held.any() else np.zeros(1)
+    return means, CLOSENESS * float(np.quantile(closeness, 0.01))
 
 
 def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
@@ -154,24 +174,25 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
     for a, b in pairs:
         own = (names == a) | (names == b)
         weights.append(fit_svm(x[own], names[own] == a))
-    return LanguageModel(families, languages, pairs, np.array(weights))
+    return LanguageModel(families, languages, pairs, np.array(weights), *_centres(x, names))
 
 
 def language_of(spark: SparkSession, model: LanguageModel | None, text: Column) -> Column:
-    """A text's `lang` and `score` (0 to 1).
+    """A text's `lang`, `score` (0 to 1) and whether it is in a `known` language at all.
 
     Texts that are null or have no letter are `und` with score 0, as is everything without a model.
     """
     ship_package(spark)
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("known"))
     if model is None:
         return unknown
     shared = spark.sparkContext.broadcast(model)  # a fixed number of weights per language
 
-    @F.pandas_udf("struct<lang:string,score:double>")
+    @F.pandas_udf("struct<lang:string,score:double,known:boolean>")
     def predict(texts: pd.Series) -> pd.DataFrame:
         found = [shared.value.predict(pa.array(texts.iloc[k : k + 500], pa.string(), from_pandas=True)) for k in range(0, len(texts), 500)]
-        return pd.DataFrame({"lang": [name for names, _ in found for name in names], "score": [s for _, scores in found for s in scores]})
+        names, scores, known = ([x for part in column for x in part] for column in zip(*found)) if found else ([], [], [])
+        return pd.DataFrame({"lang": names, "score": scores, "known": np.array(known, bool) | (texts.str.len().to_numpy() < JUDGED_CHARACTERS)})
 
     text = text.cast("string")
     return F.when(text.rlike(LETTER), predict(text)).otherwise(unknown)
@@ -184,7 +205,10 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_column: str = "t
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, text_column: str = "text") -> DataFrame:
-    """The documents with a language, columns unchanged; without a model, all that have letters."""
+    """The documents in a language of the model, columns unchanged; without a model, all that have letters.
+
+    Null texts, texts without a letter and those far from every known language are left out.
+    """
     if model is None:
         return docs.where(F.col(text_column).cast("string").rlike(LETTER))
-    return docs.where(language_of(docs.sparkSession, model, F.col(text_column))["lang"] != UNKNOWN)
+    return docs.where(language_of(docs.sparkSession, model, F.col(text_column))["known"])

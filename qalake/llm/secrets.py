@@ -31,10 +31,16 @@ _PAIR = re.compile(
     r"""(?<![\w$.-])(["']?)(?P<name>[A-Za-z_$][\w$.-]*+)\1(?:(?<=["'])[\x20\t]*+\])?+"""
     rf"""(?:[?!]?[\x20\t]*+:[\x20\t]*+(?P<type>{_TYPE}(?:[\x20\t]*+\|[\x20\t]*+{_TYPE})*+)(?:[\x20\t]*+=[\x20\t]*+(?=["'])|[\x20\t]++=[\x20\t]++)"""
     r"""|[\x20\t]*+(?::=|=>|[:=])[\x20\t]*+)"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>[^\s"'`,;(){}\[\]]++))"""
+    r"""(?:\"{3}(?P<block>(?:[^"\\]|\\.|"(?!""))*+)\"{3}|'{3}(?P<text>(?:[^'\\]|\\.|'(?!''))*+)'{3}|`(?P<tick>(?:[^`\\]|\\.)*+)`"""
+    r"""|"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>[^\s"'`,;(){}\[\]]++))"""
 )
+#: A further part of a literal that is put together with +.
+_MORE = re.compile(r"""["']\s*+\+\s*+(["'])(?P<part>(?:(?!\1)[^\\\n]|\\.)*+)(?=\1)""")
+_ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][\w.:-]*+)(?:\s[^<>]*+)?>(?P<value>[^<>]++)</(?P=name)>")
 _NAME = re.compile(r"[A-Za-z_$][\w$.-]*")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
+#: Code that fetches or makes a value, and so holds none: a call, a subscript or an attribute.
+_CODE = re.compile(r"[A-Za-z_]\w*+(?:\.[A-Za-z_]\w*+)*+[(\[]|(?:[A-Za-z_]+\.)+[A-Za-z_]+(?![\w.+/=-])")
 #: How much each part of a name says that its value is secret.
 SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "credential": 3, "credentials": 3, "apikey": 3, "token": 2, "private": 1, "auth": 1, "access": 1, "api": 1, "key": 1, "signing": 1, "encryption": 1}
 _PLACEHOLDER = re.compile(r"(?i)\$\{|\{\{|^<.*>$|%\(|example|changeme|placeholder|redacted|your[_-]|^(.)\1*$|^(?:true|false|null|none|undefined)$")
@@ -55,29 +61,29 @@ def literal_score(literal: str) -> int:
 
 def sensitive_literals(text: str, threshold: int = 5) -> set[tuple[int, int]]:
     """Start and end of the literals whose best name and own looks together reach the threshold."""
-    literals: dict[str, list[tuple[int, int]]] = {}
-    uses: list[tuple[str, str]] = []
-    found: list[tuple[str, tuple[int, int]]] = []
+    literals: list[tuple[str, int, int, str]] = []
+    sources: dict[str, list[str]] = {}
     for m in _PAIR.finditer(text):
         name, kind = m["name"], m.lastgroup
         if kind == "bare" and _NAME.fullmatch(m["bare"]):
-            uses.append((name, m["bare"]))
+            sources.setdefault(name, []).append(m["bare"])
         elif m[kind]:
-            found.append((name, m.span(kind)))
-            literals.setdefault(name, []).append(m.span(kind))
-    # Walk from each name to those it was copied from; every name is visited once per start.
-    sources: dict[str, set[str]] = {}
-    for name, source in uses:
-        sources.setdefault(name, set()).add(source)
-    for name in [n for n in sources if name_score(n)]:
-        seen, waiting = {name}, list(sources[name])
+            literal, end = m[kind], m.end(kind)
+            while kind in ("double", "single") and (more := _MORE.match(text, end)):
+                literal, end = literal + more["part"], more.end("part")
+            literals.append((name, m.start(kind), end, literal))
+    if "</" in text:
+        literals += [(m["name"], *m.span("value"), m["value"]) for m in _ELEMENT.finditer(text)]
+    # From the most telling names back to those they were copied from: the first visit of a name is its best.
+    best: dict[str, int] = {}
+    for start in sorted({*sources, *(name for name, *_ in literals)}, key=name_score, reverse=True):
+        waiting = [start]
         while waiting:
-            source = waiting.pop()
-            if source not in seen:
-                seen.add(source)
-                found += [(name, span) for span in literals.get(source, ())]
-                waiting += sources.get(source, ())
-    return {(a, b) for name, (a, b) in found if (named := name_score(name)) and (looks := literal_score(text[a:b])) and named + looks >= threshold}
+            name = waiting.pop()
+            if name not in best:
+                best[name] = name_score(start)
+                waiting += sources.get(name, ())
+    return {(a, b) for name, a, b, literal in literals if best[name] and (looks := literal_score(literal)) and best[name] + looks >= threshold}
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int, int]]:
@@ -88,19 +94,19 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int, int]]:
     if "AKIA" in text:
         spans += [("access", m.start(), m.end(), m.start()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [("hex", m.start(), m.end(), m.start()) for m in HEX.finditer(text)]
-    if ":" in text or "=" in text:
+    if ":" in text or "=" in text or "</" in text:
         spans += [("literal", a, b, a) for a, b in sensitive_literals(text)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def masked(text: str | None) -> str | None:
-    """The text with every secret value replaced; names and syntax around it stay."""
+    """The text with every secret value replaced; names, syntax and code that fetches a value stay."""
     out, at = [], 0
     spans = secret_spans(text)
     # In `password: string = "…"` the shape of an assignment takes the type for the value.
     types = {m.start("type") for m in _PAIR.finditer(text) if m["type"]} if any(s[0] == "assign" for s in spans) else ()
     for kind, _, end, value in sorted(spans, key=lambda s: s[3]):
-        if kind == "assign" and value in types:
+        if kind == "assign" and (value in types or text[value - 1] not in "\"'" and _CODE.match(text, value)):
             continue
         if value >= at:
             out += [text[at:value], MASK]

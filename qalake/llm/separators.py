@@ -12,11 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qalake.session import ship_package, stored
+from qalake.sources.files import FileAccess
 
 BLOCK_TOKENS = 8 << 20
 
@@ -30,6 +30,7 @@ def count_tokens(files: DataFrame, end_id: int, id_type: str = "<u2", block_toke
     bytes after the last whole token are left out.  Other columns are not carried.
     """
     ship_package(files.sparkSession)
+    access = FileAccess()
     width = np.dtype(id_type).itemsize
     sized = files.groupBy("path").agg(F.max("length").alias("length")).select("path", (F.col("length") / width).cast("long").alias("total")).where("total > 0")
     blocks = sized.select("path", "total", F.explode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(block_tokens).cast("long"))).alias("begin"))
@@ -37,7 +38,7 @@ def count_tokens(files: DataFrame, end_id: int, id_type: str = "<u2", block_toke
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, total, begin in zip(*(batch.column(c).to_pylist() for c in ("path", "total", "begin"))):
-                source, name = fs.FileSystem.from_uri(path)
+                source, name = access(path)
                 with source.open_input_file(name) as file:
                     file.seek(begin * width)
                     ids = np.frombuffer(file.read(min(block_tokens, total - begin) * width), id_type)

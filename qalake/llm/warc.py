@@ -17,12 +17,12 @@ from datetime import datetime, timezone
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qalake.llm.words import slices
 from qalake.session import new_run_dir, ship_package, stored
+from qalake.sources.files import FileAccess
 
 READ_BYTES = 1 << 16
 _PAGE = "urn:page:"
@@ -135,7 +135,7 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = 0, id_column: str
     """
     spark = pages.sparkSession
     ship_package(spark)
-    folder = new_run_dir(spark, "archives")
+    folder, files = new_run_dir(spark, "archives"), FileAccess()
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(html_column).cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_column).alias("id"), F.coalesce(F.col(url_column).cast("string"), F.lit("")).alias("url"), payload.alias("payload"))
@@ -146,7 +146,7 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = 0, id_column: str
     planned = rows.join(revisits, ["id", "digest"], "left").select(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id"), "url", "payload", F.col("refers_to").cast("string"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, root = fs.FileSystem.from_uri(folder)
+        target, root = files(folder)
         target.create_dir(root, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.gz"
         n = 0
@@ -168,13 +168,14 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     `payload`, null for revisits.
     """
     ship_package(archives.sparkSession)
+    files = FileAccess()
     columns = {"page_id": pa.string(), "url": pa.string(), "record_type": pa.string(), "refers_to": pa.string(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "verified": pa.bool_()}
     columns |= {"payload": pa.binary()} if payloads else {}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                source, name = fs.FileSystem.from_uri(path)
+                source, name = files(path)
                 with source.open_input_stream(name, compression=None) as stream:
                     rows, size = [], 0
                     for record in read_records(stream):
