@@ -16,7 +16,7 @@ from qalake.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents whose language can't be told: null texts and those without letters."""
+    """Leave out documents in no language of the labelled ones, and those without letters."""
     return language.keep_identified(docs, language.train(docs))
 
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from qalake.sources.files import FileAccess
 from qalake.sources.shards import SHARD_SUFFIX
 
 #: Bytes of new text that one task reads.
@@ -42,12 +43,13 @@ class GrowingShards(DataSource):
 class _Reader(DataSourceStreamReader):
     def __init__(self, folder: str):
         self.folder = folder
+        self.files = FileAccess()
 
     def initialOffset(self) -> dict:
         return {}
 
     def latestOffset(self) -> dict:
-        files, root = fs.FileSystem.from_uri(self.folder)
+        files, root = self.files(self.folder)
         found = files.get_file_info(fs.FileSelector(root, allow_not_found=True))
         return {f.base_name: f.size for f in sorted(found, key=lambda f: f.base_name) if f.is_file and f.base_name.endswith(SHARD_SUFFIX)}
 
@@ -65,7 +67,7 @@ class _Reader(DataSourceStreamReader):
         return [InputPartition(blocks) for blocks in tasks]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(self.folder)
+        files, root = self.files(self.folder)
         for name, start, stop in partition.value:
             with files.open_input_file(f"{root}/{name}") as file:
                 lines = lines_ending_in(file, start, stop)
