@@ -25,8 +25,8 @@ UNKNOWN = "und"
 LETTER = r"\p{L}"
 DIMENSIONS = 4096
 SAMPLE_PER_LANGUAGE = 500
-#: A text in no known language is less than this part as close to any as nearly all documents are to their own.
-CLOSENESS = 0.8
+#: A text in no known language is not even half as close to any as nearly all documents are to their own.
+CLOSENESS = 0.5
 #: Shorter texts have too few letters to be turned away.
 JUDGED_CHARACTERS = 100
 
