@@ -10,6 +10,7 @@ from qalake.functions.tags import first_tag
 from qalake.functions.text import parse_count, strip_html_batch, strip_html_stream
 from qalake.operators import clean, sync, tags, validate
 from qalake.operators.rows import limit_rows, preview_rows
+from qalake.operators.tag_groups import group_tags
 from qalake.schemas import CLEAN, QUESTION_FIELDS
 from qalake.session import new_run_dir, stored
 from qalake.sources import shards
@@ -108,6 +109,13 @@ def tag_co_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.companion_tags(clean_shards(spark, tables_dir))
 
 
+def tag_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of related tags, to browse them by subject: those often used on the same clean questions."""
+    lists = stored(clean_shards(spark, tables_dir).select("category"), "tag_lists")
+    used = tags.distinct_tags(lists).where("category is not null").toDF("tag")
+    return group_tags(used, stored(tags.companion_tags(lists).select("tag", "companion", "questions"), "tag_pairs"))
+
+
 def tag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean questions per tag and month of the asked time."""
     return tags.tag_trends(clean_shards(spark, tables_dir))
