@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qalake.llm.graph import add_least
 from qalake.session import stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -71,13 +72,12 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         F.monotonically_increasing_id().alias("row"),
     )
     recipes = stored(recipes, "recipes")
-    first = F.min(F.struct((-F.col("size")).alias("size"), F.col("id").isNull().alias("none"), "id", "row"))
-    groups = recipes.groupBy("recipe").agg(first.alias("first"), F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe").select(
+    order = F.struct((-F.col("size")).alias("size"), F.col("id").isNull().alias("none"), "id", "row")
+    return add_least(recipes, "recipe", order, F.col("row")).select(
         F.col("id").alias(id_column),
-        F.col("first.id").alias("keep_id"),
+        F.col("least.id").alias("keep_id"),
         "group_size",
-        (F.col("row") == F.col("first.row")).alias("kept"),
+        (F.col("row") == F.col("least.row")).alias("kept"),
         "text_sha256",
     )
 

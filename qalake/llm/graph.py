@@ -6,11 +6,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qalake.session import stored
 
+#: Parts into which the rows of each key are dealt, so that no task meets all rows of a frequent one.
+SLICES = 1000
+
+
+def add_least(rows: DataFrame, key: str, value: Column, spread: Column) -> DataFrame:
+    """`rows` with `least`, the least `value` among those of the same `key`, and their number `group_size`.
+
+    `spread` deals a key's rows over the slices and must not change when it is computed again.  Rows
+    with a null key are left out.
+    """
+    sliced = rows.withColumn("__slice", F.pmod(F.xxhash64(spread), F.lit(SLICES)))
+    parts = sliced.groupBy(key, "__slice").agg(F.min(value).alias("least"), F.count("*").alias("group_size"))
+    whole = Window.partitionBy(key)  # at most one row per slice
+    totals = parts.select(key, "__slice", F.min("least").over(whole).alias("least"), F.sum("group_size").over(whole).alias("group_size"))
+    return sliced.join(totals, [key, "__slice"]).drop("__slice")
+
 
 def components(edges: DataFrame) -> DataFrame:
     """`node` and `root`, the smallest node it is connected with, for the nodes of edges (`a`, `b`).
@@ -19,7 +35,7 @@ def components(edges: DataFrame) -> DataFrame:
     the smaller, until nothing changes; the number of rounds grows with the logarithm of the graph.
     Roots themselves are left out, as are edges from a node to itself.
     """
-    star = lambda rows, least: rows.groupBy("a").agg(F.min("b").alias("least")).select("a", least.alias("least")).join(rows, "a")
+    star = lambda rows, least: add_least(rows, "a", F.col("b"), F.col("b")).withColumn("least", least)
     edges = stored(edges.where("a <> b").selectExpr("greatest(a, b) as a", "least(a, b) as b").distinct(), "edges")
     before = None
     while True:

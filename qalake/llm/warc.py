@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qalake.llm.graph import add_least
 from qalake.llm.words import slices
 from qalake.session import new_run_dir, ship_package, stored
 from qalake.sources.files import FileAccess
@@ -141,8 +142,7 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = 0, id_column: str
     rows = pages.select(F.col(id_column).alias("id"), F.coalesce(F.col(url_column).cast("string"), F.lit("")).alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     digests = rows.where(F.octet_length("payload") >= min_revisit_bytes).select("id", "digest")
-    firsts = digests.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = digests.join(firsts, "digest").where("id > refers_to").distinct()
+    revisits = add_least(digests, "digest", F.col("id"), F.col("id")).where("id > least").select("id", "digest", F.col("least").alias("refers_to")).distinct()
     planned = rows.join(revisits, ["id", "digest"], "left").select(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id"), "url", "payload", F.col("refers_to").cast("string"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
