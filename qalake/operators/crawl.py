@@ -104,6 +104,13 @@ def merge_latest(target: DataFrame | None, updates: DataFrame) -> DataFrame:
     )
 
 
+def newer_versions(target: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows of `updates` with new keys or a newer fetch than `target` has; both shaped like `latest_versions`."""
+    known = target.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("known"))
+    newer = F.col("known").isNull() | (F.struct("fetched_at", "page_id") > F.col("known"))
+    return updates.join(known, "url", "left").where(newer).drop("known")
+
+
 def page_fetches(details: DataFrame) -> DataFrame:
     """What the edit history needs of each fetch of a question page, under its canonical url."""
     return details.select(

@@ -190,20 +190,33 @@ def crawl_fetch_status_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return crawl.fetch_status_report(listing_pages(spark, tables_dir), question_pages(spark, tables_dir))
 
 
+#: Merges between two complete tables of current page versions; those between store only what changed.
+FOLD_EVERY = 20
+
+
 def latest_question_pages(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Upsert all good question pages into a table of current versions.
 
-    The target is a folder of versions of the table.  A merge reads the newest
-    finished one, adds the batch and writes the next, so readers never see half
-    a merge and merging a batch again changes nothing.
+    The target is a folder of merges.  Each adds the pages that are new or newer than the stored
+    ones, every `FOLD_EVERY`-th the whole table; readers take the last whole table and what came
+    after it.  They never see half a merge, an interrupted one doesn't stand in the way of the
+    next, and merging a batch again changes nothing.
     """
     root = target_dir or new_run_dir(spark, "question_versions")
     batch = crawl.latest_versions(details(spark, tables_dir))
-    finished = finished_outputs(spark, f"{root}/v*")
-    merged = crawl.merge_latest(spark.read.schema(batch.schema).parquet(finished[-1]) if finished else None, batch)
-    path = f"{root}/v{len(finished):09d}"
-    merged.write.parquet(path)
-    return spark.read.schema(merged.schema).parquet(path).select("url", "page_id", "fetched_at", "title", "time", "category")
+
+    def current(merges: list[str]) -> DataFrame:
+        last = max((k for k, path in enumerate(merges) if path.endswith("-whole")), default=0)
+        return spark.read.schema(batch.schema).parquet(*merges[last:])
+
+    merges = finished_outputs(spark, f"{root}/v*")
+    name = f"{root}/v{len(merges):09d}-{uuid.uuid4().hex}"
+    if len(merges) % FOLD_EVERY == 0:
+        crawl.merge_latest(current(merges) if merges else None, batch).write.parquet(f"{name}-whole")
+    else:
+        crawl.newer_versions(current(merges), batch).write.parquet(name)
+    table = crawl.merge_latest(None, current(finished_outputs(spark, f"{root}/v*")))
+    return table.select("url", "page_id", "fetched_at", "title", "time", "category")
 
 
 # --- the crawler's outputs -------------------------------------------------------------------

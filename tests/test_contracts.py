@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from qalake.functions.text import parse_count
@@ -29,16 +30,23 @@ def test_quarantine_returns_stored_values(spark, sf001):
         assert r["raw"] == (None if message["value"] is None else bytes(message["value"]).decode("utf-8", "replace"))
 
 
-def test_question_versions_merge_into_the_stored_table(spark, sf0001, scratch):
+@pytest.mark.parametrize("fold_every", [2, 20])
+def test_question_versions_merge_into_the_stored_table(spark, sf0001, scratch, monkeypatch, fold_every):
+    monkeypatch.setattr(crawl, "FOLD_EVERY", fold_every)
     pages = spark.read.parquet(f"{sf0001}/question_pages.parquet")
     for half in (0, 1):
         pages.where(F.col("page_id") % 2 == half).write.parquet(f"{scratch}/{half}/question_pages.parquet")
     whole = sorted(crawl.latest_question_pages(spark, sf0001).select("url", "page_id").collect())
     for order in ((0, 1), (1, 0, 1)):
         target = os.path.join(scratch, f"target{len(order)}")
+        os.makedirs(f"{target}/v000000000-interrupted")  # a merge that never finished
         for half in order:
             merged = crawl.latest_question_pages(spark, f"{scratch}/{half}", target)
         assert sorted(merged.select("url", "page_id").collect()) == whole
+    last = max(path for path in os.listdir(target) if path.startswith("v000000002"))
+    assert last.endswith("-whole") == (fold_every == 2)
+    if fold_every == 20:
+        assert spark.read.parquet(f"{target}/{last}").count() == 0  # the repeated half changed nothing
 
 
 def test_a_line_holds_exactly_one_object(spark):
