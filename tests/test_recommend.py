@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from qalake.operators import recommend, similar
 
@@ -61,3 +62,22 @@ def test_similar_titles_score_like_an_exhaustive_search(spark, scratch, monkeypa
         assert sorted(own) == list(range(1, len(best) + 1)) and len({k for k, _ in own.values()}) == len(own)
         for rank, (k, s) in own.items():
             assert math.isclose(s, score(t, k)) and s >= 0.9 * best[rank - 1] - 1e-9
+
+
+def test_titles_of_common_words_are_listed_under_few_questions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(similar, "LONGEST_LIST", 10)
+    rng = random.Random(7)
+    words = [f"w{k}" for k in range(12)]
+    stored = [(k, " ".join(rng.sample(words, 3)) + f" own{k}", "2020") for k in range(600)]
+    folder = os.path.join(scratch, "index")
+    similar.index_titles(spark.createDataFrame(stored, "line_id long, title string, time string"), folder)
+    groups = spark.read.parquet(f"{folder}/groups").groupBy("key").agg(F.count("*").alias("listed"))
+    assert groups.agg(F.max("listed")).first()[0] <= 10
+    asked = spark.createDataFrame([(0, k, " ".join(rng.sample(words, 5))) for k in range(40)], "partition int, offset long, title string")
+    found = similar.similar_questions(asked, folder).groupBy("offset").agg(F.sort_array(F.collect_list("score"), asc=False).alias("scores"))
+    held = Counter(w for _, t, _ in stored for w in t.split())
+    weight = lambda shared: sum(math.log(600 / held[w]) for w in shared)
+    titles = {r.offset: set(r.title.split()) for r in asked.collect()}
+    for r in found.collect():
+        best = sorted((weight(titles[r.offset] & set(t.split())) for _, t, _ in stored), reverse=True)[:5]
+        assert all(own >= 0.9 * other - 1e-9 for own, other in zip(r.scores, best, strict=True))
