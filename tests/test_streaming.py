@@ -216,3 +216,14 @@ def test_a_backlog_gives_several_batches_with_one_file_each(spark, scratch):
     batches = [f for f in os.listdir(f"{scratch}/out/checkpoint/commits") if f.isdigit()]
     files = [f for f in os.listdir(f"{scratch}/out/data") if f.startswith("part-")]
     assert len(files) == len(batches) >= 3
+
+
+def test_one_file_per_micro_batch_keeps_the_micro_batches_small(spark, scratch, monkeypatch):
+    import glob
+
+    monkeypatch.setattr(jobs, "ONE_FILE_BYTES", 1)
+    stored = spark.read.parquet(replay(spark, scratch))
+    stored.repartition(3).write.parquet(f"{scratch}/tables/topic_messages.parquet")
+    out = jobs.stream_clean_to_object_store(spark, f"{scratch}/tables", f"{scratch}/store")
+    assert out.count() == stored.count()
+    assert len(glob.glob(f"{scratch}/store/data/part-*")) == 3
