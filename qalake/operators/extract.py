@@ -95,21 +95,22 @@ def details_of_page(html: str, digest: bool = False):
     )
 
 
-# Pages handled per output batch, so a large input batch never builds all its rows at once.
-PAGES_PER_SLICE = 500
+# Text of the pages handled per output batch, so a large input batch never builds all its rows at once.
+BYTES_PER_SLICE = 4 << 20
 
 
 def _slices(batches):
     for batch in batches:
-        for offset in range(0, batch.num_rows, PAGES_PER_SLICE):
-            yield batch.slice(offset, PAGES_PER_SLICE)
+        pages = max(1, BYTES_PER_SLICE * batch.num_rows // max(1, batch.column("html").nbytes))
+        for offset in range(0, batch.num_rows, pages):
+            yield batch.slice(offset, pages)
 
 
 def _cards_batches(batches):
     for batch in _slices(batches):
         rows, values = [], {name: [] for name, _ in _CARD_ARROW}
-        for i, html in enumerate(batch.column("html").to_pylist()):
-            for position, card in enumerate(cards_of_page(html or "")):
+        for i, html in enumerate(batch.column("html")):
+            for position, card in enumerate(cards_of_page(html.as_py() or "")):
                 rows.append(i)
                 values["position"].append(position)
                 for name, value in zip(("href", "views", "num_answer", "votes", "solved"), card):
@@ -124,8 +125,8 @@ def _details_batches(batches, digest=False):
     fields = _DETAIL_ARROW + [("body_digest", pa.string())] * digest
     for batch in _slices(batches):
         values = {name: [] for name, _ in fields}
-        for html in batch.column("html").to_pylist():
-            for (name, _), value in zip(fields, details_of_page(html or "", digest)):
+        for html in batch.column("html"):
+            for (name, _), value in zip(fields, details_of_page(html.as_py() or "", digest)):
                 values[name].append(value)
         arrays = [batch.column(c) for c in _CARRIED]
         arrays += [pa.array(values[name], t) for name, t in fields]

@@ -162,3 +162,13 @@ def test_markup_left_open_is_read_once():
     for piece in ("<a title=\"x y ", "<a title='", "<!x ", "</x ", "<a b ", "<a b='' c="):
         parse_html(piece * 50_000)
     assert time.perf_counter() - started < 20  # reading on from every '<' would take minutes
+
+
+def test_large_pages_are_handled_a_few_at_a_time():
+    import pyarrow as pa
+
+    page = "<p>" + "x" * (1 << 20)
+    pages = [{"page_id": k, "url": "u", "fetched_at": dt.datetime(2024, 1, 1), "html": page} for k in range(12)]
+    batches = list(extract._details_batches([pa.RecordBatch.from_pylist(pages)]))
+    assert [k for b in batches for k in b.column("page_id").to_pylist()] == list(range(12))
+    assert max(b.num_rows for b in batches) <= 4
