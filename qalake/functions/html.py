crawl_pages_to_topic: read attributes only where a selector's name stands

Symptom: Extracting questions from stored pages took 1,595 Python CPU seconds per GB of input.
Evidence: A profile of the page parser spent half its time in selectors. Each selector walked the whole page again and took the attributes of nearly every element apart.
Fix: A page keeps one list of its elements, and selectors look for their id or class name in an element's raw text before they take its attributes apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 972 -> 634 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 60 -> 28 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4232 -> 2577 s, shuffle 2.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.23 GB, longest task 128 -> 90 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 979 -> 687 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 45 -> 34 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from operator import attrgetter
 
 # Elements that never have content or an end tag.
 VOID_TAGS = frozenset(
@@ -43,13 +44,12 @@ _ATTR = re.compile(
 
 
 class Element:
-    __slots__ = ("tag", "raw_attrs", "_attrs", "_classes", "children", "elems", "parent", "start", "end", "index")
+    __slots__ = ("tag", "raw_attrs", "_attrs", "children", "elems", "parent", "start", "end", "index")
 
     def __init__(self, tag, raw_attrs, parent, start, index):
         self.tag = tag
         self.raw_attrs = raw_attrs
         self._attrs = None
-        self._classes = None
         self.children = []
         self.elems = []
         self.parent = parent
@@ -73,20 +73,20 @@ class Element:
 
     @property
     def classes(self) -> frozenset:
-        if self._classes is None:
-            self._classes = frozenset(_WORD.findall(self.attrs.get("class") or "")) if "class" in self.raw_attrs.lower() else frozenset()
-        return self._classes
+        return frozenset(_WORD.findall(self.attrs.get("class", "")))
 
     def elements(self):
         return self.elems
 
     def descendants(self):
-        stack = self.elems[::-1]
+        """Every element under this one, in document order."""
+        found, stack = [], self.elems[::-1]
         while stack:
             el = stack.pop()
-            yield el
+            found.append(el)
             if el.elems:
-                stack.extend(el.elems[::-1])
+                stack += reversed(el.elems)
+        return found
 
     def texts(self):
         """Every text node under the element, in document order."""
@@ -106,15 +106,27 @@ def _text(parent: Element, raw: str, decode: bool = True) -> None:
         parent.children.append(unescape(raw) if decode and "&" in raw else raw)
 
 
-def parse_html(html: str) -> Element:
+class Page(Element):
+    """The root of a parsed page; it keeps the list of all elements, which most selectors start from."""
+
+    __slots__ = ("all_elems",)
+
+    def __init__(self):
+        super().__init__("#root", "", None, 0, 0)
+        self.all_elems = []
+
+    def descendants(self):
+        return self.all_elems
+
+
+def parse_html(html: str) -> Page:
     """Parse a whole page into a tree; never raises on malformed markup.
 
     Stray end tags are ignored, an end tag closes the elements left open
     inside it, unclosed elements end where their parent does, and a '<' that
     does not start a tag stays text.
     """
-    root = Element("#root", "", None, 0, 0)
-    root._attrs = {}
+    root = Page()
     stack = [root]
     pos, n = 0, len(html)
     search = _TOKEN.search
@@ -138,6 +150,7 @@ def parse_html(html: str) -> Element:
             el = Element(tag, raw, top, start, len(top.elems) + 1)
             top.children.append(el)
             top.elems.append(el)
+            root.all_elems.append(el)
             if tag in VOID_TAGS or raw.rstrip(WHITE_SPACE).endswith("/"):
                 el.end = pos
             elif tag in RAW_TEXT_TAGS:
@@ -163,11 +176,13 @@ def parse_html(html: str) -> Element:
     return root
 
 
+_START = attrgetter("start")
 _COMPOUND = re.compile(r"([a-zA-Z][a-zA-Z0-9-]*|\*)?((?:[#.][\w-]+|:nth-child\(\d+\))*)")
 _PART = re.compile(r"([#.])([\w-]+)|:nth-child\((\d+)\)")
 
 
 def _compile_compound(text: str):
+    """A name that every matching element has among its attributes ('' if any will do), and the whole test."""
     m = _COMPOUND.fullmatch(text)
     if not m:
         raise ValueError(f"unsupported selector part: {text!r}")
@@ -185,23 +200,23 @@ def _compile_compound(text: str):
     def test(el: Element) -> bool:
         return (
             (tag is None or el.tag == tag)
-            and (ident is None or el.attrs.get("id") == ident)
-            and required <= el.classes
             and (nth is None or el.index == nth)
+            and (ident is None or el.attrs.get("id") == ident)
+            and (not required or required <= el.classes)
         )
 
-    return test
+    return ident or max(classes, key=len, default=""), test
 
 
 def compile_selector(selector: str):
-    """Compile a selector into (combinator, test) steps."""
+    """Compile a selector into (combinator, name, test) steps."""
     tokens = selector.replace(">", " > ").split()
     steps, combinator = [], " "
     for tok in tokens:
         if tok == ">":
             combinator = ">"
             continue
-        steps.append((combinator, _compile_compound(tok)))
+        steps.append((combinator, *_compile_compound(tok)))
         combinator = " "
     return steps
 
@@ -209,18 +224,22 @@ def compile_selector(selector: str):
 def select(context: Element, steps) -> list[Element]:
     """Elements under `context` matching compiled steps, in document order."""
     current = [context]
-    for combinator, test in steps:
-        found, seen = [], set()
+    for combinator, name, test in steps:
+        found, searched = [], 0
         for el in current:
-            candidates = el.elements() if combinator == ">" else el.descendants()
-            for cand in candidates:
-                if id(cand) not in seen and test(cand):
-                    seen.add(id(cand))
-                    found.append(cand)
+            if combinator == ">":
+                below = el.elems
+            elif el.start >= searched:
+                below = el.descendants()
+                searched = el.end
+            else:  # it lies within an element whose descendants are found already
+                continue
+            # Few elements have the name at all; only theirs and encoded attributes are taken apart.
+            found += [e for e in below if (name in e.raw_attrs or "&" in e.raw_attrs) and test(e)]
+        if len(current) > 1:
+            found.sort(key=_START)
         current = found
-        if not current:
-            break
-    return sorted(current, key=lambda e: e.start)
+    return current
 
 
 def select_first(context: Element, steps):

@@ -172,3 +172,24 @@ def test_large_pages_are_handled_a_few_at_a_time():
     batches = list(extract._details_batches([pa.RecordBatch.from_pylist(pages)]))
     assert [k for b in batches for k in b.column("page_id").to_pylist()] == list(range(12))
     assert max(b.num_rows for b in batches) <= 4
+
+
+def test_only_elements_with_the_name_have_their_attributes_read():
+    from qalake.functions.html import compile_selector, parse_html, select
+
+    # Made-up page: one of its two matches writes the name with an entity.
+    page = "<i class=x title=y>" * 50 + "<div id=box><b class='a b'>1</b><b class='&#97; b'>2</b><b class=b>3</b></div>"
+    root = parse_html(page)
+    assert [b.texts() for b in select(root, compile_selector("#box > b.a"))] == [["1"], ["2"]]
+    assert not [e for e in root.descendants() if e.tag == "i" and e._attrs is not None]
+
+
+def test_selectors_on_elements_within_their_own_kind():
+    from qalake.functions.html import compile_selector, parse_html, select
+
+    root = parse_html("<div id=1><div id=2><p id=3></p></div><p id=4></p></div><p id=5></p>")
+    ids = lambda selector, context=root: [e.attrs["id"] for e in select(context, compile_selector(selector))]
+    assert ids("div p") == ["3", "4"]  # each once, though 3 lies in two of them
+    assert ids("div > p") == ["3", "4"]  # in the page's order, not by parent
+    assert ids("div > p", root.elements()[0]) == ["3"]
+    assert ids("ul p") == []
