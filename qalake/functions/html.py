stream_pages_to_questions: build the tree of a page with less work per tag

Symptom: Pairing cards with question pages took 1,003 Python CPU seconds per GB of input, most of it in parsing pages.
Evidence: In a profile, building the element tree took over half of a question page's time. It called a helper for every text, asked each match several times for its parts, and tied elements to their parents in cycles that only the garbage collector could free.
Fix: The tree builder keeps the open element at hand and takes each match apart once. Elements no longer point to their parents, so a page is freed as soon as it is done, and the pattern of a start tag no longer keeps places to go back to.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1218 -> 875 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4551 -> 2429 s, shuffle 2.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.51 GB, longest task 150 -> 72 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1292 -> 832 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 55 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,13 +26,14 @@ WHITE_SPACE = "\t\n\f\r "
 _WORD = re.compile(r"[^\t\n\f\r ]+")
 
 # One token: comment, declaration or instruction, end tag, start tag.  A quote opens a value only
-# after '='.  Whatever is left open ends with the page, so each character is read once.
+# after '='.  Whatever is left open ends with the page, so each character is read once, and
+# attributes are never given back ('*+').
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<[!?][^>]*(?:>|\Z)
     |</([a-zA-Z][a-zA-Z0-9:._-]*)[^>]*(?:>|\Z)
     |<([a-zA-Z][a-zA-Z0-9:._-]*)
-      ((?:[^>=]+|=[\t\n\f\r ]*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^\t\n\f\r >"'][^\t\n\f\r >]*)?)*)
+      ((?:[^>=]+|=[\t\n\f\r ]*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^\t\n\f\r >"'][^\t\n\f\r >]*)?)*+)
       (?:>|\Z)""",
     re.S | re.X,
 )
@@ -44,15 +45,14 @@ _ATTR = re.compile(
 
 
 class Element:
-    __slots__ = ("tag", "raw_attrs", "_attrs", "children", "elems", "parent", "start", "end", "index")
+    __slots__ = ("tag", "raw_attrs", "_attrs", "children", "elems", "start", "end", "index")
 
-    def __init__(self, tag, raw_attrs, parent, start, index):
+    def __init__(self, tag, raw_attrs, start, index):
         self.tag = tag
         self.raw_attrs = raw_attrs
         self._attrs = None
         self.children = []
         self.elems = []
-        self.parent = parent
         self.start = start
         self.end = None
         self.index = index
@@ -101,18 +101,13 @@ class Element:
         return out
 
 
-def _text(parent: Element, raw: str, decode: bool = True) -> None:
-    if raw:
-        parent.children.append(unescape(raw) if decode and "&" in raw else raw)
-
-
 class Page(Element):
     """The root of a parsed page; it keeps the list of all elements, which most selectors start from."""
 
     __slots__ = ("all_elems",)
 
     def __init__(self):
-        super().__init__("#root", "", None, 0, 0)
+        super().__init__("#root", "", 0, 0)
         self.all_elems = []
 
     def descendants(self):
@@ -126,28 +121,24 @@ def parse_html(html: str) -> Page:
     inside it, unclosed elements end where their parent does, and a '<' that
     does not start a tag stays text.
     """
-    root = Page()
+    root = top = Page()
     stack = [root]
     pos, n = 0, len(html)
     search = _TOKEN.search
-    while pos < n:
-        m = search(html, pos)
-        if m is None:
-            _text(stack[-1], html[pos:])
-            break
-        start = m.start()
-        _text(stack[-1], html[pos:start])
-        pos = m.end()
-        end_name, start_name = m.group(1), m.group(2)
-        if start_name is not None:
+    while m := search(html, pos):
+        start, end = m.span()
+        if start > pos:
+            text = html[pos:start]
+            top.children.append(unescape(text) if "&" in text else text)
+        pos = end
+        end_name, start_name, raw = m.groups()
+        if start_name:
             tag = start_name.lower()
-            raw = m.group(3) or ""
-            top = stack[-1]
-            if tag in SELF_NESTING_CLOSES and top.tag == tag:
+            if top.tag == tag and tag in SELF_NESTING_CLOSES:
                 top.end = start
                 stack.pop()
                 top = stack[-1]
-            el = Element(tag, raw, top, start, len(top.elems) + 1)
+            el = Element(tag, raw, start, len(top.elems) + 1)
             top.children.append(el)
             top.elems.append(el)
             root.all_elems.append(el)
@@ -156,23 +147,28 @@ def parse_html(html: str) -> Page:
             elif tag in RAW_TEXT_TAGS:
                 close = re.compile(f"</{tag}[\\s/>]", re.I).search(html, pos)
                 stop = close.start() if close else n
-                _text(el, html[pos:stop], decode=False)
+                if stop > pos:
+                    el.children.append(html[pos:stop])
                 gt = html.find(">", stop) if close else -1
-                el.end = gt + 1 if gt >= 0 else n
-                pos = el.end
+                el.end = pos = gt + 1 if gt >= 0 else n
             else:
                 stack.append(el)
-        elif end_name is not None:
+                top = el
+        elif end_name:
             tag = end_name.lower()
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    while len(stack) > depth + 1:
-                        stack.pop().end = start
-                    stack.pop().end = pos
-                    break
-    while len(stack) > 1:
-        stack.pop().end = n
-    root.end = n
+            depth = len(stack) - 1
+            while depth and stack[depth].tag != tag:
+                depth -= 1
+            if depth:
+                while len(stack) > depth + 1:
+                    stack.pop().end = start
+                stack.pop().end = end
+                top = stack[-1]
+    if pos < n:
+        text = html[pos:]
+        top.children.append(unescape(text) if "&" in text else text)
+    for el in stack:
+        el.end = n
     return root
 
 

@@ -193,3 +193,30 @@ def test_selectors_on_elements_within_their_own_kind():
     assert ids("div > p") == ["3", "4"]  # in the page's order, not by parent
     assert ids("div > p", root.elements()[0]) == ["3"]
     assert ids("ul p") == []
+
+
+def test_parsed_pages_are_freed_without_the_garbage_collector():
+    import gc
+
+    from qalake.functions.html import compile_selector, parse_html, select_first
+
+    gc.collect()
+    gc.disable()
+    try:
+        assert select_first(parse_html(LISTING), compile_selector("#questions")).texts()
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+
+
+def test_ends_of_elements_on_damaged_pages():
+    from qalake.functions.html import outer_html, parse_html
+
+    # Made-up damage: stray end tags, elements left open, and a script without an end.
+    page = "a</i><p>b<p>c<div><b>d</div>e</b></p>f<br>&lt;<ul><li>g<li>h</ul><em>i<script>&lt;</em>"
+    root = parse_html(page)
+    assert [outer_html(page, e) for e in root.descendants()] == [
+        "<p>b", "<p>c<div><b>d</div>e</b></p>", "<div><b>d</div>", "<b>d", "<br>",
+        "<ul><li>g<li>h</ul>", "<li>g", "<li>h", "<em>i<script>&lt;</em>", "<script>&lt;</em>",
+    ]
+    assert root.texts() == ["a", "b", "c", "d", "e", "f", "<", "g", "h", "i", "&lt;</em>"]
