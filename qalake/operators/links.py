@@ -34,9 +34,12 @@ def filter_question_links(cards: DataFrame, prefix: str = QUESTION_PREFIX) -> Da
 
 
 def filter_allowed_host(links: DataFrame) -> DataFrame:
-    """Links whose host is the listing page's host or one of its subdomains."""
+    """Links whose host is the listing page's host or one of its subdomains.
+
+    Each host stands in the condition once: Spark puts the whole expression of `link` in its place.
+    """
     site, target = host_of("url"), host_of("link")
-    return links.where(target.isNotNull() & ((target == site) | target.endswith(F.concat(F.lit("."), site))))
+    return links.where(F.concat(F.lit("."), target).endswith(F.concat(F.lit("."), site)))
 
 
 def followed_cards(cards: DataFrame) -> DataFrame:

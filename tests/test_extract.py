@@ -220,3 +220,31 @@ def test_ends_of_elements_on_damaged_pages():
         "<ul><li>g<li>h</ul>", "<li>g", "<li>h", "<em>i<script>&lt;</em>", "<script>&lt;</em>",
     ]
     assert root.texts() == ["a", "b", "c", "d", "e", "f", "<", "g", "h", "i", "&lt;</em>"]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_host_check_works_out_a_link_only_a_few_times(spark):
+    cards = extract.extract_listing_cards(pages(spark, [(1, "https://qa.example.com/questions", T0, 200, LISTING)]))
+    assert plan_of(links.followed_cards(cards)).count("RLIKE(href") <= 4  # one is the link itself
+
+
+def test_null_checks_do_not_work_out_canonical_urls(spark):
+    urls = spark.range(3).selectExpr("nullif(concat('https://qa.example.com/q?b=', id), 'https://qa.example.com/q?b=1') as url").cache()
+    known = urls.where(canonical_url("url").isNotNull())
+    assert "regexp_extract" not in plan_of(known)
+    assert known.count() == 2
+
+
+def test_hosts_of_odd_links(spark):
+    site = "https://qa.example.com/l"
+    cases = [
+        (site, None, False), (None, "https://qa.example.com/q", False), (None, None, False), ("", "", False), ("/l", "/q", False),
+        ("https:///l", "https:///q", False), (site, "https://:80/q", False), (site, "https:///q", False), (site, ".qa.example.com", False),
+        (site, "HTTPS://u@QA.Example.com:8080/q", True), (site, "//qa.example.com", True), (site, "https://.qa.example.com/q", True),
+        (site, "https://example.com/q", False), ("https://:80/l", "https://x./q", False), (site, "https://qa.example.com/q#a\nb", False),
+    ]
+    df = spark.createDataFrame([(*c, k) for k, c in enumerate(cases)], "url string, link string, kept boolean, k int")
+    assert {r["k"] for r in links.filter_allowed_host(df).collect()} == {k for k, c in enumerate(cases) if c[2]}
